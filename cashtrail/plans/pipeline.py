@@ -16,8 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtrail.catalog import catalogue_frame
+from cashtrail.operators import cases as case_ops
 from cashtrail.operators import core as core_ops
 from cashtrail.operators import detection as det
+from cashtrail.operators import evaluation as eval_ops
+from cashtrail.operators import factors as factor_ops
+from cashtrail.operators import outcomes as outcome_ops
+from cashtrail.operators import tickets as ticket_ops
 from cashtrail.operators.staging import stage_table
 from cashtrail.params import RunParams
 from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS, read_case_updates, read_raw, source_path
@@ -129,6 +134,79 @@ class OrderToCash:
     def catalogue(self) -> DataFrame:
         return self._once(("static", "catalogue"), lambda: catalogue_frame(self.spark))
 
+    # ------------------------------------------------------------ evaluation
+    def business_truth(self) -> DataFrame:
+        return self._once(("eval", "truth"), lambda: eval_ops.business_truth(self.staging("ground_truth")))
+
+    def evaluation_detail(self) -> DataFrame:
+        def build():
+            truth = self.business_truth()
+            anchors = eval_ops.truth_anchors(truth, self.raw("invoices"), self.raw("payments"))
+            return eval_ops.evaluation_detail(truth, anchors, self.detections())
+        return self._stored("analytics", "detection_evaluation_detail", build)
+
+    def evaluation_summary(self) -> DataFrame:
+        return self._stored("analytics", "detection_evaluation_summary", lambda: eval_ops.evaluation_summary(
+            self.evaluation_detail(), self.catalogue()))
+
+    def truth_orders(self) -> DataFrame:
+        return self._stored("analytics", "truth_orders", lambda: eval_ops.truth_to_orders(
+            self.staging("ground_truth"), self.raw("invoices"), self.raw("shipments"),
+            self.raw("payments")))
+
+    # ------------------------------------------------------------ cases and factors
+    def cases(self) -> DataFrame:
+        """Freshly built cases (all Open), one per detection."""
+        return self._stored("analytics", "exception_cases", lambda: case_ops.build_cases(
+            self.detections(), self.catalogue(), self.params.opened_at))
+
+    def evidence(self) -> DataFrame:
+        return self._stored("analytics", "exception_evidence", lambda: case_ops.build_evidence(
+            self.cases(), self.catalogue()))
+
+    def order_dimensions(self) -> DataFrame:
+        return self._stored("analytics", "order_dimensions", lambda: factor_ops.order_dimensions(
+            self.core("orders"), self.core("customers"), self.core("contracts")))
+
+    def case_factors(self) -> DataFrame:
+        return self._stored("analytics", "case_contributing_factors", lambda: factor_ops.case_factors(
+            self.cases(), self.order_dimensions(), self.core("invoices"), self.core("shipments")))
+
+    def factor_summary(self) -> DataFrame:
+        return self._stored("analytics", "contributing_factor_summary", lambda: factor_ops.factor_summary(
+            self.case_factors(), self.cases()))
+
+    # ------------------------------------------------------------ outcomes and updates
+    def outcomes(self) -> DataFrame:
+        return self._stored("analytics", "case_outcomes", lambda: outcome_ops.simulate_outcomes(
+            self.cases(), self.catalogue()))
+
+    def simulated_cases(self) -> DataFrame:
+        """Cases after the simulated outcomes are applied."""
+        return self._stored("analytics", "exception_cases_simulated", lambda: outcome_ops.apply_outcomes(
+            self.cases(), self.outcomes()))
+
+    def merged_cases(self) -> DataFrame:
+        """Freshly built cases with the analysts' updates merged."""
+        return self._stored("analytics", "exception_cases_merged", lambda: outcome_ops.apply_updates(
+            self.cases(), self.case_updates()))
+
+    def current_cases(self) -> DataFrame:
+        """Simulated outcomes with the analysts' updates merged on top."""
+        return self._stored("analytics", "exception_cases_current", lambda: outcome_ops.apply_updates(
+            self.simulated_cases(), self.case_updates()))
+
+    def tickets(self) -> DataFrame:
+        """Hand-off tickets after appending those the update feed requests (idempotent)."""
+        def build():
+            layer, table = "analytics", "exception_tickets"
+            existing = self.store.read_all(layer, table)
+            fresh = ticket_ops.new_tickets(
+                ticket_ops.tickets_from_updates(self.cases(), self.case_updates()), existing)
+            self.store.append(fresh, layer, table, self.params.token())
+            return self.store.read_all(layer, table)
+        return self._once(("analytics", "exception_tickets"), build)
+
 
 _PIPELINES: dict[tuple, OrderToCash] = {}
 

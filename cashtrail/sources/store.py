@@ -90,3 +90,17 @@ class LayerStore:
             target = f"{self.table_dir(layer, table)}/attempt={uuid.uuid4().hex}"
             df.write.mode("errorifexists").parquet(target)
         return self.read(layer, table)
+
+    def read_all(self, layer: str, table: str) -> DataFrame | None:
+        """Union of every finished part of an append-only table, or None."""
+        pattern, fs = _jvm_path(self.spark, f"{self.table_dir(layer, table)}/part=*/_SUCCESS")
+        found = fs.globStatus(pattern)
+        if not found:
+            return None
+        paths = sorted(st.getPath().getParent().toString() for st in found)
+        return self.spark.read.parquet(*paths)
+
+    def append(self, df: DataFrame, layer: str, table: str, part: str) -> None:
+        """Add ``df`` as a new part of an append-only table (a part id is written once)."""
+        target = f"{self.table_dir(layer, table)}/part={part}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(target)
