@@ -84,15 +84,17 @@ def band_summary(cases: DataFrame) -> DataFrame:
         .orderBy("band_order"))
 
 
-PRIORITY_ORDER = (F.col("priority_score").desc(), F.col("estimated_recoverable").desc(),
-                  F.col("detection_key").asc())
+def priority_order() -> list:
+    """Score descending, recoverable descending, key ascending: a total order of cases."""
+    return [F.col("priority_score").desc(), F.col("estimated_recoverable").desc(),
+            F.col("detection_key").asc()]
 
 
 def top_cases(cases: DataFrame, n: int = 25) -> DataFrame:
     """The n highest-priority cases (a bounded top-k: each task keeps only n rows)."""
-    top = cases.orderBy(*PRIORITY_ORDER).limit(n)
+    top = cases.orderBy(*priority_order()).limit(n)
     # Numbering a result of at most n rows.
-    w = Window.orderBy(*PRIORITY_ORDER)
+    w = Window.orderBy(*priority_order())
     return (top.withColumn("rank", F.row_number().over(w).cast("int"))
             .select("rank", "detection_key", "exception_type", "source_record_id", "customer_id",
                     "priority_score", "priority_band", "estimated_recoverable")

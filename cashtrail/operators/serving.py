@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtrail.catalog import ACTIVE_STATUSES, STATUSES
-from cashtrail.operators.cases import PRIORITY_ORDER
+from cashtrail.operators.cases import priority_order
 from cashtrail.operators.ordering import rank_by
 from cashtrail.operators.outcomes import elapsed_days
 
-ACTIVE = F.col("status").isin(*ACTIVE_STATUSES)
+
+def _active():
+    return F.col("status").isin(*ACTIVE_STATUSES)
 
 
 def _rate(recovered, recoverable):
@@ -47,10 +49,10 @@ def global_case_kpis(cases: DataFrame) -> DataFrame:
 
 def unresolved_exposure(cases: DataFrame) -> DataFrame:
     return cases.agg(
-        F.coalesce(F.sum(F.when(ACTIVE, F.col("estimated_recoverable"))), F.lit(0))
+        F.coalesce(F.sum(F.when(_active(), F.col("estimated_recoverable"))), F.lit(0))
         .cast("decimal(26,2)").alias("unresolved_exposure"),
-        F.count_if(ACTIVE & (F.col("priority_band") == "P1 - Immediate")).alias("active_p1_cases"),
-        F.count_if(ACTIVE).alias("active_cases"))
+        F.count_if(_active() & (F.col("priority_band") == "P1 - Immediate")).alias("active_p1_cases"),
+        F.count_if(_active()).alias("active_cases"))
 
 
 def exception_type_list(cases: DataFrame) -> DataFrame:
@@ -82,13 +84,13 @@ def action_queue(cases: DataFrame, customers: DataFrame, status: str = "All", ba
                  type_: str = "All") -> DataFrame:
     """Filtered queue with customer names, ranked by priority over all matching cases."""
     q = with_customer_names(filter_cases(cases, status, band, type_), customers)
-    return rank_by(q, PRIORITY_ORDER, "rank").select(*QUEUE_COLUMNS)
+    return rank_by(q, priority_order(), "rank").select(*QUEUE_COLUMNS)
 
 
 def action_queue_page(cases: DataFrame, customers: DataFrame, size: int = 80) -> DataFrame:
     """First page of the unfiltered queue: a bounded top-k, numbered within the page."""
-    top = cases.orderBy(*PRIORITY_ORDER).limit(size)
-    w = Window.orderBy(*PRIORITY_ORDER)  # numbers at most ``size`` rows
+    top = cases.orderBy(*priority_order()).limit(size)
+    w = Window.orderBy(*priority_order())  # numbers at most ``size`` rows
     page = with_customer_names(top, customers).withColumn("rank", F.row_number().over(w).cast("int"))
     return page.select("rank", "detection_key", "priority_band", "priority_score", "exception_type",
                        "customer_name", "estimated_recoverable", "status").orderBy("rank")
@@ -104,8 +106,8 @@ def case_detail(cases: DataFrame, customers: DataFrame, factors: DataFrame) -> D
 
 
 def open_worklist(cases: DataFrame) -> DataFrame:
-    active = cases.where(ACTIVE)
-    return rank_by(active, PRIORITY_ORDER, "rank").select(
+    active = cases.where(_active())
+    return rank_by(active, priority_order(), "rank").select(
         "rank", "detection_key", "exception_type", "priority_band", "priority_score",
         "estimated_recoverable", "status", "recommended_action")
 
