@@ -12,14 +12,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashtrail.operators import approx as approx_ops
 from cashtrail.operators import cases as case_ops
+from cashtrail.operators import dedupe as dedupe_ops
 from cashtrail.operators import core as core_ops
 from cashtrail.operators import detection as det
 from cashtrail.operators import evaluation as eval_ops
 from cashtrail.operators import factors as factor_ops
 from cashtrail.operators import outcomes as outcome_ops
+from cashtrail.operators import profiling as prof_ops
+from cashtrail.operators import quality as quality_ops
+from cashtrail.operators import sampling as sampling_ops
 from cashtrail.operators import serving
 from cashtrail.operators import tickets as ticket_ops
+from cashtrail.operators import trends as trend_ops
 from cashtrail.operators.staging import any_flag
 from cashtrail.plans.pipeline import pipeline_for
 from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS
@@ -318,3 +324,160 @@ def type_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ticket_default_text(spark: SparkSession, source_dir: str) -> DataFrame:
     return serving.ticket_default_text(_current(spark, source_dir))
+
+
+# ---------------------------------------------------------------- validation and reconciliation
+
+def raw_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return quality_ops.raw_validation_report({t: p.raw(t) for t in RAW_COLUMNS})
+
+
+def raw_truth_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_ops.raw_truth_split(pipeline_for(spark, source_dir).raw("ground_truth"))
+
+
+def rec_row_parity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_ops.rec_row_parity(pipeline_for(spark, source_dir).core_tables())
+
+
+def rec_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return quality_ops.rec_unique_keys({t: p.raw(t) for t in ENTITIES}, ENTITIES)
+
+
+def rec_invoice_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_ops.rec_invoice_checks(pipeline_for(spark, source_dir).core_tables())
+
+
+def rec_payment_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return quality_ops.rec_payment_checks(p.staging("payments"), p.staging("invoices"))
+
+
+def rec_shipment_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_ops.rec_shipment_checks(pipeline_for(spark, source_dir).core_tables())
+
+
+def rec_discount_ceiling(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return quality_ops.rec_discount_ceiling(p.order_values(), p.order_dimensions())
+
+
+def rec_planted_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return quality_ops.rec_planted_vs_target(p.staging("ground_truth"), p.raw("orders"), p.truth_orders())
+
+
+def rec_truth_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality_ops.rec_truth_duplicates(pipeline_for(spark, source_dir).raw("ground_truth"))
+
+
+def bill_from_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Derived invoice per order; billable rows and rejects are also stored as their own tables."""
+    p = pipeline_for(spark, source_dir)
+    billing = p.store.write(quality_ops.bill_from_shipments(p.core_tables()), "analytics", "billing_plan")
+    p.store.write(billing.where("billable").drop("reject_reason"), "analytics", "derived_invoices")
+    p.store.write(billing.where(~F.col("billable")).select("order_id", "reject_reason"),
+                  "analytics", "billing_rejects")
+    return billing
+
+
+# ---------------------------------------------------------------- profiles
+
+def prof_value_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prof_ops.prof_value_share(pipeline_for(spark, source_dir).core_tables())
+
+
+def prof_group_describe(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return prof_ops.prof_group_describe(p.core_tables(), p.order_values(), p.order_dimensions())
+
+
+def prof_lines_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return prof_ops.prof_lines_per_order(p.order_values(), p.order_dimensions())
+
+
+def prof_region_center_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prof_ops.prof_region_center_share(pipeline_for(spark, source_dir).core_tables())
+
+
+def prof_contract_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prof_ops.prof_contract_years(pipeline_for(spark, source_dir).core("contracts"))
+
+
+def prof_distinct_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prof_ops.prof_distinct_ratio(pipeline_for(spark, source_dir).core_tables())
+
+
+# ---------------------------------------------------------------- sampling and keys
+
+def hash_bucket_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sampling_ops.hash_bucket_assignment(pipeline_for(spark, source_dir).raw("orders"), "order_id")
+
+
+def biased_quota_sample(spark: SparkSession, source_dir: str, n: int = 1000, fraction: float = 0.6,
+                        salt: str = "review") -> DataFrame:
+    """Review sample of core orders not already planted, 60% shipped from FC-Delta or FC-Sierra."""
+    p = pipeline_for(spark, source_dir)
+    stratum = (p.core("shipments").where(F.col("fulfillment_center").isin("FC-Delta", "FC-Sierra"))
+               .select("order_id").distinct().withColumn("in_stratum", F.lit(True)))
+    candidates = (p.core("orders").select("order_id")
+                  .join(p.truth_orders(), "order_id", "left_anti")
+                  .join(stratum, "order_id", "left")
+                  .withColumn("in_stratum", F.coalesce("in_stratum", F.lit(False))))
+    return sampling_ops.biased_quota_sample(candidates, "order_id", "in_stratum", n, fraction, salt)
+
+
+def next_key_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New invoice ids for resolved analyst updates, continuing the INV sequence."""
+    p = pipeline_for(spark, source_dir)
+    resolved = p.case_updates().where(F.trim(F.col("status")) == "Resolved")
+    return sampling_ops.next_key_allocation(p.raw("invoices"), "invoice_id", "INV", resolved,
+                                            "update_id", "new_invoice_id")
+
+
+# ---------------------------------------------------------------- concentration and trends
+
+def customer_exposure_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return trend_ops.customer_exposure_rollup(p.detections(), p.core("orders"), p.core("customers"))
+
+
+def monthly_exception_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trend_ops.monthly_exception_trend(pipeline_for(spark, source_dir).detections())
+
+
+def center_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return trend_ops.center_late_rate(p.core("shipments"), p.core("orders"), p.rule("Partial shipment"))
+
+
+def overdue_balance_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return trend_ops.overdue_balance_aging(p.core("invoices"), p.core("payments"), p.order_dimensions(),
+                                           p.params.payment_as_of)
+
+
+def near_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dedupe_ops.near_duplicate_pairs(pipeline_for(spark, source_dir).staging("customers"))
+
+
+def customer_duplicate_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dedupe_ops.duplicate_clusters(pipeline_for(spark, source_dir).staging("customers"))
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_customers_per_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_ops.approx_customers_per_type(pipeline_for(spark, source_dir).detections())
+
+
+def approx_days_to_pay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline_for(spark, source_dir)
+    return approx_ops.approx_days_to_pay_quantiles(p.invoice_facts(), p.order_dimensions())
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_ops.heavy_hitter_products(pipeline_for(spark, source_dir).core("order_items"), 20)
