@@ -8,8 +8,8 @@ across many tasks, then number rows from per-partition counts:
 
 1. ``orderBy`` range-partitions and sorts; ``monotonically_increasing_id``
    then encodes (partition index, row index in partition) in sorted order.
-2. The sorted result is checkpointed to the shared checkpoint folder so the
-   ids are fixed and the lineage is cut.
+2. The sorted result is written once to the shared work folder (a reliable
+   materialisation), so the ids are fixed and the lineage is cut.
 3. Rows per partition are counted (one row per partition: a table bounded by
    the partition count, so broadcasting it is safe) and turned into start
    offsets; position = partition offset + row index.
@@ -34,12 +34,10 @@ def _sort_cols(cols: Sequence) -> list[Column]:
 
 def global_positions(df: DataFrame, order: Sequence, out: str = "position") -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` (ties by data order)."""
-    from cashtrail.sources.store import shared_work_dir
+    from cashtrail.sources.store import materialize
 
-    shared_work_dir(df.sparkSession)  # make sure a reliable checkpoint folder is set
-    ordered = (df.orderBy(*_sort_cols(order))
-               .withColumn("_row_id", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = materialize(df.orderBy(*_sort_cols(order))
+                          .withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
     per_part = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: a table the size of the partition count.
@@ -52,25 +50,49 @@ def global_positions(df: DataFrame, order: Sequence, out: str = "position") -> D
             .drop("_part", "_offset", "_row_id"))
 
 
-def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence, out: str) -> DataFrame:
+# Largest key group numbered inside one task; bigger groups are split across tasks.
+HOT_GROUP_ROWS = 1_000_000
+
+
+def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence, out: str,
+                      hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Number rows 1..n within each key group in ``order`` (NULL keys form one group).
 
-    Equivalent to ``row_number() OVER (PARTITION BY keys ORDER BY order)`` but
-    a hot key group is sorted and numbered by many tasks: positions come from
-    :func:`global_positions` over (keys, order); the group start is a plain
-    aggregate (partial aggregation, no skew) joined back on the key, a join
-    whose skewed side adaptive execution can split.
+    Equivalent to ``row_number() OVER (PARTITION BY keys ORDER BY order)``
+    without ever sorting a large group inside one task:
+
+    * rows per key are counted with a plain aggregate (partial aggregation, so
+      a hot key costs nothing extra) and joined back; a key seen once gets 1
+      without any sorting -- the vast majority of rows;
+    * repeated keys with at most ``hot_group_rows`` rows are numbered by a
+      window partitioned by the key: every window partition is bounded;
+    * keys above the bound (a NULL key, a dominant value) are numbered from
+      their positions in a range-partitioned sort (:func:`global_positions`),
+      which splits one group across many tasks.  A cheap aggregate check skips
+      this path when no key is that large.
     """
-    pos = global_positions(df, [*keys, *order], "_pos")
     null_safe = [F.coalesce(F.col(k).cast("string"), F.lit("\u0000")).alias(f"_k{i}")
                  for i, k in enumerate(keys)]
     null_flags = [F.col(k).isNull().alias(f"_n{i}") for i, k in enumerate(keys)]
-    pos = pos.select("*", *null_safe, *null_flags)
     join_cols = [f"_k{i}" for i in range(len(keys))] + [f"_n{i}" for i in range(len(keys))]
+    tagged = df.select("*", *null_safe, *null_flags)
+    counts = tagged.groupBy(*join_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+    tagged = tagged.join(counts, join_cols)
+    cols = [*df.columns, out]
+    single = tagged.where(F.col("_cnt") == 1).withColumn(out, F.lit(1))
+    bounded = tagged.where((F.col("_cnt") > 1) & (F.col("_cnt") <= hot_group_rows))
+    sort = _sort_cols(order) or [F.lit(1)]
+    w = Window.partitionBy(*join_cols).orderBy(*sort)
+    numbered = bounded.withColumn(out, F.row_number().over(w))
+    result = single.select(*cols).unionByName(numbered.select(*cols))
+    if counts.where(F.col("_cnt") > hot_group_rows).limit(1).count() == 0:
+        return result
+    hot = tagged.where(F.col("_cnt") > hot_group_rows)
+    pos = global_positions(hot, [*join_cols, *order], "_pos")
     starts = pos.groupBy(*join_cols).agg(F.min("_pos").alias("_start"))
-    return (pos.join(starts, join_cols)
-            .withColumn(out, (F.col("_pos") - F.col("_start") + 1).cast("int"))
-            .drop("_pos", "_start", *join_cols))
+    hot_numbered = (pos.join(starts, join_cols)
+                    .withColumn(out, (F.col("_pos") - F.col("_start") + 1).cast("int")))
+    return result.unionByName(hot_numbered.select(*cols))
 
 
 def row_digest(cols: Sequence[str]) -> Column:

@@ -25,7 +25,7 @@ from cashtrail.functions.parsing import (
     safe_timestamp,
 )
 from cashtrail.operators.joins import exists_flag
-from cashtrail.operators.ordering import occurrence_number, row_digest
+from cashtrail.operators.ordering import occurrence_number
 from cashtrail.sources.raw import RAW_COLUMNS
 
 # Flag columns per staging table.
@@ -56,9 +56,8 @@ def _key_occurrence(raw: DataFrame, table: str) -> DataFrame:
 
 
 def _exact_occurrence(raw: DataFrame, table: str) -> DataFrame:
-    cols = RAW_COLUMNS[table]
-    with_digest = raw.withColumn("_row_digest", row_digest(cols))
-    return occurrence_number(with_digest, ["_row_digest"], [], OCCURRENCE_COLUMN[table]).drop("_row_digest")
+    """Number identical rows: the key is the whole row (NULLs equal)."""
+    return occurrence_number(raw, list(RAW_COLUMNS[table]), [], OCCURRENCE_COLUMN[table])
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:

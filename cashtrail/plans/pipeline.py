@@ -11,6 +11,8 @@ parameters).
 from __future__ import annotations
 
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,12 +55,39 @@ class OrderToCash:
         self.params = params or RunParams()
         self.store = store or default_store(spark, source_dir, self.params)
         self._memo: dict[tuple, DataFrame] = {}
+        self._locks: dict[tuple, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     def _once(self, key: tuple, build) -> DataFrame:
-        if key not in self._memo:
-            self._memo[key] = build()
+        with self._guard:
+            lock = self._locks.setdefault(key, threading.Lock())
+        with lock:
+            if key not in self._memo:
+                self._memo[key] = build()
         return self._memo[key]
 
+    def _concurrently(self, builds) -> None:
+        """Run independent table builds from several driver threads.
+
+        Each build is one Spark job; submitting independent jobs together lets
+        the scheduler fill idle executor slots while small tables finish.
+        """
+        builds = list(builds)
+        if len(builds) == 1:
+            builds[0]()
+            return
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            for f in [pool.submit(b) for b in builds]:
+                f.result()
+
+    def build_core_layers(self) -> None:
+        """Stage every extract and build core in dependency waves, each wave concurrently."""
+        self._concurrently(lambda t=t: self.staging(t) for t in RAW_COLUMNS)
+        for wave in (("customers", "products"), ("contracts",), ("orders",),
+                     ("order_items", "shipments", "invoices"), ("payments",)):
+            self._concurrently(lambda t=t: self.core(t) for t in wave)
+        self._concurrently([self.order_values, self.shipment_values, self.invoice_facts])
+
     def _stored(self, layer: str, table: str, build) -> DataFrame:
         return self._once((layer, table), lambda: self.store.write(build(), layer, table))
 
@@ -128,8 +157,10 @@ class OrderToCash:
         return out
 
     def detections(self) -> DataFrame:
-        return self._stored("analytics", "detected_exceptions",
-                            lambda: det.keyed_detections(self.base_detections(), self.params))
+        def build():
+            self.build_core_layers()
+            return det.keyed_detections(self.base_detections(), self.params)
+        return self._stored("analytics", "detected_exceptions", build)
 
     def catalogue(self) -> DataFrame:
         return self._once(("static", "catalogue"), lambda: catalogue_frame(self.spark))

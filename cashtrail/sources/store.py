@@ -57,6 +57,18 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") ->
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared work folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint but with a single job (an RDD
+    checkpoint recomputes its input to write it) and a columnar file.
+    """
+    spark = df.sparkSession
+    target = f"{shared_work_dir(spark)}/cashtrail/scratch/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 class LayerStore:
     """Write-once Parquet tables under ``root/<layer>/<table>/attempt=<id>``."""
 
