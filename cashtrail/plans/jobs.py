@@ -481,3 +481,67 @@ def approx_days_to_pay_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_ops.heavy_hitter_products(pipeline_for(spark, source_dir).core("order_items"), 20)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_payment_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-invoice paid totals maintained from the payment extract read as a stream."""
+    from cashtrail.streaming import payments as pay_stream
+
+    p = pipeline_for(spark, source_dir)
+    state = p.payment_stream()
+    return pay_stream.payment_ledger(pay_stream.current_payments(spark, state))
+
+
+def stream_duplicate_payment_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices with a second distinct payment on the stream; each is alerted once."""
+    from cashtrail.streaming import payments as pay_stream
+
+    p = pipeline_for(spark, source_dir)
+    state = p.payment_stream()
+    alerts = pay_stream.duplicate_payment_alerts(pay_stream.current_payments(spark, state))
+    pay_stream.record_alerts(spark, alerts, f"{state}/alerts")
+    return alerts
+
+
+def stream_late_shipment_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late shipments flagged from the shipment extract read as a stream."""
+    from cashtrail.streaming import shipments as ship_stream
+
+    p = pipeline_for(spark, source_dir)
+    state = p.shipment_stream()
+    return ship_stream.current_late_shipments(spark, state, p.core("orders"))
+
+
+# ---------------------------------------------------------------- orchestration
+
+ANALYTICS_TABLES = ("detected_exceptions", "detection_evaluation_detail", "detection_evaluation_summary",
+                    "exception_cases", "exception_evidence", "case_contributing_factors",
+                    "contributing_factor_summary", "case_outcomes", "exception_cases_simulated")
+
+
+def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild raw, staging, core and analytics layers in dependency order.
+
+    Every table is written whole or not at all (write-once folders with a
+    commit marker), so a run stopped midway and started again reuses the
+    tables it finished and rebuilds from the first incomplete one.
+    """
+    from cashtrail.sources.raw import require_sources
+
+    require_sources(spark, source_dir)
+    p = pipeline_for(spark, source_dir)
+    written: list[tuple[str, str, DataFrame]] = []
+    for t in RAW_COLUMNS:
+        written.append(("raw", t, p.store.write(p.raw(t), "raw", t)))
+    p.build_core_layers()
+    written += [("staging", t, p.staging(t)) for t in RAW_COLUMNS]
+    written += [("core", t, p.core(t)) for t in ENTITIES]
+    steps = [p.detections, p.evaluation_detail, p.evaluation_summary, p.cases, p.evidence,
+             p.case_factors, p.factor_summary, p.outcomes, p.simulated_cases]
+    for name, step in zip(ANALYTICS_TABLES, steps):
+        written.append(("analytics", name, step()))
+    return _union([df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+                   .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count")
+                   for layer, table, df in written])

@@ -49,10 +49,12 @@ class OrderToCash:
     """Lazily built, materialised layers of one run over one set of extracts."""
 
     def __init__(self, spark: SparkSession, source_dir: str, params: RunParams | None = None,
-                 store: LayerStore | None = None):
+                 store: LayerStore | None = None, raw_tables: dict[str, DataFrame] | None = None):
+        """``raw_tables`` (all-text frames by table) replaces reading ``source_dir``."""
         self.spark = spark
         self.source_dir = source_dir
         self.params = params or RunParams()
+        self.raw_tables = raw_tables
         self.store = store or default_store(spark, source_dir, self.params)
         self._memo: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, threading.Lock] = {}
@@ -93,6 +95,8 @@ class OrderToCash:
 
     # ------------------------------------------------------------ raw / staging / core
     def raw(self, table: str) -> DataFrame:
+        if self.raw_tables is not None:
+            return self.raw_tables[table]
         return self._once(("raw", table), lambda: read_raw(self.spark, self.source_dir, table))
 
     def case_updates(self) -> DataFrame:
@@ -239,6 +243,23 @@ class OrderToCash:
         return self._once(("analytics", "exception_tickets"), build)
 
 
+    # ------------------------------------------------------------ streams
+    def payment_stream(self) -> str:
+        """Consume the payment extract as a stream (once per pipeline); return its state folder."""
+        from cashtrail.streaming.payments import run_payment_stream
+
+        state = f"{self.store.root}/streams/payments"
+        self._once(("stream", "payments"), lambda: run_payment_stream(self.spark, self.source_dir, state))
+        return state
+
+    def shipment_stream(self) -> str:
+        from cashtrail.streaming.shipments import run_shipment_stream
+
+        state = f"{self.store.root}/streams/shipments"
+        self._once(("stream", "shipments"), lambda: run_shipment_stream(self.spark, self.source_dir, state))
+        return state
+
+
 _PIPELINES: dict[tuple, OrderToCash] = {}
 
 
