@@ -32,13 +32,15 @@ def land_stream(spark: SparkSession, source_dir: str, file_glob: str, table: str
                 reject: Callable[[], Column] | None = None, max_files_per_trigger: int = 1) -> None:
     """Consume every available file of ``table`` rows under ``source_dir`` into ``state_dir``.
 
-    Rows matching ``reject`` go to ``state_dir/quarantine`` instead of
+    Files are found in ``source_dir`` and its subfolders (e.g. one folder per
+    delivery).  Rows matching ``reject`` go to ``state_dir/quarantine`` instead of
     ``state_dir/landed``.  Runs with an available-now trigger: it processes
     what is there in micro-batches and stops; running it again later picks up
     only new files.
     """
     stream = (spark.readStream.schema(text_schema(table))
               .option("pathGlobFilter", file_glob)
+              .option("recursiveFileLookup", True)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
 
