@@ -85,6 +85,10 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence, out:
     w = Window.partitionBy(*join_cols).orderBy(*sort)
     numbered = bounded.withColumn(out, F.row_number().over(w))
     result = single.select(*cols).unionByName(numbered.select(*cols))
+    # A table with at most ``hot_group_rows`` rows cannot hold a hot key (a bounded
+    # scan decides that); otherwise one aggregate looks for keys above the bound.
+    if df.limit(hot_group_rows + 1).count() <= hot_group_rows:
+        return result
     if counts.where(F.col("_cnt") > hot_group_rows).limit(1).count() == 0:
         return result
     hot = tagged.where(F.col("_cnt") > hot_group_rows)
