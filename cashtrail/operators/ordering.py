@@ -59,44 +59,40 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence, out:
     """Number rows 1..n within each key group in ``order`` (NULL keys form one group).
 
     Equivalent to ``row_number() OVER (PARTITION BY keys ORDER BY order)``
-    without ever sorting a large group inside one task:
-
-    * rows per key are counted with a plain aggregate (partial aggregation, so
-      a hot key costs nothing extra) and joined back; a key seen once gets 1
-      without any sorting -- the vast majority of rows;
-    * repeated keys with at most ``hot_group_rows`` rows are numbered by a
-      window partitioned by the key: every window partition is bounded;
-    * keys above the bound (a NULL key, a dominant value) are numbered from
-      their positions in a range-partitioned sort (:func:`global_positions`),
-      which splits one group across many tasks.  A cheap aggregate check skips
-      this path when no key is that large.
+    without ever sorting a group larger than ``hot_group_rows`` in one task:
+
+    * a table of at most ``hot_group_rows`` rows cannot hold a larger group (a
+      bounded scan decides), so it is numbered by the keyed window directly;
+    * otherwise rows per key are counted once (a partial aggregate) to find
+      the hot keys.  There are at most ``rows / hot_group_rows`` of them, so the
+      list is broadcast: rows of other keys use the keyed window, rows of hot
+      keys (a NULL key, a dominant value) are numbered from their positions in
+      a range-partitioned sort (:func:`global_positions`), which splits one
+      group across many tasks.
     """
+    sort = _sort_cols(order) or [F.lit(1)]
+    window = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*sort)
+    if df.limit(hot_group_rows + 1).count() <= hot_group_rows:
+        return df.withColumn(out, F.row_number().over(window))
     null_safe = [F.coalesce(F.col(k).cast("string"), F.lit("\u0000")).alias(f"_k{i}")
                  for i, k in enumerate(keys)]
     null_flags = [F.col(k).isNull().alias(f"_n{i}") for i, k in enumerate(keys)]
     join_cols = [f"_k{i}" for i in range(len(keys))] + [f"_n{i}" for i in range(len(keys))]
     tagged = df.select("*", *null_safe, *null_flags)
-    counts = tagged.groupBy(*join_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    tagged = tagged.join(counts, join_cols)
+    hot_keys = (tagged.groupBy(*join_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+                .where(F.col("_cnt") > hot_group_rows).select(*join_cols))
+    if hot_keys.limit(1).count() == 0:
+        return df.withColumn(out, F.row_number().over(window))
+    hot_keys = F.broadcast(hot_keys)  # at most rows / hot_group_rows keys
     cols = [*df.columns, out]
-    single = tagged.where(F.col("_cnt") == 1).withColumn(out, F.lit(1))
-    bounded = tagged.where((F.col("_cnt") > 1) & (F.col("_cnt") <= hot_group_rows))
-    sort = _sort_cols(order) or [F.lit(1)]
-    w = Window.partitionBy(*join_cols).orderBy(*sort)
-    numbered = bounded.withColumn(out, F.row_number().over(w))
-    result = single.select(*cols).unionByName(numbered.select(*cols))
-    # A table with at most ``hot_group_rows`` rows cannot hold a hot key (a bounded
-    # scan decides that); otherwise one aggregate looks for keys above the bound.
-    if df.limit(hot_group_rows + 1).count() <= hot_group_rows:
-        return result
-    if counts.where(F.col("_cnt") > hot_group_rows).limit(1).count() == 0:
-        return result
-    hot = tagged.where(F.col("_cnt") > hot_group_rows)
+    cold = (tagged.join(hot_keys, join_cols, "left_anti")
+            .withColumn(out, F.row_number().over(window)).select(*cols))
+    hot = tagged.join(hot_keys, join_cols, "left_semi")
     pos = global_positions(hot, [*join_cols, *order], "_pos")
     starts = pos.groupBy(*join_cols).agg(F.min("_pos").alias("_start"))
-    hot_numbered = (pos.join(starts, join_cols)
+    hot_numbered = (pos.join(F.broadcast(starts), join_cols)
                     .withColumn(out, (F.col("_pos") - F.col("_start") + 1).cast("int")))
-    return result.unionByName(hot_numbered.select(*cols))
+    return cold.unionByName(hot_numbered.select(*cols))
 
 
 def row_digest(cols: Sequence[str]) -> Column:
