@@ -53,17 +53,21 @@ def truth_anchors(truth: DataFrame, raw_invoices: DataFrame, raw_payments: DataF
     return direct.unionByName(dup).unionByName(pay)
 
 
-def evaluation_detail(truth: DataFrame, anchors: DataFrame, detections: DataFrame) -> DataFrame:
-    """One row per TP (truth, detection), FN (truth) and FP (detection)."""
+def match_truth(anchors: DataFrame, detections: DataFrame) -> DataFrame:
+    """(truth record, detection) pairs of the same type on the anchored record."""
     d = detections.select("detection_key", "exception_type",
                           F.col("source_record_id").alias("detected_record_id"),
                           "gross_exposure", "estimated_recoverable")
-    matches = (anchors.select("exception_type", "ground_truth_record_id", "anchor")
-               .join(d, (anchors["exception_type"] == d["exception_type"])
-                     & (anchors["anchor"] == d["detected_record_id"]))
-               .select(anchors["exception_type"], "ground_truth_record_id", "detection_key",
-                       "detected_record_id", "gross_exposure", "estimated_recoverable")
-               .distinct())
+    return (anchors.select("exception_type", "ground_truth_record_id", "anchor")
+            .join(d, (anchors["exception_type"] == d["exception_type"])
+                  & (anchors["anchor"] == d["detected_record_id"]))
+            .select(anchors["exception_type"], "ground_truth_record_id", "detection_key",
+                    "detected_record_id", "gross_exposure", "estimated_recoverable")
+            .distinct())
+
+
+def evaluation_detail(truth: DataFrame, matches: DataFrame, detections: DataFrame) -> DataFrame:
+    """One row per TP (truth, detection), FN (truth) and FP (detection)."""
     tp = matches.withColumn("result", F.lit("TP"))
     fn = (truth.select("exception_type", "ground_truth_record_id")
           .join(matches.select("exception_type", "ground_truth_record_id"),
@@ -74,10 +78,10 @@ def evaluation_detail(truth: DataFrame, anchors: DataFrame, detections: DataFram
                   F.lit(None).cast("decimal(16,2)").alias("gross_exposure"),
                   F.lit(None).cast("decimal(16,2)").alias("estimated_recoverable"),
                   F.lit("FN").alias("result")))
-    fp = (d.join(matches.select("detection_key"), "detection_key", "left_anti")
+    fp = (detections.join(matches.select("detection_key"), "detection_key", "left_anti")
           .select("exception_type", F.lit(None).cast("string").alias("ground_truth_record_id"),
-                  "detection_key", "detected_record_id", "gross_exposure", "estimated_recoverable",
-                  F.lit("FP").alias("result")))
+                  "detection_key", F.col("source_record_id").alias("detected_record_id"),
+                  "gross_exposure", "estimated_recoverable", F.lit("FP").alias("result")))
     cols = ["exception_type", "ground_truth_record_id", "detection_key", "detected_record_id",
             "result", "gross_exposure", "estimated_recoverable"]
     return tp.select(*cols).unionByName(fn.select(*cols)).unionByName(fp.select(*cols))

@@ -173,12 +173,15 @@ class OrderToCash:
     def business_truth(self) -> DataFrame:
         return self._once(("eval", "truth"), lambda: eval_ops.business_truth(self.staging("ground_truth")))
 
-    def evaluation_detail(self) -> DataFrame:
+    def evaluation_matches(self) -> DataFrame:
         def build():
-            truth = self.business_truth()
-            anchors = eval_ops.truth_anchors(truth, self.raw("invoices"), self.raw("payments"))
-            return eval_ops.evaluation_detail(truth, anchors, self.detections())
-        return self._stored("analytics", "detection_evaluation_detail", build)
+            anchors = eval_ops.truth_anchors(self.business_truth(), self.raw("invoices"), self.raw("payments"))
+            return eval_ops.match_truth(anchors, self.detections())
+        return self._stored("analytics", "detection_evaluation_matches", build)
+
+    def evaluation_detail(self) -> DataFrame:
+        return self._stored("analytics", "detection_evaluation_detail", lambda: eval_ops.evaluation_detail(
+            self.business_truth(), self.evaluation_matches(), self.detections()))
 
     def evaluation_summary(self) -> DataFrame:
         return self._stored("analytics", "detection_evaluation_summary", lambda: eval_ops.evaluation_summary(
