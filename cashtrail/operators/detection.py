@@ -156,13 +156,18 @@ def detect_unauthorized_discount(order_values: DataFrame) -> DataFrame:
     return _stamp(over, "Unauthorized discount", "order_id", F.col("order_date"), value, value, evidence)
 
 
-def detect_price_mismatch(inv: DataFrame) -> DataFrame:
-    over = inv.where(F.col("invoice_amount") > F.col("expected_amount"))
+def _price_mismatch_spec(params: RunParams) -> dict:
     diff = F.col("invoice_amount") - F.col("expected_amount")
-    evidence = F.format_string("Invoice billed %s against an expected %s: %s overbilled.",
-                               money_text("invoice_amount"), money_text("expected_amount"),
-                               money_text(diff))
-    return _stamp(over, "Price mismatch", "invoice_id", F.col("invoice_date"), diff, diff, evidence)
+    return dict(name="Price mismatch", record="invoice_id",
+                cond=F.col("invoice_amount") > F.col("expected_amount"),
+                date=F.col("invoice_date"), gross=diff, recoverable=diff,
+                evidence=F.format_string("Invoice billed %s against an expected %s: %s overbilled.",
+                                         money_text("invoice_amount"), money_text("expected_amount"),
+                                         money_text(diff)))
+
+
+def detect_price_mismatch(inv: DataFrame, params: RunParams | None = None) -> DataFrame:
+    return _from_spec(inv, _price_mismatch_spec(params or RunParams()))
 
 
 def detect_late_fulfillment(shipments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -188,13 +193,18 @@ def detect_partial_shipment(ship_values: DataFrame) -> DataFrame:
     return _stamp(short, "Partial shipment", "shipment_id", F.col("ship_date"), value, value, evidence)
 
 
-def detect_underbilling(inv: DataFrame) -> DataFrame:
-    under = inv.where(F.col("invoice_amount") < F.col("expected_amount"))
+def _underbilling_spec(params: RunParams) -> dict:
     diff = F.col("expected_amount") - F.col("invoice_amount")
-    evidence = F.format_string("Invoice billed %s against an expected %s: %s short.",
-                               money_text("invoice_amount"), money_text("expected_amount"),
-                               money_text(diff))
-    return _stamp(under, "Underbilling", "invoice_id", F.col("invoice_date"), diff, diff, evidence)
+    return dict(name="Underbilling", record="invoice_id",
+                cond=F.col("invoice_amount") < F.col("expected_amount"),
+                date=F.col("invoice_date"), gross=diff, recoverable=diff,
+                evidence=F.format_string("Invoice billed %s against an expected %s: %s short.",
+                                         money_text("invoice_amount"), money_text("expected_amount"),
+                                         money_text(diff)))
+
+
+def detect_underbilling(inv: DataFrame, params: RunParams | None = None) -> DataFrame:
+    return _from_spec(inv, _underbilling_spec(params or RunParams()))
 
 
 def detect_missing_invoice(orders: DataFrame, shipments: DataFrame, invoices: DataFrame,
@@ -231,26 +241,27 @@ def detect_duplicate_invoice(invoices: DataFrame, orders: DataFrame) -> DataFram
                   evidence, F.col("invoice_count").cast("bigint").alias("invoice_count"))
 
 
-def detect_partial_payment(inv: DataFrame) -> DataFrame:
-    part = inv.where(
-        (F.col("total_paid") > 0) & (F.col("total_paid") < F.col("invoice_amount"))
-        & (F.coalesce(F.col("latest_payment_date"), F.col("invoice_date")) <= F.col("due_date")))
+def _partial_payment_spec(params: RunParams) -> dict:
     balance = F.col("invoice_amount") - F.col("total_paid")
-    evidence = F.format_string("Paid %s of %s by %s; %s still open before the due date %s.",
-                               money_text("total_paid"), money_text("invoice_amount"),
-                               F.col("latest_payment_date").cast("string"), money_text(balance),
-                               F.col("due_date").cast("string"))
-    return _stamp(part, "Partial payment", "invoice_id", F.col("latest_payment_date"), balance,
-                  balance, evidence, F.col("total_paid").cast("decimal(18,2)").alias("total_paid"))
+    cond = ((F.col("total_paid") > 0) & (F.col("total_paid") < F.col("invoice_amount"))
+            & (F.coalesce(F.col("latest_payment_date"), F.col("invoice_date")) <= F.col("due_date")))
+    return dict(name="Partial payment", record="invoice_id", cond=cond,
+                date=F.col("latest_payment_date"), gross=balance, recoverable=balance,
+                evidence=F.format_string("Paid %s of %s by %s; %s still open before the due date %s.",
+                                         money_text("total_paid"), money_text("invoice_amount"),
+                                         F.col("latest_payment_date").cast("string"), money_text(balance),
+                                         F.col("due_date").cast("string")),
+                extra=[F.col("total_paid").cast("decimal(18,2)").alias("total_paid")])
+
 
+def detect_partial_payment(inv: DataFrame, params: RunParams | None = None) -> DataFrame:
+    return _from_spec(inv, _partial_payment_spec(params or RunParams()))
 
-def detect_overdue_payment(inv: DataFrame, params: RunParams) -> DataFrame:
+
+def _overdue_payment_spec(params: RunParams) -> dict:
     cut = _lit_date(params.payment_as_of)
-    late = inv.where(F.coalesce(F.col("latest_payment_date"), cut) > F.col("due_date"))
     short = F.col("total_paid") < F.col("invoice_amount")
     balance = F.col("invoice_amount") - F.col("total_paid")
-    gross = F.when(short, balance).otherwise(F.col("invoice_amount"))
-    recoverable = F.when(short, balance).otherwise(F.lit(0))
     evidence = F.when(
         F.col("latest_payment_date").isNull(),
         F.format_string("Unpaid at the %s payment cut; %s was due on %s.", cut.cast("string"),
@@ -259,18 +270,62 @@ def detect_overdue_payment(inv: DataFrame, params: RunParams) -> DataFrame:
         "Last payment on %s, after the due date %s; paid %s of %s.",
         F.col("latest_payment_date").cast("string"), F.col("due_date").cast("string"),
         money_text("total_paid"), money_text("invoice_amount")))
-    date = F.coalesce(F.col("latest_payment_date"), F.col("due_date"))
-    return _stamp(late, "Overdue payment", "invoice_id", date, gross, recoverable, evidence)
+    return dict(name="Overdue payment", record="invoice_id",
+                cond=F.coalesce(F.col("latest_payment_date"), cut) > F.col("due_date"),
+                date=F.coalesce(F.col("latest_payment_date"), F.col("due_date")),
+                gross=F.when(short, balance).otherwise(F.col("invoice_amount")),
+                recoverable=F.when(short, balance).otherwise(F.lit(0)), evidence=evidence)
+
 
+def detect_overdue_payment(inv: DataFrame, params: RunParams | None = None) -> DataFrame:
+    return _from_spec(inv, _overdue_payment_spec(params or RunParams()))
 
-def detect_duplicate_payment(inv: DataFrame) -> DataFrame:
-    dup = inv.where(F.col("payment_count") > 1)
+
+def _duplicate_payment_spec(params: RunParams) -> dict:
     over = F.greatest(F.col("total_paid") - F.col("invoice_amount"), F.lit(0))
-    evidence = F.format_string("%d payments total %s against an invoice of %s.",
-                               F.col("payment_count"), money_text("total_paid"),
-                               money_text("invoice_amount"))
-    return _stamp(dup, "Duplicate payment", "invoice_id", F.col("latest_payment_date"), over, over,
-                  evidence, F.col("payment_count").cast("bigint").alias("payment_count"))
+    return dict(name="Duplicate payment", record="invoice_id", cond=F.col("payment_count") > 1,
+                date=F.col("latest_payment_date"), gross=over, recoverable=over,
+                evidence=F.format_string("%d payments total %s against an invoice of %s.",
+                                         F.col("payment_count"), money_text("total_paid"),
+                                         money_text("invoice_amount")),
+                extra=[F.col("payment_count").cast("bigint").alias("payment_count")])
+
+
+def detect_duplicate_payment(inv: DataFrame, params: RunParams | None = None) -> DataFrame:
+    return _from_spec(inv, _duplicate_payment_spec(params or RunParams()))
+
+
+INVOICE_RULE_SPECS = (_price_mismatch_spec, _underbilling_spec, _partial_payment_spec,
+                      _overdue_payment_spec, _duplicate_payment_spec)
+
+
+def _from_spec(df: DataFrame, spec: dict) -> DataFrame:
+    return _stamp(df.where(spec["cond"]), spec["name"], spec["record"], spec["date"], spec["gross"],
+                  spec["recoverable"], spec["evidence"], *spec.get("extra", []))
+
+
+def invoice_detections(inv: DataFrame, params: RunParams) -> DataFrame:
+    """All five invoice-grain rules in one pass over the invoice facts.
+
+    Each invoice yields an array of up to five detection structs (NULL where a
+    rule does not fire); ``inline`` over the non-NULL ones emits the rows, so
+    the facts are scanned once instead of once per rule.
+    """
+    structs = []
+    for make in INVOICE_RULE_SPECS:
+        spec = make(params)
+        t = BY_NAME[spec["name"]]
+        row = F.struct(
+            F.lit(t.name).alias("exception_type"), F.lit(t.source_table).alias("source_table"),
+            F.col(spec["record"]).alias("source_record_id"), F.col("customer_id"),
+            spec["date"].cast("date").alias("detected_date"), F.lit(t.severity).alias("severity"),
+            F.lit(1).cast("decimal(5,2)").alias("confidence"),
+            spec["gross"].cast(MONEY).alias("gross_exposure"),
+            spec["recoverable"].cast(MONEY).alias("estimated_recoverable"),
+            spec["evidence"].alias("evidence_summary"))
+        structs.append(F.when(spec["cond"], row))
+    fired = F.filter(F.array(*structs), lambda x: x.isNotNull())
+    return inv.select(F.inline(fired))
 
 
 def base_detections(core: dict[str, DataFrame], params: RunParams,
@@ -286,15 +341,11 @@ def base_detections(core: dict[str, DataFrame], params: RunParams,
         inv = invoice_facts(core["invoices"], core["payments"], orders)
     parts = [
         detect_unauthorized_discount(order_values),
-        detect_price_mismatch(inv),
         detect_late_fulfillment(core["shipments"], orders),
         detect_partial_shipment(ship_values),
-        detect_underbilling(inv),
         detect_missing_invoice(orders, core["shipments"], core["invoices"], items, params),
         detect_duplicate_invoice(core["invoices"], orders),
-        detect_partial_payment(inv),
-        detect_overdue_payment(inv, params),
-        detect_duplicate_payment(inv),
+        invoice_detections(inv, params),
     ]
     out = parts[0].select(*DETECTION_COLUMNS)
     for p in parts[1:]:
@@ -351,3 +402,5 @@ def detection_summary(dets: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 RULE_NAMES = tuple(t.name for t in EXCEPTION_TYPES)
+INVOICE_RULES = ("Price mismatch", "Underbilling", "Partial payment", "Overdue payment",
+                 "Duplicate payment")

@@ -140,24 +140,27 @@ class OrderToCash:
         p, c = self.params, self.core
         rules = {
             "Unauthorized discount": lambda: det.detect_unauthorized_discount(self.order_values()),
-            "Price mismatch": lambda: det.detect_price_mismatch(self.invoice_facts()),
+            "Price mismatch": lambda: det.detect_price_mismatch(self.invoice_facts(), p),
             "Late fulfillment": lambda: det.detect_late_fulfillment(c("shipments"), c("orders")),
             "Partial shipment": lambda: det.detect_partial_shipment(self.shipment_values()),
-            "Underbilling": lambda: det.detect_underbilling(self.invoice_facts()),
+            "Underbilling": lambda: det.detect_underbilling(self.invoice_facts(), p),
             "Missing invoice": lambda: det.detect_missing_invoice(
                 c("orders"), c("shipments"), c("invoices"), c("order_items"), p),
             "Duplicate invoice": lambda: det.detect_duplicate_invoice(c("invoices"), c("orders")),
-            "Partial payment": lambda: det.detect_partial_payment(self.invoice_facts()),
+            "Partial payment": lambda: det.detect_partial_payment(self.invoice_facts(), p),
             "Overdue payment": lambda: det.detect_overdue_payment(self.invoice_facts(), p),
-            "Duplicate payment": lambda: det.detect_duplicate_payment(self.invoice_facts()),
+            "Duplicate payment": lambda: det.detect_duplicate_payment(self.invoice_facts(), p),
         }
         return rules[name]()
 
     def base_detections(self) -> DataFrame:
-        out = None
-        for name in det.RULE_NAMES:
-            part = self.rule(name).select(*det.DETECTION_COLUMNS)
-            out = part if out is None else out.unionByName(part)
+        """The ten rules in one layout; the five invoice rules share one scan."""
+        parts = [self.rule(n).select(*det.DETECTION_COLUMNS) for n in det.RULE_NAMES
+                 if n not in det.INVOICE_RULES]
+        parts.append(det.invoice_detections(self.invoice_facts(), self.params))
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
         return out
 
     def detections(self) -> DataFrame:

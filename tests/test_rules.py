@@ -111,3 +111,15 @@ def test_recurrence_window_edges(spark):
     got = {r.source_record_id: r.recurrence_count_30d for r in det.with_recurrence(df, 30).collect()}
     # Same-day peers count each other; exactly 30 days back counts, 31 does not.
     assert got == {"S0": 2, "S1": 2, "S2": 3, "S3": 2, "S4": 2, "N1": 1, "S9": 1}
+
+
+def test_one_pass_invoice_rules_equal_separate_rules(spark, sf_small):
+    from cashtrail.plans.pipeline import pipeline_for
+
+    p = pipeline_for(spark, sf_small)
+    facts = p.invoice_facts()
+    one_pass = sorted(map(tuple, det.invoice_detections(facts, P).collect()))
+    separate = []
+    for name in det.INVOICE_RULES:
+        separate += [tuple(r) for r in p.rule(name).select(*det.DETECTION_COLUMNS).collect()]
+    assert one_pass == sorted(separate)
