@@ -248,3 +248,29 @@ def bill_from_shipments(core: dict[str, DataFrame]) -> DataFrame:
         F.when(ok, F.col("first_ship")).alias("invoice_date"),
         F.when(ok, F.date_add(F.col("first_ship"), F.col("payment_terms_days"))).alias("due_date"),
         "reject_reason")
+
+
+def rec_invoice_amounts(stg_invoices: DataFrame) -> DataFrame:
+    """Staged invoice rows with a missing (unusable) or negative billed or expected amount."""
+    one = stg_invoices.agg(
+        F.count_if(F.col("invoice_amount").isNull()).alias("invoice_amount_missing"),
+        F.count_if(F.col("invoice_amount") < 0).alias("invoice_amount_negative"),
+        F.count_if(F.col("expected_amount").isNull()).alias("expected_amount_missing"),
+        F.count_if(F.col("expected_amount") < 0).alias("expected_amount_negative"))
+    return checks_frame(one, ["invoice_amount_missing", "invoice_amount_negative",
+                              "expected_amount_missing", "expected_amount_negative"])
+
+
+def orders_touched_share(truth_orders: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """How many distinct orders carry a planted business exception, and their share."""
+    touched = truth_orders.agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("touched").alias("m"), "value")
+    total = raw_orders.agg(F.count_distinct("order_id").alias("value")).select(
+        F.lit("total").alias("m"), "value")
+    wide = touched.unionByName(total).agg(
+        F.max(F.when(F.col("m") == "touched", F.col("value"))).alias("orders_touched"),
+        F.max(F.when(F.col("m") == "total", F.col("value"))).alias("orders_total"))
+    return wide.select(F.col("orders_touched").cast("bigint"), F.col("orders_total").cast("bigint"),
+                       F.when(F.col("orders_total") == 0, F.lit(None))
+                       .otherwise(F.round(F.col("orders_touched") / F.col("orders_total"), 4))
+                       .alias("share"))

@@ -237,6 +237,11 @@ def case_factors(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline_for(spark, source_dir).case_factors()
 
 
+def factor_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Factor summary ranked for display: by type, case share and recoverable value."""
+    return factor_ops.factor_ranked(pipeline_for(spark, source_dir).factor_summary())
+
+
 def factor_top_per_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return factor_ops.factor_top_per_type(pipeline_for(spark, source_dir).factor_summary())
 
@@ -369,6 +374,17 @@ def rec_planted_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_ops.rec_planted_vs_target(p.staging("ground_truth"), p.raw("orders"), p.truth_orders())
 
 
+def rec_invoice_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged invoices whose billed or expected amount is unusable or negative."""
+    return quality_ops.rec_invoice_amounts(pipeline_for(spark, source_dir).staging("invoices"))
+
+
+def orders_touched_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of distinct orders that carry any planted business exception."""
+    p = pipeline_for(spark, source_dir)
+    return quality_ops.orders_touched_share(p.truth_orders(), p.raw("orders"))
+
+
 def rec_truth_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_ops.rec_truth_duplicates(pipeline_for(spark, source_dir).raw("ground_truth"))
 

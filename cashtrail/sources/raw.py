@@ -109,9 +109,22 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
             .csv(path))
 
 
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
+                   date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """CSV scan with a declared typed schema (dates parsed, numbers typed).
+
+    Values that do not parse become NULL (PERMISSIVE mode) instead of failing
+    the job; no schema inference pass is made.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"missing source extract: {path}")
+    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+            .option("dateFormat", date_format).option("escape", '"').csv(path))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header, replacing what was there."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write a table as CSV with a header into a new folder (an existing path is an error)."""
+    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def read_case_updates(spark: SparkSession, source_dir: str) -> DataFrame:

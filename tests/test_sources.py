@@ -33,3 +33,14 @@ def test_missing_source_fails_first(spark):
     empty = tempfile.mkdtemp(prefix="no-extracts-")
     with pytest.raises(FileNotFoundError):
         require_sources(spark, empty)
+
+
+def test_typed_csv_round_trip(spark, sf_small):
+    from cashtrail.plans.pipeline import pipeline_for
+    from cashtrail.sources.raw import read_typed_csv
+
+    invoices = pipeline_for(spark, sf_small).core("invoices")
+    path = os.path.join(tempfile.mkdtemp(prefix="typed-csv-"), "invoices")
+    write_csv(invoices, path)
+    back = read_typed_csv(spark, path, invoices.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, invoices.collect()))
