@@ -30,6 +30,10 @@ from cashtrail.params import RunParams
 from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS, read_case_updates, read_raw, source_path
 from cashtrail.sources.store import LayerStore, input_fingerprint, shared_work_dir
 
+# Version of the stored table layouts; part of every store folder name, so a
+# release that changes a layout never reuses tables written by an older one.
+LAYOUT_VERSION = "1"
+
 # Raw tables each staging table reads.
 STAGING_INPUTS = {
     "order_items": ("order_items", "products"),
@@ -41,7 +45,7 @@ STAGING_INPUTS = {
 def default_store(spark: SparkSession, source_dir: str, params: RunParams) -> LayerStore:
     paths = [source_path(source_dir, t) for t in RAW_COLUMNS]
     paths.append(f"{source_dir.rstrip('/')}/case_updates.parquet")
-    digest = input_fingerprint(spark, paths, params.token())
+    digest = input_fingerprint(spark, paths, f"v{LAYOUT_VERSION}|{params.token()}")
     return LayerStore(spark, f"{shared_work_dir(spark)}/cashtrail/{digest}")
 
 
