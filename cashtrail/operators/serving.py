@@ -155,3 +155,20 @@ def case_factor_list(factors: DataFrame) -> DataFrame:
     """Factors of cases for display: NULL dimensions dropped, repeats removed."""
     return factors.dropna(subset=["factor_dimension"]).dropDuplicates(
         ["detection_key", "factor_dimension", "factor_value"])
+
+
+def case_picker(cases: DataFrame) -> DataFrame:
+    """Case keys in priority order, for choosing a case to open (distributed ranking)."""
+    return rank_by(cases.select("detection_key", "priority_score", "estimated_recoverable"),
+                   priority_order(), "rank").select("rank", "detection_key")
+
+
+def evidence_for_case(evidence: DataFrame, detection_key: str) -> DataFrame:
+    """Evidence rows of one case, in a stable order."""
+    return (evidence.where(F.col("detection_key") == detection_key)
+            .orderBy("related_table", "related_record_id", "field_name"))
+
+
+def case_for_key(cases: DataFrame, customers: DataFrame, factors: DataFrame, detection_key: str) -> DataFrame:
+    """Detail rows of one case (the single-case form of :func:`case_detail`)."""
+    return case_detail(cases.where(F.col("detection_key") == detection_key), customers, factors)

@@ -60,3 +60,16 @@ def test_ticket_append_is_idempotent(spark):
     assert again.count() == 0
     latest = {r.detection_key: (r.update_id, r.tickets) for r in latest_ticket_per_case(first).collect()}
     assert latest == {"k1": (1, 1), "k2": (5, 1), "k3": (6, 1), "k4": (6, 1)}
+
+
+def test_single_case_reads(spark, sf_small):
+    from cashtrail.operators.serving import case_for_key, case_picker, evidence_for_case
+    from cashtrail.plans.pipeline import pipeline_for
+
+    p = pipeline_for(spark, sf_small)
+    cases = p.current_cases()
+    picked = case_picker(cases).orderBy("rank").collect()
+    assert [r.rank for r in picked] == list(range(1, cases.count() + 1))
+    key = picked[0].detection_key
+    assert evidence_for_case(p.evidence(), key).count() == 1
+    assert case_for_key(cases, p.core("customers"), p.case_factors(), key).count() >= 1
