@@ -207,17 +207,19 @@ def detect_underbilling(inv: DataFrame, params: RunParams | None = None) -> Data
     return _from_spec(inv, _underbilling_spec(params or RunParams()))
 
 
-def detect_missing_invoice(orders: DataFrame, shipments: DataFrame, invoices: DataFrame,
-                           items: DataFrame, params: RunParams) -> DataFrame:
+def detect_missing_invoice(order_values: DataFrame, shipments: DataFrame, invoices: DataFrame,
+                           params: RunParams) -> DataFrame:
+    """Shipped orders never invoiced once the invoicing window after shipping has passed.
+
+    One row per (order, distinct ship date), valued at the order's line total
+    (from the per-order value table, so lines are not aggregated again).
+    """
     cutoff = F.date_sub(_lit_date(params.as_of), params.grace_days)
-    unbilled = orders.select("order_id", "customer_id").join(
+    unbilled = order_values.select("order_id", "customer_id", "order_value").join(
         invoices.select("order_id"), "order_id", "left_anti")
     ship_days = (shipments.where(F.col("ship_date") <= cutoff)
                  .select("order_id", "ship_date").distinct())
-    values = items.groupBy("order_id").agg(F.sum("line_total").alias("order_value"))
-    rows = (unbilled.join(ship_days, "order_id")
-            .join(values, "order_id", "left")
-            .withColumn("order_value", F.coalesce(F.col("order_value"), F.lit(0))))
+    rows = unbilled.join(ship_days, "order_id")
     evidence = F.format_string(
         "Shipped on %s with no invoice after the %d-day window; order value %s.",
         F.col("ship_date").cast("string"), F.lit(params.grace_days), money_text("order_value"))
@@ -226,18 +228,18 @@ def detect_missing_invoice(orders: DataFrame, shipments: DataFrame, invoices: Da
                   F.col("order_value"), evidence)
 
 
-def detect_duplicate_invoice(invoices: DataFrame, orders: DataFrame) -> DataFrame:
-    per_order = (invoices.groupBy("order_id").agg(
+def detect_duplicate_invoice(inv: DataFrame) -> DataFrame:
+    """Orders billed by more than one invoice (from the per-invoice facts, which carry the customer)."""
+    per_order = (inv.groupBy("order_id", "customer_id").agg(
         F.count(F.lit(1)).alias("invoice_count"),
         F.sum("invoice_amount").alias("billed"),
         F.max("expected_amount").alias("expected"),
         F.max("invoice_date").alias("last_invoice_date"))
         .where(F.col("invoice_count") > 1))
-    rows = per_order.join(orders.select("order_id", "customer_id"), "order_id")
     excess = F.greatest(F.col("billed") - F.col("expected"), F.lit(0))
     evidence = F.format_string("%d invoices bill this order for %s against an expected %s.",
                                F.col("invoice_count"), money_text("billed"), money_text("expected"))
-    return _stamp(rows, "Duplicate invoice", "order_id", F.col("last_invoice_date"), excess, excess,
+    return _stamp(per_order, "Duplicate invoice", "order_id", F.col("last_invoice_date"), excess, excess,
                   evidence, F.col("invoice_count").cast("bigint").alias("invoice_count"))
 
 
@@ -343,8 +345,8 @@ def base_detections(core: dict[str, DataFrame], params: RunParams,
         detect_unauthorized_discount(order_values),
         detect_late_fulfillment(core["shipments"], orders),
         detect_partial_shipment(ship_values),
-        detect_missing_invoice(orders, core["shipments"], core["invoices"], items, params),
-        detect_duplicate_invoice(core["invoices"], orders),
+        detect_missing_invoice(order_values, core["shipments"], core["invoices"], params),
+        detect_duplicate_invoice(inv),
         invoice_detections(inv, params),
     ]
     out = parts[0].select(*DETECTION_COLUMNS)

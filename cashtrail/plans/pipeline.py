@@ -149,8 +149,8 @@ class OrderToCash:
             "Partial shipment": lambda: det.detect_partial_shipment(self.shipment_values()),
             "Underbilling": lambda: det.detect_underbilling(self.invoice_facts(), p),
             "Missing invoice": lambda: det.detect_missing_invoice(
-                c("orders"), c("shipments"), c("invoices"), c("order_items"), p),
-            "Duplicate invoice": lambda: det.detect_duplicate_invoice(c("invoices"), c("orders")),
+                self.order_values(), c("shipments"), c("invoices"), p),
+            "Duplicate invoice": lambda: det.detect_duplicate_invoice(self.invoice_facts()),
             "Partial payment": lambda: det.detect_partial_payment(self.invoice_facts(), p),
             "Overdue payment": lambda: det.detect_overdue_payment(self.invoice_facts(), p),
             "Duplicate payment": lambda: det.detect_duplicate_payment(self.invoice_facts(), p),

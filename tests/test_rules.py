@@ -67,7 +67,11 @@ def test_missing_invoice_one_row_per_ship_day(spark):
                            ("S5", "O2", "FC", dt.date(2026, 6, 2), D("1"), "s"),
                            ("S6", "O3", "FC", dt.date(2026, 6, 2), D("1"), "s")])
     invoices = _invoices(spark, [("N1", "O3", dt.date(2026, 6, 2), D("1"), D("1"), dt.date(2026, 7, 2), "issued")])
-    rows = det.detect_missing_invoice(orders, ships, invoices, items, P).collect()
+    contracts = spark.createDataFrame([("K1", "C1", D("5.00"), 3, 30)], "contract_id string, customer_id string, "
+                                      "max_discount_pct decimal(8,2), sla_fulfillment_days int, "
+                                      "payment_terms_days int")
+    values = det.order_value(orders, contracts, items)
+    rows = det.detect_missing_invoice(values, ships, invoices, P).collect()
     got = sorted((r.source_record_id, r.detected_date, r.gross_exposure) for r in rows)
     assert got == [("O1", dt.date(2026, 6, 9), D("15.00")), ("O1", dt.date(2026, 8, 31), D("15.00")),
                    ("O2", dt.date(2026, 6, 9), D("0.00"))]
