@@ -56,3 +56,21 @@ def test_rank_by_matches_row_number(spark):
     got = {r.id: r.rank for r in rank_by(df, order, "rank").collect()}
     want = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+def test_occurrence_number_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    keys = st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))
+    vals = st.one_of(st.none(), st.sampled_from(["x", "y", "z"]))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.tuples(keys, vals), min_size=1, max_size=30))
+    def check(rows):
+        data = [(k, v, i) for i, (k, v) in enumerate(rows)]
+        df = spark.createDataFrame(data, "k string, v string, id int")
+        got = {r.id: r.n for r in occurrence_number(df, ["k"], ["v", "id"], "n", hot_group_rows=2).collect()}
+        assert got == _expected(df)
+
+    check()
