@@ -82,9 +82,10 @@ def stage_contracts(raw: DataFrame) -> DataFrame:
         "customer_id",
         safe_date("contract_start_date").alias("contract_start_date"),
         safe_date("contract_end_date").alias("contract_end_date"),
-        safe_numeric("payment_terms_days").alias("payment_terms_days"),
-        safe_numeric("max_discount_pct").alias("max_discount_pct"),
-        safe_numeric("sla_fulfillment_days").alias("sla_fulfillment_days"),
+        # Unconstrained numbers keep 12 decimals so core's rounding happens once.
+        safe_numeric("payment_terms_days", 30, 12).alias("payment_terms_days"),
+        safe_numeric("max_discount_pct", 30, 12).alias("max_discount_pct"),
+        safe_numeric("sla_fulfillment_days", 30, 12).alias("sla_fulfillment_days"),
         blank_to_null("status").alias("status"),
         flag_invalid_format("payment_terms_days", NUMBER_PATTERN).alias("dq_invalid_payment_terms"),
         flag_invalid_format("max_discount_pct", NUMBER_PATTERN).alias("dq_invalid_discount"),

@@ -23,9 +23,9 @@ stg_contracts AS (
                 THEN TRY_CAST(contract_start_date AS DATE) END AS contract_start_date,
            CASE WHEN regexp_full_match(contract_end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND contract_end_date <> '0000-00-00'
                 THEN TRY_CAST(contract_end_date AS DATE) END AS contract_end_date,
-           CASE WHEN regexp_full_match(payment_terms_days, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(payment_terms_days AS DECIMAL(18,4)) END AS payment_terms_days,
-           CASE WHEN regexp_full_match(max_discount_pct, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(max_discount_pct AS DECIMAL(18,4)) END AS max_discount_pct,
-           CASE WHEN regexp_full_match(sla_fulfillment_days, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(sla_fulfillment_days AS DECIMAL(18,4)) END AS sla_fulfillment_days,
+           CASE WHEN regexp_full_match(payment_terms_days, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(payment_terms_days AS DECIMAL(30,12)) END AS payment_terms_days,
+           CASE WHEN regexp_full_match(max_discount_pct, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(max_discount_pct AS DECIMAL(30,12)) END AS max_discount_pct,
+           CASE WHEN regexp_full_match(sla_fulfillment_days, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(sla_fulfillment_days AS DECIMAL(30,12)) END AS sla_fulfillment_days,
            NULLIF(TRIM(status), '') AS status,
            COALESCE(NOT regexp_full_match(payment_terms_days, '-?[0-9]+(\.[0-9]+)?'), FALSE) AS dq_invalid_payment_terms,
            COALESCE(NOT regexp_full_match(max_discount_pct, '-?[0-9]+(\.[0-9]+)?'), FALSE) AS dq_invalid_discount,

@@ -70,3 +70,16 @@ def test_score_boundaries(spark):
     df = spark.createDataFrame([(Decimal(x),) for x in ("49.99", "50.00", "74.99", "75.00")], "s decimal(6,2)")
     assert [r.b for r in df.select(priority_band("s").alias("b")).collect()] == [
         "P3 - Routine", "P2 - High", "P2 - High", "P1 - Immediate"]
+
+
+def test_contract_numbers_round_once(spark):
+    from cashtrail.operators.staging import stage_contracts
+
+    # Made-up contract rows: a ceiling just below a half-cent and terms with a fraction.
+    raw = spark.createDataFrame([("K1", "C1", "2025-01-01", "2026-01-01", "44.5", "15.00499", "3", "active")],
+                                "contract_id string, customer_id string, contract_start_date string, "
+                                "contract_end_date string, payment_terms_days string, max_discount_pct string, "
+                                "sla_fulfillment_days string, status string")
+    row = stage_contracts(raw).selectExpr("CAST(max_discount_pct AS DECIMAL(8,2)) AS c",
+                                          "CAST(ROUND(payment_terms_days, 0) AS INT) AS t").first()
+    assert row.c == Decimal("15.00") and row.t == 45
