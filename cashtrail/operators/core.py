@@ -212,8 +212,7 @@ def table_constraints(table: str, core: DataFrame, core_tables: dict[str, DataFr
         pk = core_tables[parent.table].select(*parent.parent_keys).distinct()
         cond = _all([core[ck] == pk[pk_] for ck, pk_ in zip(parent.child_keys, parent.parent_keys)])
         missing = core.join(pk, cond, "left_anti")
-        suffix = "_".join(parent.child_keys) if len(parent.child_keys) > 1 else parent.table
         out.append(missing.agg(F.count(F.lit(1)).alias("violations"))
-                   .select(F.lit(f"{table}_fk_{suffix}").alias("constraint_name"),
+                   .select(F.lit(f"{table}_fk_{parent.table}").alias("constraint_name"),
                            F.col("violations").cast("bigint")))
     return out
