@@ -34,6 +34,10 @@ from cashtrail.sources.store import LayerStore, input_fingerprint, shared_work_d
 # release that changes a layout never reuses tables written by an older one.
 LAYOUT_VERSION = "1"
 
+# Master data: small next to the order flow, so a child's core build may re-derive
+# these parents' core keys inside its own plan instead of waiting for them.
+MASTER_TABLES = ("customers", "contracts", "products")
+
 # Raw tables each staging table reads.
 STAGING_INPUTS = {
     "order_items": ("order_items", "products"),
@@ -89,7 +93,7 @@ class OrderToCash:
     def build_core_layers(self) -> None:
         """Stage every extract and build core in dependency waves, each wave concurrently."""
         self._concurrently(lambda t=t: self.staging(t) for t in RAW_COLUMNS)
-        for wave in (("customers", "products"), ("contracts",), ("orders",),
+        for wave in (("customers", "products", "contracts", "orders"),
                      ("order_items", "shipments", "invoices"), ("payments",)):
             self._concurrently(lambda t=t: self.core(t) for t in wave)
         self._concurrently([self.order_values, self.shipment_values, self.invoice_facts])
@@ -112,7 +116,14 @@ class OrderToCash:
                             lambda: stage_table(table, {t: self.raw(t) for t in inputs}))
 
     def _parents(self, table: str) -> dict[str, DataFrame]:
-        return {p.table: self.core(p.table) for p in core_ops.CORE_RULES[table].parents}
+        return {p.table: self._parent(p.table) for p in core_ops.CORE_RULES[table].parents}
+
+    def _parent(self, table: str) -> DataFrame:
+        """A parent's core rows: master data derived in the child's plan, the rest stored."""
+        if table in MASTER_TABLES:
+            return self._once(("core_derived", table), lambda: core_ops.core_columns(
+                table, core_ops.classify(table, self.staging(table), self._parents(table))))
+        return self.core(table)
 
     def classified(self, table: str) -> DataFrame:
         """Staging rows with the first core rule each fails (NULL = kept)."""
