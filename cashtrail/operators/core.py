@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cashtrail.operators.joins import bounded_broadcast
 from cashtrail.operators.staging import OCCURRENCE_COLUMN
 
+# Reject reasons in the order rows are checked; a row counts under the first it fails.
 REJECT_REASONS = ("repeat", "missing_field", "domain", "parent_missing")
 
 
@@ -137,11 +138,6 @@ CORE_RULES: dict[str, CoreRule] = {
     ),
 }
 
-# Build order: every table after its parents.
-CORE_ORDER = ("customers", "products", "contracts", "orders", "order_items", "shipments",
-              "invoices", "payments")
-
-
 def _all(preds: list[Column]) -> Column:
     expr = F.lit(True)
     for p in preds:
@@ -169,10 +165,11 @@ def classify(table: str, staging: DataFrame, core_parents: dict[str, DataFrame])
     missing = ~_all([F.col(c).isNotNull() for c in rule.required])
     domain_ok = _all([F.coalesce(F.expr(pred), F.lit(False)) for _, pred in rule.checks])
     parents_ok = _all(present_cols)
-    reason = (F.when(repeat, F.lit("repeat"))
-              .when(missing, F.lit("missing_field"))
-              .when(~domain_ok, F.lit("domain"))
-              .when(~parents_ok, F.lit("parent_missing")))
+    failed = dict(zip(REJECT_REASONS, (repeat, missing, ~domain_ok, ~parents_ok)))
+    reason = None
+    for name in REJECT_REASONS:
+        reason = (F.when(failed[name], F.lit(name)) if reason is None
+                  else reason.when(failed[name], F.lit(name)))
     markers = [f"_parent_{i}" for i in range(len(rule.parents))]
     return df.withColumn("reject_reason", reason).drop(*markers)
 

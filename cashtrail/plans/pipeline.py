@@ -15,7 +15,6 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashtrail.catalog import catalogue_frame
 from cashtrail.operators import cases as case_ops
@@ -291,7 +290,3 @@ def pipeline_for(spark: SparkSession, source_dir: str, params: RunParams | None
     if key not in _PIPELINES:
         _PIPELINES[key] = OrderToCash(spark, source_dir, params)
     return _PIPELINES[key]
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cashtrail.sources.raw import read_raw
 from cashtrail.streaming import payments as pay_stream
-from cashtrail.streaming import shipments as ship_stream
 
 
 def _batch_ledger(spark, raw):
