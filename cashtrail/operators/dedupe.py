@@ -2,7 +2,7 @@
 
 Two customer records match when their normalised names, regions and segments
 are equal.  Normalising: case-folded, accents kept, characters other than
-letters, digits and spaces removed, legal-form words dropped, spaces
+letters, accent marks, digits and spaces removed, legal-form words dropped, spaces
 collapsed.  Because the match is an equality on a blocking key, it is
 transitive: the connected components of the pair graph are exactly the groups
 of equal keys, so clusters are one aggregate -- no iterative graph search and
@@ -20,7 +20,7 @@ LEGAL_FORMS = ("inc", "incorporated", "llc", "ltd", "co", "corp", "gmbh", "sa")
 
 def normalised_name(name) -> Column:
     c = F.col(name) if isinstance(name, str) else name
-    cleaned = F.regexp_replace(F.lower(c), r"[^\p{L}\p{N} ]", "")
+    cleaned = F.regexp_replace(F.lower(c), r"[^\p{L}\p{M}\p{N} ]", "")
     words = F.filter(F.split(cleaned, " "), lambda w: (w != F.lit("")) & ~w.isin(*LEGAL_FORMS))
     return F.array_join(words, " ")
 

@@ -83,3 +83,12 @@ def test_contract_numbers_round_once(spark):
     row = stage_contracts(raw).selectExpr("CAST(max_discount_pct AS DECIMAL(8,2)) AS c",
                                           "CAST(ROUND(payment_terms_days, 0) AS INT) AS t").first()
     assert row.c == Decimal("15.00") and row.t == 45
+
+
+def test_company_name_normalisation(spark):
+    from cashtrail.operators.dedupe import normalised_name
+
+    # Made-up company names: case, punctuation, spacing, legal forms and accents.
+    names = ["Ørvik  Works Co.", "ørvik works", "Séltane, Inc.", "ACME-Tools GmbH", "Inc. Co."]
+    got = _one(spark, names, normalised_name("v"))
+    assert got == ["ørvik works", "ørvik works", "séltane", "acmetools", ""]
