@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,9 @@ class OrderToCash:
         self.source_dir = source_dir
         self.params = params or RunParams()
         self.raw_tables = raw_tables
+        if store is None and raw_tables is not None:
+            # Frames given in memory have no files to fingerprint: use a fresh folder.
+            store = LayerStore(spark, f"{shared_work_dir(spark)}/cashtrail/frames/{uuid.uuid4().hex}")
         self.store = store or default_store(spark, source_dir, self.params)
         self._memo: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, threading.Lock] = {}
