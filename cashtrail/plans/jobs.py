@@ -19,6 +19,7 @@ from cashtrail.operators import core as core_ops
 from cashtrail.operators import detection as det
 from cashtrail.operators import evaluation as eval_ops
 from cashtrail.operators import factors as factor_ops
+from cashtrail.operators import forecast as forecast_ops
 from cashtrail.operators import outcomes as outcome_ops
 from cashtrail.operators import profiling as prof_ops
 from cashtrail.operators import quality as quality_ops
@@ -495,6 +496,14 @@ def approx_days_to_pay_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     return approx_ops.approx_days_to_pay_quantiles(p.invoice_facts(), p.order_dimensions())
 
 
+def payment_delay_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected payment date of every invoice still open at the payment cut."""
+    p = pipeline_for(spark, source_dir)
+    return forecast_ops.payment_delay_forecast(
+        p.core("invoices"), p.core("payments"), p.order_dimensions(),
+        p.core("orders").select("order_id", "customer_id"), p.params.payment_as_of)
+
+
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_ops.heavy_hitter_products(pipeline_for(spark, source_dir).core("order_items"), 20)
 
