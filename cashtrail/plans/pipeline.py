@@ -285,12 +285,14 @@ class OrderToCash:
 
 
 _PIPELINES: dict[tuple, OrderToCash] = {}
+_PIPELINES_LOCK = threading.Lock()
 
 
 def pipeline_for(spark: SparkSession, source_dir: str, params: RunParams | None = None) -> OrderToCash:
     """The pipeline of this Spark application over ``source_dir`` (one per parameters)."""
     params = params or RunParams()
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), params)
-    if key not in _PIPELINES:
-        _PIPELINES[key] = OrderToCash(spark, source_dir, params)
-    return _PIPELINES[key]
+    with _PIPELINES_LOCK:
+        if key not in _PIPELINES:
+            _PIPELINES[key] = OrderToCash(spark, source_dir, params)
+        return _PIPELINES[key]
