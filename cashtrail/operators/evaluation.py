@@ -100,7 +100,7 @@ def evaluation_summary(detail: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.count_if(F.col("result") == "FN").alias("fn"),
         F.count_distinct(F.when(F.col("result") != "FP", F.col("ground_truth_record_id")))
         .alias("ground_truth_cases"),
-        F.count_distinct(F.when(F.col("result") != "FN", F.col("detection_key"))).alias("detected_cases"))
+        F.count_distinct(F.when(F.col("result") != "FN", F.col("detected_record_id"))).alias("detected_cases"))
     types = F.broadcast(catalogue.select("type_order", "exception_type"))
     j = types.join(agg, "exception_type", "left").na.fill(0, ["tp", "fp", "fn", "ground_truth_cases",
                                                              "detected_cases"])

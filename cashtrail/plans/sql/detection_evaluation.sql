@@ -35,7 +35,7 @@ detail AS (
     SELECT exception_type, COUNT(*) FILTER (WHERE result = 'TP') AS tp, COUNT(*) FILTER (WHERE result = 'FP') AS fp,
            COUNT(*) FILTER (WHERE result = 'FN') AS fn,
            COUNT(DISTINCT ground_truth_record_id) FILTER (WHERE result <> 'FP') AS gt,
-           COUNT(DISTINCT detection_key) FILTER (WHERE result <> 'FN') AS dc
+           COUNT(DISTINCT detected_record_id) FILTER (WHERE result <> 'FN') AS dc
     FROM detail GROUP BY 1
 )
 SELECT c.exception_type, COALESCE(tp, 0) AS true_positives, COALESCE(fp, 0) AS false_positives,
