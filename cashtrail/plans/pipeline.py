@@ -34,6 +34,22 @@ from cashtrail.sources.store import LayerStore, input_fingerprint, shared_work_d
 # release that changes a layout never reuses tables written by an older one.
 LAYOUT_VERSION = "1"
 
+
+def _code_digest() -> str:
+    """Digest of the library's own source and SQL files (part of the store key)."""
+    import hashlib
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parent.parent
+    h = hashlib.sha256()
+    for path in sorted(list(root.rglob("*.py")) + list(root.rglob("*.sql"))):
+        h.update(path.relative_to(root).as_posix().encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
+CODE_DIGEST = _code_digest()
+
 # Master data: small next to the order flow, so a child's core build may re-derive
 # these parents' core keys inside its own plan instead of waiting for them.
 MASTER_TABLES = ("customers", "contracts", "products")
@@ -49,7 +65,7 @@ STAGING_INPUTS = {
 def default_store(spark: SparkSession, source_dir: str, params: RunParams) -> LayerStore:
     paths = [source_path(source_dir, t) for t in RAW_COLUMNS]
     paths.append(f"{source_dir.rstrip('/')}/case_updates.parquet")
-    digest = input_fingerprint(spark, paths, f"v{LAYOUT_VERSION}|{params.token()}")
+    digest = input_fingerprint(spark, paths, f"v{LAYOUT_VERSION}|{CODE_DIGEST}|{params.token()}")
     return LayerStore(spark, f"{shared_work_dir(spark)}/cashtrail/{digest}")
 
 
