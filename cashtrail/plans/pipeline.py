@@ -304,11 +304,16 @@ _PIPELINES: dict[tuple, OrderToCash] = {}
 _PIPELINES_LOCK = threading.Lock()
 
 
-def pipeline_for(spark: SparkSession, source_dir: str, params: RunParams | None = None) -> OrderToCash:
-    """The pipeline of this Spark application over ``source_dir`` (one per parameters)."""
+def pipeline_for(spark: SparkSession, source_dir: str, params: RunParams | None = None,
+                 store: LayerStore | None = None) -> OrderToCash:
+    """The pipeline of this Spark application over ``source_dir`` (one per parameters).
+
+    ``store`` chooses where the first pipeline for these inputs keeps its layers
+    (default: a content-addressed folder in the shared work folder).
+    """
     params = params or RunParams()
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), params)
     with _PIPELINES_LOCK:
         if key not in _PIPELINES:
-            _PIPELINES[key] = OrderToCash(spark, source_dir, params)
+            _PIPELINES[key] = OrderToCash(spark, source_dir, params, store)
         return _PIPELINES[key]
