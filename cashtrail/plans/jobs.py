@@ -561,7 +561,7 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     for t in RAW_COLUMNS:
         written.append(("raw", t, p.store.write(p.raw(t), "raw", t)))
     p.build_core_layers()
-    written += [("staging", t, p.staging(t)) for t in RAW_COLUMNS]
+    written += [("staging", t, p.staging(t)) for t in RAW_COLUMNS]  # includes the truth log
     written += [("core", t, p.core(t)) for t in ENTITIES]
     steps = [p.detections, p.evaluation_detail, p.evaluation_summary, p.cases, p.evidence,
              p.case_factors, p.factor_summary, p.outcomes, p.simulated_cases]

@@ -110,8 +110,8 @@ class OrderToCash:
                 f.result()
 
     def build_core_layers(self) -> None:
-        """Stage every extract and build core in dependency waves, each wave concurrently."""
-        self._concurrently(lambda t=t: self.staging(t) for t in RAW_COLUMNS)
+        """Stage the eight entity extracts and build core in dependency waves, each concurrently."""
+        self._concurrently(lambda t=t: self.staging(t) for t in ENTITIES)
         for wave in (("customers", "products", "contracts", "orders"),
                      ("order_items", "shipments", "invoices"), ("payments",)):
             self._concurrently(lambda t=t: self.core(t) for t in wave)
