@@ -48,7 +48,8 @@ def build_cases(detections: DataFrame, catalogue: DataFrame, opened_at: dt.datet
             .withColumn("owner", F.lit(None).cast("string"))
             .withColumn("action_taken", F.lit(None).cast("string"))
             .withColumn("resolution_reason", F.lit(None).cast("string"))
-            .withColumn("opened_at", F.lit(opened_at).cast("timestamp_ntz"))
+            # Built from text so no time zone (session or process) can shift it.
+            .withColumn("opened_at", F.lit(opened_at.isoformat(sep=" ")).cast("timestamp_ntz"))
             .withColumn("resolved_at", F.lit(None).cast("timestamp_ntz"))
             .select(*CASE_COLUMNS))
 
