@@ -110,12 +110,16 @@ class OrderToCash:
                 f.result()
 
     def build_core_layers(self) -> None:
-        """Stage the eight entity extracts and build core in dependency waves, each concurrently."""
-        self._concurrently(lambda t=t: self.staging(t) for t in ENTITIES)
-        for wave in (("customers", "products", "contracts", "orders"),
-                     ("order_items", "shipments", "invoices"), ("payments",)):
-            self._concurrently(lambda t=t: self.core(t) for t in wave)
-        self._concurrently([self.order_values, self.shipment_values, self.invoice_facts])
+        """Build staging, core and the shared facts with every table submitted at once.
+
+        Each build waits (through its table's lock) only for the tables it
+        reads, so a table starts as soon as its own inputs are written; the
+        dependencies are acyclic, so the waits cannot deadlock.
+        """
+        builds = [lambda t=t: self.staging(t) for t in ENTITIES]
+        builds += [lambda t=t: self.core(t) for t in ENTITIES]
+        builds += [self.order_values, self.shipment_values, self.invoice_facts]
+        self._concurrently(builds)
 
     def _stored(self, layer: str, table: str, build) -> DataFrame:
         return self._once((layer, table), lambda: self.store.write(build(), layer, table))
