@@ -74,3 +74,10 @@ def test_occurrence_number_property(spark):
         assert got == _expected(df)
 
     check()
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "k string, v int")
+    assert rank_by(empty, [F.col("v").asc()], "r").collect() == []
+    assert global_positions(empty, ["v"], "p").collect() == []
+    assert occurrence_number(empty, ["k"], ["v"], "n").collect() == []
