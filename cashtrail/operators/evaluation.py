@@ -38,19 +38,26 @@ def business_truth(staged_truth: DataFrame) -> DataFrame:
 
 
 def truth_anchors(truth: DataFrame, raw_invoices: DataFrame, raw_payments: DataFrame) -> DataFrame:
-    """Each truth record with the record id the detector would report for it."""
-    inv_order = (raw_invoices.select(F.col("invoice_id").alias("ground_truth_record_id"),
-                                     F.col("order_id").alias("anchor"))
-                 .where(F.col("anchor").isNotNull()).distinct())
-    pay_inv = (raw_payments.select(F.col("payment_id").alias("ground_truth_record_id"),
-                                   F.col("invoice_id").alias("anchor"))
-               .where(F.col("anchor").isNotNull() & F.col("ground_truth_record_id").isNotNull())
-               .distinct())
-    dup = truth.where(F.col("label") == "duplicate_invoice").join(inv_order, "ground_truth_record_id")
-    pay = truth.where(F.col("label").isin(*PAYMENT_LABELS)).join(pay_inv, "ground_truth_record_id")
-    direct = (truth.where(~F.col("label").isin("duplicate_invoice", *PAYMENT_LABELS))
-              .withColumn("anchor", F.col("ground_truth_record_id")))
-    return direct.unionByName(dup).unionByName(pay)
+    """Each truth record with the record id the detector would report for it.
+
+    Planted duplicate invoices are reported on their order and the three
+    payment types on their invoice; one keyed lookup table (invoice -> order,
+    payment -> invoice, taken from the raw extracts, repeats removed) serves
+    both, so truth is joined once.
+    """
+    lookup = (raw_invoices.select(F.lit("invoice").alias("kind"), F.col("invoice_id").alias("rid"),
+                                  F.col("order_id").alias("anchor"))
+              .unionByName(raw_payments.select(F.lit("payment").alias("kind"),
+                                               F.col("payment_id").alias("rid"),
+                                               F.col("invoice_id").alias("anchor")))
+              .where(F.col("rid").isNotNull() & F.col("anchor").isNotNull())
+              .distinct())
+    kind = (F.when(F.col("label") == "duplicate_invoice", F.lit("invoice"))
+            .when(F.col("label").isin(*PAYMENT_LABELS), F.lit("payment")))
+    t = truth.withColumn("kind", kind).withColumn("rid", F.col("ground_truth_record_id"))
+    direct = t.where(F.col("kind").isNull()).withColumn("anchor", F.col("rid"))
+    mapped = t.where(F.col("kind").isNotNull()).join(lookup, ["kind", "rid"])
+    return direct.unionByName(mapped).drop("kind", "rid")
 
 
 def match_truth(anchors: DataFrame, detections: DataFrame) -> DataFrame:
