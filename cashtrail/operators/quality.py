@@ -219,9 +219,9 @@ def rec_planted_vs_target(stg_truth: DataFrame, raw_orders: DataFrame, truth_ord
 
 
 def rec_truth_duplicates(raw_truth: DataFrame) -> DataFrame:
-    t = raw_truth.select(blank_to_null("category").alias("category"),
-                         blank_to_null("exception_type").alias("exception_type"),
-                         blank_to_null("source_record_id").alias("source_record_id"))
+    t = raw_truth.select(F.trim("category").alias("category"),
+                         F.trim("exception_type").alias("exception_type"),
+                         F.trim("source_record_id").alias("source_record_id"))
     return (t.groupBy("category", "exception_type").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("source_record_id").alias("distinct_records"))
         .withColumn("duplicates", F.col("records") - F.col("distinct_records")))
