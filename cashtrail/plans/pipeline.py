@@ -74,7 +74,8 @@ class OrderToCash:
 
     def __init__(self, spark: SparkSession, source_dir: str, params: RunParams | None = None,
                  store: LayerStore | None = None, raw_tables: dict[str, DataFrame] | None = None):
-        """``raw_tables`` (all-text frames by table) replaces reading ``source_dir``."""
+        """``raw_tables`` (all-text frames by table, optionally with a typed
+        ``case_updates`` frame) replaces reading ``source_dir``."""
         self.spark = spark
         self.source_dir = source_dir
         self.params = params or RunParams()
@@ -96,10 +97,11 @@ class OrderToCash:
         return self._memo[key]
 
     def _concurrently(self, builds) -> None:
-        """Run independent table builds from several driver threads.
+        """Run table builds from several driver threads and wait for all of them.
 
-        Each build is one Spark job; submitting independent jobs together lets
-        the scheduler fill idle executor slots while small tables finish.
+        Builds that read each other's tables wait through the per-table locks;
+        the rest run side by side, so the scheduler can fill idle executor slots
+        while small tables finish.
         """
         builds = list(builds)
         if len(builds) == 1:
@@ -131,6 +133,8 @@ class OrderToCash:
         return self._once(("raw", table), lambda: read_raw(self.spark, self.source_dir, table))
 
     def case_updates(self) -> DataFrame:
+        if self.raw_tables is not None and "case_updates" in self.raw_tables:
+            return self.raw_tables["case_updates"]
         return self._once(("raw", "case_updates"), lambda: read_case_updates(self.spark, self.source_dir))
 
     def staging(self, table: str) -> DataFrame:
