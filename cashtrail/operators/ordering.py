@@ -54,21 +54,36 @@ def global_positions(df: DataFrame, order: Sequence, out: str = "position") -> D
 HOT_GROUP_ROWS = 1_000_000
 
 
+def _hot_key_candidates(tagged: DataFrame, join_cols: list[str], hot_group_rows: int) -> DataFrame:
+    """Keys likely to hold more than ``hot_group_rows`` rows, found from a sample.
+
+    About ``100 / hot_group_rows`` of the rows are sampled, so a key at the bound
+    shows up about 100 times; keys seen at least half that often are flagged.
+    The list has at most ``2 * rows / hot_group_rows`` keys.  Flagging decides
+    only how a key is numbered -- both ways give the same numbers -- so a
+    borderline key missed or flagged by chance never changes the result.
+    """
+    fraction = min(1.0, 100.0 / hot_group_rows)
+    min_seen = max(1, int(fraction * hot_group_rows / 2))
+    sample = tagged if fraction >= 1.0 else tagged.sample(fraction=fraction, seed=17)
+    return (sample.groupBy(*join_cols).agg(F.count(F.lit(1)).alias("_seen"))
+            .where(F.col("_seen") >= min_seen).select(*join_cols))
+
+
 def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence, out: str,
                       hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Number rows 1..n within each key group in ``order`` (NULL keys form one group).
 
     Equivalent to ``row_number() OVER (PARTITION BY keys ORDER BY order)``
-    without ever sorting a group larger than ``hot_group_rows`` in one task:
+    without sorting a group much larger than ``hot_group_rows`` in one task:
 
     * a table of at most ``hot_group_rows`` rows cannot hold a larger group (a
       bounded scan decides), so it is numbered by the keyed window directly;
-    * otherwise rows per key are counted once (a partial aggregate) to find
-      the hot keys.  There are at most ``rows / hot_group_rows`` of them, so the
-      list is broadcast: rows of other keys use the keyed window, rows of hot
-      keys (a NULL key, a dominant value) are numbered from their positions in
-      a range-partitioned sort (:func:`global_positions`), which splits one
-      group across many tasks.
+    * otherwise hot keys (a NULL key, a dominant value) are found from a small
+      sample (:func:`_hot_key_candidates`; no shuffle of every key) and the
+      bounded list is broadcast: rows of other keys use the keyed window, rows
+      of hot keys are numbered from their positions in a range-partitioned
+      sort (:func:`global_positions`), which splits one group across many tasks.
     """
     sort = _sort_cols(order) or [F.lit(1)]
     window = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*sort)
@@ -79,11 +94,10 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence, out:
     null_flags = [F.col(k).isNull().alias(f"_n{i}") for i, k in enumerate(keys)]
     join_cols = [f"_k{i}" for i in range(len(keys))] + [f"_n{i}" for i in range(len(keys))]
     tagged = df.select("*", *null_safe, *null_flags)
-    hot_keys = (tagged.groupBy(*join_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-                .where(F.col("_cnt") > hot_group_rows).select(*join_cols))
+    hot_keys = _hot_key_candidates(tagged, join_cols, hot_group_rows)
     if hot_keys.limit(1).count() == 0:
         return df.withColumn(out, F.row_number().over(window))
-    hot_keys = F.broadcast(hot_keys)  # at most rows / hot_group_rows keys
+    hot_keys = F.broadcast(hot_keys)  # at most 2 * rows / hot_group_rows keys
     cols = [*df.columns, out]
     cold = (tagged.join(hot_keys, join_cols, "left_anti")
             .withColumn(out, F.row_number().over(window)).select(*cols))
