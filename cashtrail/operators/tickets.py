@@ -39,3 +39,22 @@ def latest_ticket_per_case(tickets: DataFrame) -> DataFrame:
             .agg(best, F.count(F.lit(1)).alias("tickets"))
             .select("detection_key", "t.update_id", "t.assigned_team", "t.priority_band",
                     "t.created_at", "tickets"))
+
+
+def team_ticket_backlog(tickets: DataFrame, current_cases: DataFrame) -> DataFrame:
+    """Per team: tickets, distinct cases, and cases still active with their recoverable value.
+
+    Tickets are first reduced to distinct (team, case) pairs, so a case handed
+    to a team twice counts its exposure once.
+    """
+    per_case = tickets.groupBy("assigned_team", "detection_key").agg(F.count(F.lit(1)).alias("n"))
+    active = F.col("status").isin("Open", "Investigating")
+    j = per_case.join(current_cases.select("detection_key", "status", "estimated_recoverable"),
+                      "detection_key", "left")
+    return (j.groupBy("assigned_team").agg(
+        F.sum("n").cast("bigint").alias("tickets"),
+        F.count(F.lit(1)).alias("cases"),
+        F.count_if(active).alias("active_cases"),
+        F.coalesce(F.sum(F.when(active, F.col("estimated_recoverable"))), F.lit(0))
+        .cast("decimal(26,2)").alias("active_exposure"))
+        .orderBy("assigned_team"))

@@ -278,6 +278,12 @@ def ticket_handoff_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline_for(spark, source_dir).tickets().select(*ticket_ops.TICKET_COLUMNS)
 
 
+def team_ticket_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hand-off tickets per team with the cases still active and their exposure."""
+    p = pipeline_for(spark, source_dir)
+    return ticket_ops.team_ticket_backlog(p.tickets(), p.current_cases())
+
+
 def latest_ticket_per_case(spark: SparkSession, source_dir: str) -> DataFrame:
     return ticket_ops.latest_ticket_per_case(pipeline_for(spark, source_dir).tickets())
 
