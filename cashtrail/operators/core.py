@@ -10,7 +10,8 @@ lines, shipments, invoices and payments.
 
 Parent presence is a left join against the parent's distinct keys (an
 existence join).  The hot customer / contract keys sit on the child side of
-those joins, where adaptive execution splits skewed partitions.
+those joins; :func:`skew_split_join` serves them from a broadcast of their own
+parent rows, so they never meet in one shuffle partition.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashtrail.operators.joins import bounded_broadcast
+from cashtrail.operators.joins import bounded_broadcast, skew_split_join
 from cashtrail.operators.staging import OCCURRENCE_COLUMN
 
 # Reject reasons in the order rows are checked; a row counts under the first it fails.
@@ -153,13 +154,16 @@ def classify(table: str, staging: DataFrame, core_parents: dict[str, DataFrame])
     for i, parent in enumerate(rule.parents):
         marker = f"_parent_{i}"
         keys = (core_parents[parent.table]
-                .select(*[F.col(pk).alias(f"{marker}_{j}") for j, pk in enumerate(parent.parent_keys)])
+                .select(*[F.col(pk).alias(ck) for pk, ck in zip(parent.parent_keys, parent.child_keys)])
                 .distinct()
                 .withColumn(marker, F.lit(True)))
+        on = list(parent.child_keys)
         if parent.small:
-            keys = bounded_broadcast(keys)
-        cond = _all([df[ck] == keys[f"{marker}_{j}"] for j, ck in enumerate(parent.child_keys)])
-        df = df.join(keys, cond, "left").drop(*[f"{marker}_{j}" for j in range(len(parent.parent_keys))])
+            df = df.join(bounded_broadcast(keys), on, "left")
+        else:
+            # The parent keys are distinct; a hot child key (the dominant customer or
+            # contract) is served from a broadcast of its own parent row.
+            df = skew_split_join(df, keys, on, "left")
         present_cols.append(F.col(marker).isNotNull())
     repeat = F.col(OCCURRENCE_COLUMN[table]) > 1
     missing = ~_all([F.col(c).isNotNull() for c in rule.required])

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtrail.catalog import BY_NAME, EXCEPTION_TYPES
+from cashtrail.operators.joins import skew_split_join
 from cashtrail.params import RunParams
 
 MONEY = "decimal(16,2)"
@@ -75,7 +76,8 @@ def order_value(orders: DataFrame, contracts: DataFrame, items: DataFrame) -> Da
     """Per core order: contract terms and the value of its core lines (0 if none)."""
     terms = contracts.select("contract_id", "max_discount_pct", "sla_fulfillment_days",
                              "payment_terms_days")
-    return (orders.join(terms, "contract_id")
+    # A dominant contract's orders meet its terms through a broadcast (skew split).
+    return (skew_split_join(orders, terms, ["contract_id"], "inner")
             .join(line_totals(items), "order_id", "left")
             .select(
                 "order_id", "customer_id", "contract_id", "order_date", "discount_pct_applied",

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashtrail.operators.joins import skew_split_join
+
 # Exception type -> (record grain, dimension).
 FACTOR_PATHS = {
     "Late fulfillment": ("shipment", "fulfillment_center"),
@@ -30,9 +32,10 @@ FACTOR_PATHS = {
 
 def order_dimensions(orders: DataFrame, customers: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per core order: its customer's segment and its contract's terms as 'Net n'."""
-    return (orders.select("order_id", "customer_id", "contract_id")
-            .join(customers.select("customer_id", "segment"), "customer_id", "left")
-            .join(contracts.select("contract_id", "payment_terms_days"), "contract_id", "left")
+    o = orders.select("order_id", "customer_id", "contract_id")
+    o = skew_split_join(o, customers.select("customer_id", "segment"), ["customer_id"], "left")
+    o = skew_split_join(o, contracts.select("contract_id", "payment_terms_days"), ["contract_id"], "left")
+    return (o
             .select("order_id", "segment",
                     F.when(F.col("payment_terms_days").isNotNull(),
                            F.concat(F.lit("Net "), F.col("payment_terms_days").cast("string")))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cashtrail.operators.joins import skew_split_join
 from cashtrail.operators.ordering import occurrence_number
 
 
@@ -82,8 +83,8 @@ def prof_lines_per_order(order_values: DataFrame, order_dims: DataFrame) -> Data
 
 
 def prof_region_center_share(core: dict[str, DataFrame]) -> DataFrame:
-    region = core["orders"].select("order_id", "customer_id").join(
-        core["customers"].select("customer_id", "region"), "customer_id")
+    region = skew_split_join(core["orders"].select("order_id", "customer_id"),
+                             core["customers"].select("customer_id", "region"), ["customer_id"], "inner")
     per = (core["shipments"].select("order_id", "fulfillment_center").join(region, "order_id")
            .groupBy("region", "fulfillment_center").agg(F.count(F.lit(1)).alias("shipments")))
     # Few (region, center) pairs: the per-region total is a window over a tiny table.

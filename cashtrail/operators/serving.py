@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cashtrail.catalog import ACTIVE_STATUSES, STATUSES
 from cashtrail.operators.cases import priority_order
+from cashtrail.operators.joins import skew_split_join
 from cashtrail.operators.ordering import rank_by
 from cashtrail.operators.outcomes import elapsed_days
 
@@ -77,7 +78,8 @@ QUEUE_COLUMNS = ("rank", "detection_key", "priority_band", "priority_score", "ex
 
 
 def with_customer_names(cases: DataFrame, customers: DataFrame) -> DataFrame:
-    return cases.join(customers.select("customer_id", "customer_name"), "customer_id", "left")
+    """Cases with their customer's name (the dominant customer's cases via a skew split)."""
+    return skew_split_join(cases, customers.select("customer_id", "customer_name"), ["customer_id"], "left")
 
 
 def action_queue(cases: DataFrame, customers: DataFrame, status: str = "All", band: str = "All",
@@ -99,7 +101,7 @@ def action_queue_page(cases: DataFrame, customers: DataFrame, size: int = 80) ->
 def case_detail(cases: DataFrame, customers: DataFrame, factors: DataFrame) -> DataFrame:
     cust = customers.select("customer_id", "customer_name", "region", "segment")
     fac = factors.select("detection_key", "factor_dimension", "factor_value")
-    return (cases.join(cust, "customer_id", "left").join(fac, "detection_key", "left")
+    return (skew_split_join(cases, cust, ["customer_id"], "left").join(fac, "detection_key", "left")
             .select("detection_key", "exception_type", "source_record_id", "customer_name", "region",
                     "segment", "status", "priority_band", "estimated_recoverable", "actual_recovered",
                     "factor_dimension", "factor_value"))
