@@ -14,13 +14,18 @@ SQL_DIR = Path(__file__).parent / "sql"
 _LAYERS = "layers"
 
 
+def with_layers(final_sql: str) -> str:
+    """``final_sql`` (a SELECT, optionally preceded by ``, name AS (...)``) after the layer chain."""
+    layers = (SQL_DIR / f"{_LAYERS}.sql").read_text().strip()
+    return f"WITH {layers}\n{final_sql.strip()}\n"
+
+
 def reference_sql(name: str) -> str | None:
     """The full reference SQL of query ``name``, or None if it has none."""
     path = SQL_DIR / f"{name}.sql"
     if name == _LAYERS or not path.exists():
         return None
-    layers = (SQL_DIR / f"{_LAYERS}.sql").read_text().strip()
-    return f"WITH {layers}\n{path.read_text().strip()}\n"
+    return with_layers(path.read_text())
 
 
 def reference_queries() -> list[str]:
