@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashtrail.operators.joins import bounded_broadcast, skew_split_join
+from cashtrail.operators.joins import at_most_rows, bounded_broadcast, skew_split_join
 from cashtrail.operators.staging import OCCURRENCE_COLUMN
 
 # Reject reasons in the order rows are checked; a row counts under the first it fails.
@@ -151,6 +151,8 @@ def classify(table: str, staging: DataFrame, core_parents: dict[str, DataFrame])
     rule = CORE_RULES[table]
     df = staging
     present_cols = []
+    # Joins add columns, never rows, so one size check of the staging input serves them all.
+    small = at_most_rows(staging) if any(not p.small for p in rule.parents) else True
     for i, parent in enumerate(rule.parents):
         marker = f"_parent_{i}"
         keys = (core_parents[parent.table]
@@ -163,7 +165,7 @@ def classify(table: str, staging: DataFrame, core_parents: dict[str, DataFrame])
         else:
             # The parent keys are distinct; a hot child key (the dominant customer or
             # contract) is served from a broadcast of its own parent row.
-            df = skew_split_join(df, keys, on, "left")
+            df = skew_split_join(df, keys, on, "left", fact_is_small=small)
         present_cols.append(F.col(marker).isNotNull())
     repeat = F.col(OCCURRENCE_COLUMN[table]) > 1
     missing = ~_all([F.col(c).isNotNull() for c in rule.required])

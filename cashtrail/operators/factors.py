@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtrail.operators.joins import skew_split_join
+from cashtrail.operators.joins import at_most_rows, skew_split_join
 
 # Exception type -> (record grain, dimension).
 FACTOR_PATHS = {
@@ -33,8 +33,11 @@ FACTOR_PATHS = {
 def order_dimensions(orders: DataFrame, customers: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per core order: its customer's segment and its contract's terms as 'Net n'."""
     o = orders.select("order_id", "customer_id", "contract_id")
-    o = skew_split_join(o, customers.select("customer_id", "segment"), ["customer_id"], "left")
-    o = skew_split_join(o, contracts.select("contract_id", "payment_terms_days"), ["contract_id"], "left")
+    small = at_most_rows(o)  # left joins keep the row count: one check serves both
+    o = skew_split_join(o, customers.select("customer_id", "segment"), ["customer_id"], "left",
+                        fact_is_small=small)
+    o = skew_split_join(o, contracts.select("contract_id", "payment_terms_days"), ["contract_id"], "left",
+                        fact_is_small=small)
     return (o
             .select("order_id", "segment",
                     F.when(F.col("payment_terms_days").isNotNull(),

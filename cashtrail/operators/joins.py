@@ -58,19 +58,27 @@ def hot_join_keys(fact: DataFrame, on: list[str], hot_rows: int = HOT_KEY_ROWS)
             .where(F.col("_seen") >= min_seen).select(*on))
 
 
+def at_most_rows(df: DataFrame, rows: int = HOT_KEY_ROWS) -> bool:
+    """True if ``df`` has at most ``rows`` rows (reads at most ``rows + 1``)."""
+    return df.limit(rows + 1).count() <= rows
+
+
 def skew_split_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner",
-                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    hot_rows: int = HOT_KEY_ROWS, fact_is_small: bool | None = None) -> DataFrame:
     """``fact.join(dim, on, how)`` for a ``dim`` with one row per key, safe for hot fact keys.
 
     Rows of hot keys (one customer holding a third of all orders) are joined
     against a broadcast of just those keys' ``dim`` rows -- bounded, since
     ``dim`` is unique per key and there are at most ``2 * rows / hot_rows`` hot
     keys -- so they never meet in one shuffle partition; all other rows take
-    the planner's join.  Small facts (at most ``hot_rows`` rows) skip the split.
+    the planner's join.  Small facts (at most ``hot_rows`` rows) skip the split;
+    a caller that already knows the fact's size passes ``fact_is_small``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a skew split: {how}")
-    if fact.limit(hot_rows + 1).count() <= hot_rows:
+    if fact_is_small is None:
+        fact_is_small = at_most_rows(fact, hot_rows)
+    if fact_is_small:
         return fact.join(dim, on, how)
     hot = hot_join_keys(fact, on, hot_rows)
     if hot.limit(1).count() == 0:
