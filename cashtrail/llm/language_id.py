@@ -23,6 +23,8 @@ from cashtrail.llm.words import ALNUM, _LOWER, mixed, utf8
 
 FEATURES = 1 << 13
 SIZES = (2, 3, 4)
+#: Texts whose vectors are held in memory together.
+AT_ONCE = 256
 #: Labelled texts per language that the centroids are learned from, about, and centroids per language.
 ROWS_PER_LANGUAGE, CENTROIDS = 1000, 4
 #: Texts at less than this share of the similarity that all but one in a thousand learned texts reach are rejected.
@@ -89,7 +91,7 @@ class LanguageModel:
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, n = np.zeros(FEATURES, np.int64), 0
     for batch in batches:
-        for part in slices(batch, "text", 1_000_000):
+        for part in slices(batch, "text", 1_000_000, AT_ONCE):
             total += (counts(part.column("text")) > 0).sum(axis=0)
             n += part.num_rows
     yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([total.tobytes()])], names=["n", "df"])
@@ -139,7 +141,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1_000_000):
+            for part in slices(batch, "text", 1_000_000, AT_ONCE):
                 names, score = shared.value.predict(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in columns), pa.array(names, pa.string()), pa.array(score),

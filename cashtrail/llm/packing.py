@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,32 +26,70 @@ from cashtrail.llm.words import ALNUM, split_words
 #: Text bytes of one shard, and of one task.
 SHARD, TASK = 4_000_000, 16_000_000
 #: Rarest shared words of a seed that are looked up, and entries of the word cache.
-QUERY_WORDS, CACHE = 16, 500_000
+QUERY_WORDS, CACHE = 16, 1_000_000
 K1, B = 1.2, 0.75
 
 
 class WordTokenizer:
     """Token ids of texts, with the ids of each piece between spaces and line ends kept in a cache.
 
-    Right for tokenizers that drop white space and never join what it parts.
+    Right for tokenizers that drop white space and never join what it parts, and
+    that have a special token; it parts new pieces, so that many are encoded at once.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.cache: dict[str, np.ndarray] = {}
+        self.mark_id, mark = min(self.tokenizer.get_added_tokens_decoder().items())
+        self.mark = mark.content
+        self.lower = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
+        self._clear()
+
+    def _clear(self) -> None:
+        self.number: dict[str, int] = {}
+        self.flat, self.start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _add(self, pieces: list[str]) -> None:
+        found, sizes = [self.flat], []
+        plain = [p for p in pieces if self.mark not in p]
+        for i in range(0, len(plain), 2000):
+            ids = self._encode(f" {self.mark} ".join([*plain[i:i + 2000], ""]))
+            ends = np.flatnonzero(ids == self.mark_id)
+            sizes.append(np.diff(ends, prepend=-1) - 1)
+            found.append(ids[ids != self.mark_id])
+        odd = [p for p in pieces if self.mark in p]
+        found += [self._encode(p) for p in odd]
+        sizes.append(np.array([len(x) for x in found[len(found) - len(odd):]], np.int64))
+        self.number |= zip([*plain, *odd], range(len(self.number), len(self.number) + len(pieces)), strict=True)
+        self.flat = np.concatenate(found)
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes))])
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({p for row in pieces for p in row} - self.cache.keys())
-        if len(self.cache) + len(new) > CACHE:
-            self.cache = {}
-            new = list({p for row in pieces for p in row})
-        for i in range(0, len(new), 10_000):
-            for piece, found in zip(new[i:i + 10_000], self.tokenizer.encode_batch(new[i:i + 10_000], add_special_tokens=False),
-                                    strict=True):
-                self.cache[piece] = np.array(found.ids, np.uint32)
-        get = self.cache.__getitem__
-        return [np.concatenate([*map(get, row)]) for row in pieces]
+        texts = [t.lower() if t.isascii() else t for t in texts] if self.lower else texts  # fewer distinct pieces
+        rows = [t.replace("\n", " ").split(" ") for t in texts]
+        distinct = set().union(*rows)
+        new = distinct - self.number.keys()
+        if len(self.number) + len(new) > CACHE:
+            self._clear()
+            new = distinct
+        if new:
+            self._add(list(new))
+        get, out = self.number.__getitem__, []
+        for row in rows:
+            piece = np.fromiter(map(get, row), np.int64, len(row))
+            first = self.start[piece]
+            sizes = self.start[piece + 1] - first
+            at = np.cumsum(sizes) - sizes
+            out.append(self.flat[np.repeat(first - at, sizes) + np.arange(sizes.sum())])
+        return out
+
+
+@cache
+def tokenizer_from(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, so that its cache stays warm."""
+    return WordTokenizer(path)
 
 
 class Index:
@@ -107,7 +146,7 @@ def reading_order(index: Index) -> Iterator[tuple[int, bool]]:
 
 def _pack(path: str, window: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, sequence, offset = WordTokenizer(path), TaskContext.get().partitionId() << 33, 0
+        tokens, sequence, offset = tokenizer_from(path), TaskContext.get().partitionId() << 33, 0
         for batch in _shards(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids, names, rows = tokens.ids(texts), batch.column("doc_id").to_pylist(), []

@@ -23,12 +23,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``limit`` bytes of text, one row at least."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = 4_000_000, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of at most ``rows`` rows with about ``limit`` bytes of text, one row at least."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
     start, held = 0, 0
     for i, n in enumerate(sizes):
-        if held and held + n > limit:
+        if i - start == rows or held and held + n > limit:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += n
