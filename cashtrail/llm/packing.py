@@ -21,69 +21,69 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cashtrail.llm.tables import slices
-from cashtrail.llm.words import ALNUM, split_words
+from cashtrail.llm.words import ALNUM, UNSPACED, Words, split_words
 
 #: Text bytes of one shard, and of one task.
-SHARD, TASK = 4_000_000, 16_000_000
+SHARD, TASK = 2_000_000, 16_000_000
 #: Rarest shared words of a seed that are looked up, and entries of the word cache.
-QUERY_WORDS, CACHE = 16, 1_000_000
+QUERY_WORDS, CACHE = 16, 3_000_000
 K1, B = 1.2, 0.75
 
 
 class WordTokenizer:
-    """Token ids of texts, with the ids of each piece between spaces and line ends kept in a cache.
+    """Token ids of texts, put together from those of their words, which are kept in a cache.
 
-    Right for tokenizers that drop white space and never join what it parts, and
-    that have a special token; it parts new pieces, so that many are encoded at once.
+    Right for tokenizers that fold case and drop white space, never join what it
+    parts, and have a special token; it parts new words when many are encoded at once.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.mark_id, mark = min(self.tokenizer.get_added_tokens_decoder().items())
         self.mark = mark.content
-        self.lower = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
         self._clear()
 
     def _clear(self) -> None:
-        self.number: dict[str, int] = {}
-        self.flat, self.start = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.code = np.zeros(0, np.uint64)  # sorted word hashes
+        self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where their ids stand
+        self.flat = np.zeros(0, np.uint32)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _add(self, pieces: list[str]) -> None:
+    def _add(self, codes: np.ndarray, words: list[str]) -> None:
         found, sizes = [self.flat], []
-        plain = [p for p in pieces if self.mark not in p]
-        for i in range(0, len(plain), 2000):
-            ids = self._encode(f" {self.mark} ".join([*plain[i:i + 2000], ""]))
-            ends = np.flatnonzero(ids == self.mark_id)
-            sizes.append(np.diff(ends, prepend=-1) - 1)
-            found.append(ids[ids != self.mark_id])
-        odd = [p for p in pieces if self.mark in p]
-        found += [self._encode(p) for p in odd]
-        sizes.append(np.array([len(x) for x in found[len(found) - len(odd):]], np.int64))
-        self.number |= zip([*plain, *odd], range(len(self.number), len(self.number) + len(pieces)), strict=True)
+        for i in range(0, len(words), 2000):
+            part = words[i:i + 2000]
+            if any(self.mark in w for w in part):
+                ids = [self._encode(w) for w in part]
+                sizes += map(len, ids)
+                found += ids
+            else:
+                ids = self._encode(f" {self.mark} ".join([*part, ""]))
+                sizes += (np.diff(np.flatnonzero(ids == self.mark_id), prepend=-1) - 1).tolist()
+                found.append(ids[ids != self.mark_id])
+        size = np.array(sizes, np.int64)
+        first = len(self.flat) + np.cumsum(size) - size
         self.flat = np.concatenate(found)
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(np.concatenate(sizes))])
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        texts = [t.lower() if t.isascii() else t for t in texts] if self.lower else texts  # fewer distinct pieces
-        rows = [t.replace("\n", " ").split(" ") for t in texts]
-        distinct = set().union(*rows)
-        new = distinct - self.number.keys()
-        if len(self.number) + len(new) > CACHE:
+        at = np.searchsorted(self.code, codes)
+        self.first, self.size = np.insert(self.first, at, first), np.insert(self.size, at, size)
+        self.code = np.insert(self.code, at, codes)
+
+    def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text begins."""
+        code, example, back = np.unique(words.code, return_index=True, return_inverse=True)
+        new = ~np.isin(code, self.code, assume_unique=True)
+        if len(self.code) + new.sum() > CACHE:
             self._clear()
-            new = distinct
-        if new:
-            self._add(list(new))
-        get, out = self.number.__getitem__, []
-        for row in rows:
-            piece = np.fromiter(map(get, row), np.int64, len(row))
-            first = self.start[piece]
-            sizes = self.start[piece + 1] - first
-            at = np.cumsum(sizes) - sizes
-            out.append(self.flat[np.repeat(first - at, sizes) + np.arange(sizes.sum())])
-        return out
+            new[:] = True
+        if new.any():
+            self._add(code[new], [words.data[words.start[i]:words.end[i]].tobytes().decode() for i in example[new].tolist()])
+        word = np.searchsorted(self.code, code)[back]
+        size = self.size[word]
+        at = np.cumsum(size) - size
+        flat = self.flat[np.repeat(self.first[word] - at, size) + np.arange(size.sum())]
+        return flat, np.append(at, len(flat))[words.first]
 
 
 @cache
@@ -148,9 +148,8 @@ def _pack(path: str, window: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, sequence, offset = tokenizer_from(path), TaskContext.get().partitionId() << 33, 0
         for batch in _shards(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids, names, rows = tokens.ids(texts), batch.column("doc_id").to_pylist(), []
-            words = split_words(batch.column("text"), ALNUM, lower=True)
+            words = split_words(batch.column("text"), UNSPACED, lower=True)
+            (ids, first), names, rows = tokens.ids(words), batch.column("doc_id").to_pylist(), []
             order = reading_order(Index(words.code, words.text_of(), np.diff(words.first)))
             full = None
             while True:
@@ -158,7 +157,7 @@ def _pack(path: str, window: int, end: int):
                     i = order.send(full)
                 except StopIteration:
                     break
-                own, at, full = np.append(ids[i], np.uint32(end)).astype("<u4"), 0, False
+                own, at, full = np.append(ids[first[i]:first[i + 1]], np.uint32(end)).astype("<u4"), 0, False
                 while at < len(own):
                     piece = own[at:at + window - offset]
                     rows.append((names[i], at, len(piece), zlib.crc32(piece.tobytes()), len(own), sequence, offset))
