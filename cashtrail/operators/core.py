@@ -10,8 +10,7 @@ lines, shipments, invoices and payments.
 
 Parent presence is a left join against the parent's distinct keys (an
 existence join).  The hot customer / contract keys sit on the child side of
-those joins; :func:`skew_split_join` serves them from a broadcast of their own
-parent rows, so they never meet in one shuffle partition.
+those joins, where adaptive execution splits their partitions.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashtrail.operators.joins import at_most_rows, bounded_broadcast, skew_split_join
 from cashtrail.operators.staging import OCCURRENCE_COLUMN
 
 # Reject reasons in the order rows are checked; a row counts under the first it fails.
@@ -33,7 +31,6 @@ class Parent:
     table: str
     child_keys: tuple[str, ...]
     parent_keys: tuple[str, ...]
-    small: bool = False  # bounded dimension: broadcast after a size check
 
 
 @dataclass(frozen=True)
@@ -100,7 +97,7 @@ CORE_RULES: dict[str, CoreRule] = {
                 ("order_items_price_non_negative", "unit_price_at_order >= 0"),
                 ("order_items_total_non_negative", "line_total >= 0")),
         parents=(Parent("orders", ("order_id",), ("order_id",)),
-                 Parent("products", ("product_id",), ("product_id",), small=True)),
+                 Parent("products", ("product_id",), ("product_id",))),
         columns=(("order_item_id", "order_item_id"), ("order_id", "order_id"),
                  ("product_id", "product_id"), ("quantity_ordered", "quantity_ordered"),
                  ("unit_price_at_order", "unit_price_at_order"), ("line_total", "line_total")),
@@ -151,21 +148,13 @@ def classify(table: str, staging: DataFrame, core_parents: dict[str, DataFrame])
     rule = CORE_RULES[table]
     df = staging
     present_cols = []
-    # Joins add columns, never rows, so one size check of the staging input serves them all.
-    small = at_most_rows(staging) if any(not p.small for p in rule.parents) else True
     for i, parent in enumerate(rule.parents):
         marker = f"_parent_{i}"
         keys = (core_parents[parent.table]
                 .select(*[F.col(pk).alias(ck) for pk, ck in zip(parent.parent_keys, parent.child_keys)])
                 .distinct()
                 .withColumn(marker, F.lit(True)))
-        on = list(parent.child_keys)
-        if parent.small:
-            df = df.join(bounded_broadcast(keys), on, "left")
-        else:
-            # The parent keys are distinct; a hot child key (the dominant customer or
-            # contract) is served from a broadcast of its own parent row.
-            df = skew_split_join(df, keys, on, "left", fact_is_small=small)
+        df = df.join(keys, list(parent.child_keys), "left")
         present_cols.append(F.col(marker).isNotNull())
     repeat = F.col(OCCURRENCE_COLUMN[table]) > 1
     missing = ~_all([F.col(c).isNotNull() for c in rule.required])

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashtrail.catalog import BY_NAME, EXCEPTION_TYPES
-from cashtrail.operators.joins import skew_split_join
 from cashtrail.params import RunParams
 
 MONEY = "decimal(16,2)"
@@ -76,8 +75,7 @@ def order_value(orders: DataFrame, contracts: DataFrame, items: DataFrame) -> Da
     """Per core order: contract terms and the value of its core lines (0 if none)."""
     terms = contracts.select("contract_id", "max_discount_pct", "sla_fulfillment_days",
                              "payment_terms_days")
-    # A dominant contract's orders meet its terms through a broadcast (skew split).
-    return (skew_split_join(orders, terms, ["contract_id"], "inner")
+    return (orders.join(terms, "contract_id")
             .join(line_totals(items), "order_id", "left")
             .select(
                 "order_id", "customer_id", "contract_id", "order_date", "discount_pct_applied",
@@ -382,10 +380,10 @@ def detection_key() -> Column:
 
 
 def keyed_detections(base: DataFrame, params: RunParams) -> DataFrame:
-    """Detections with recurrence and stable key, in the stored layout."""
+    """Detections with recurrence and stable key, one row per key, in the stored layout."""
     rec = with_recurrence(base, params.recurrence_days)
-    return rec.select(
-        detection_key().alias("detection_key"),
+    return rec.withColumn("detection_key", detection_key()).dropDuplicates(["detection_key"]).select(
+        "detection_key",
         "exception_type", "source_table", "source_record_id", "customer_id", "detected_date",
         "severity", "confidence", "gross_exposure", "estimated_recoverable",
         "recurrence_count_30d", "evidence_summary",

@@ -118,7 +118,7 @@ def evaluation_summary(detail: DataFrame, catalogue: DataFrame) -> DataFrame:
         fn.cast("bigint").alias("false_negatives"),
         F.col("ground_truth_cases").cast("bigint"), F.col("detected_cases").cast("bigint"),
         _ratio(tp, tp + fp).alias("precision"), _ratio(tp, tp + fn).alias("recall"),
-        _ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
+        F.when(tp > 0, _ratio(2 * tp, 2 * tp + fp + fn)).alias("f1"))
         .orderBy("type_order").drop("type_order"))
 
 

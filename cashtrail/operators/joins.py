@@ -1,27 +1,12 @@
-"""Join helpers: existence flags, size-checked broadcasts, skew-split joins."""
+"""Existence flags against a parent table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension the library broadcasts after checking its row count.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
-    large input; beyond the bound the planner keeps a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def exists_flag(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str, out: str,
-                parent_small: bool = False) -> DataFrame:
+def exists_flag(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str, out: str) -> DataFrame:
     """Add ``out``: TRUE when ``child_key`` is non-NULL and absent from ``parent``.
 
     The parent is reduced to its distinct keys first so a repeated parent key
@@ -30,61 +15,6 @@ def exists_flag(child: DataFrame, parent: DataFrame, child_key: str, parent_key:
     keys = (parent.select(F.col(parent_key).alias("_parent_key"))
             .where(F.col("_parent_key").isNotNull()).distinct()
             .withColumn("_parent_present", F.lit(True)))
-    if parent_small:
-        keys = bounded_broadcast(keys)
     joined = child.join(keys, child[child_key] == keys["_parent_key"], "left")
     return (joined.withColumn(out, F.col(child_key).isNotNull() & F.col("_parent_present").isNull())
             .drop("_parent_key", "_parent_present"))
-
-
-# Largest number of fact rows per join key sent through one shuffle partition.
-HOT_KEY_ROWS = 1_000_000
-
-
-def hot_join_keys(fact: DataFrame, on: list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Non-NULL join keys likely to carry more than ``hot_rows`` fact rows (from a sample).
-
-    About ``100 / hot_rows`` of the rows are sampled, so a key at the bound shows
-    up about 100 times; keys seen at least half that often are returned (at
-    most ``2 * rows / hot_rows`` of them).
-    """
-    fraction = min(1.0, 100.0 / hot_rows)
-    min_seen = max(1, int(fraction * hot_rows / 2))
-    sample = fact if fraction >= 1.0 else fact.sample(fraction=fraction, seed=29)
-    non_null = F.lit(True)
-    for k in on:
-        non_null = non_null & F.col(k).isNotNull()
-    return (sample.where(non_null).groupBy(*on).agg(F.count(F.lit(1)).alias("_seen"))
-            .where(F.col("_seen") >= min_seen).select(*on))
-
-
-def at_most_rows(df: DataFrame, rows: int = HOT_KEY_ROWS) -> bool:
-    """True if ``df`` has at most ``rows`` rows (reads at most ``rows + 1``)."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def skew_split_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner",
-                    hot_rows: int = HOT_KEY_ROWS, fact_is_small: bool | None = None) -> DataFrame:
-    """``fact.join(dim, on, how)`` for a ``dim`` with one row per key, safe for hot fact keys.
-
-    Rows of hot keys (one customer holding a third of all orders) are joined
-    against a broadcast of just those keys' ``dim`` rows -- bounded, since
-    ``dim`` is unique per key and there are at most ``2 * rows / hot_rows`` hot
-    keys -- so they never meet in one shuffle partition; all other rows take
-    the planner's join.  Small facts (at most ``hot_rows`` rows) skip the split;
-    a caller that already knows the fact's size passes ``fact_is_small``.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type for a skew split: {how}")
-    if fact_is_small is None:
-        fact_is_small = at_most_rows(fact, hot_rows)
-    if fact_is_small:
-        return fact.join(dim, on, how)
-    hot = hot_join_keys(fact, on, hot_rows)
-    if hot.limit(1).count() == 0:
-        return fact.join(dim, on, how)
-    hot = F.broadcast(hot)
-    dim_hot = F.broadcast(dim.join(hot, on, "left_semi"))
-    hot_part = fact.join(hot, on, "left_semi").join(dim_hot, on, how)
-    cold_part = fact.join(hot, on, "left_anti").join(dim, on, how)
-    return hot_part.unionByName(cold_part)

@@ -50,63 +50,39 @@ def global_positions(df: DataFrame, order: Sequence, out: str = "position") -> D
             .drop("_part", "_offset", "_row_id"))
 
 
-# Largest key group numbered inside one task; bigger groups are split across tasks.
-HOT_GROUP_ROWS = 1_000_000
+def split_group_number(df: DataFrame, keys: Sequence[str], order: Sequence, out: str) -> DataFrame:
+    """Number rows 1..n within each key group in ``order``, for groups of any size.
 
-
-def _hot_key_candidates(tagged: DataFrame, join_cols: list[str], hot_group_rows: int) -> DataFrame:
-    """Keys likely to hold more than ``hot_group_rows`` rows, found from a sample.
-
-    About ``100 / hot_group_rows`` of the rows are sampled, so a key at the bound
-    shows up about 100 times; keys seen at least half that often are flagged.
-    The list has at most ``2 * rows / hot_group_rows`` keys.  Flagging decides
-    only how a key is numbered -- both ways give the same numbers -- so a
-    borderline key missed or flagged by chance never changes the result.
+    Rows are numbered from their positions in a range-partitioned sort
+    (:func:`global_positions`), which splits one group across many tasks.  NULL
+    keys form one group.
     """
-    fraction = min(1.0, 100.0 / hot_group_rows)
-    min_seen = max(1, int(fraction * hot_group_rows / 2))
-    sample = tagged if fraction >= 1.0 else tagged.sample(fraction=fraction, seed=17)
-    return (sample.groupBy(*join_cols).agg(F.count(F.lit(1)).alias("_seen"))
-            .where(F.col("_seen") >= min_seen).select(*join_cols))
+    marks = {f"_k{i}": F.struct(F.col(k).isNull(), F.coalesce(F.col(k).cast("string"), F.lit("")))
+             for i, k in enumerate(keys)}
+    positions = global_positions(df.withColumns(marks), [*marks, *order], "_pos")
+    starts = positions.groupBy(*marks).agg(F.min("_pos").alias("_start"))
+    return (positions.join(starts, list(marks))
+            .withColumn(out, (F.col("_pos") - F.col("_start") + 1).cast("int"))
+            .select(*df.columns, out))
 
 
 def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence, out: str,
-                      hot_group_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Number rows 1..n within each key group in ``order`` (NULL keys form one group).
-
-    Equivalent to ``row_number() OVER (PARTITION BY keys ORDER BY order)``
-    without sorting a group much larger than ``hot_group_rows`` in one task:
-
-    * a table of at most ``hot_group_rows`` rows cannot hold a larger group (a
-      bounded scan decides), so it is numbered by the keyed window directly;
-    * otherwise hot keys (a NULL key, a dominant value) are found from a small
-      sample (:func:`_hot_key_candidates`; no shuffle of every key) and the
-      bounded list is broadcast: rows of other keys use the keyed window, rows
-      of hot keys are numbered from their positions in a range-partitioned
-      sort (:func:`global_positions`), which splits one group across many tasks.
+                      nullable: bool = True) -> DataFrame:
+    """Number the copies of each key 1..n in ``order`` (NULL keys form one group).
+
+    A key has few copies, so they are numbered by a window over the key.  NULL
+    keys may be any share of the table: their rows are numbered from a
+    distributed sort.  Pass ``nullable=False`` for keys that are never NULL, or
+    that are whole rows, of which none has many copies.
     """
-    sort = _sort_cols(order) or [F.lit(1)]
-    window = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*sort)
-    if df.limit(hot_group_rows + 1).count() <= hot_group_rows:
-        return df.withColumn(out, F.row_number().over(window))
-    null_safe = [F.coalesce(F.col(k).cast("string"), F.lit("\u0000")).alias(f"_k{i}")
-                 for i, k in enumerate(keys)]
-    null_flags = [F.col(k).isNull().alias(f"_n{i}") for i, k in enumerate(keys)]
-    join_cols = [f"_k{i}" for i in range(len(keys))] + [f"_n{i}" for i in range(len(keys))]
-    tagged = df.select("*", *null_safe, *null_flags)
-    hot_keys = _hot_key_candidates(tagged, join_cols, hot_group_rows)
-    if hot_keys.limit(1).count() == 0:
+    window = Window.partitionBy(*keys).orderBy(*(_sort_cols(order) or [F.lit(1)]))
+    if not nullable:
         return df.withColumn(out, F.row_number().over(window))
-    hot_keys = F.broadcast(hot_keys)  # at most 2 * rows / hot_group_rows keys
-    cols = [*df.columns, out]
-    cold = (tagged.join(hot_keys, join_cols, "left_anti")
-            .withColumn(out, F.row_number().over(window)).select(*cols))
-    hot = tagged.join(hot_keys, join_cols, "left_semi")
-    pos = global_positions(hot, [*join_cols, *order], "_pos")
-    starts = pos.groupBy(*join_cols).agg(F.min("_pos").alias("_start"))
-    hot_numbered = (pos.join(F.broadcast(starts), join_cols)
-                    .withColumn(out, (F.col("_pos") - F.col("_start") + 1).cast("int")))
-    return cold.unionByName(hot_numbered.select(*cols))
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | F.col(k).isNull()
+    numbered = df.where(~missing).withColumn(out, F.row_number().over(window))
+    return numbered.unionByName(split_group_number(df.where(missing), keys, order, out))
 
 
 def row_digest(cols: Sequence[str]) -> Column:

@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtrail.operators.joins import skew_split_join
-from cashtrail.operators.ordering import occurrence_number
+from cashtrail.operators.ordering import split_group_number
 
 
 def _union(frames):
@@ -42,7 +41,7 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     """(group, median) with the mean of the two middle values for even counts."""
     v = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull())
-    ranked = occurrence_number(v, ["_g"], ["_v"], "_r")
+    ranked = split_group_number(v, ["_g"], ["_v"], "_r")
     counts = v.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.ceil((F.col("_n") + 1) / 2)
@@ -83,8 +82,8 @@ def prof_lines_per_order(order_values: DataFrame, order_dims: DataFrame) -> Data
 
 
 def prof_region_center_share(core: dict[str, DataFrame]) -> DataFrame:
-    region = skew_split_join(core["orders"].select("order_id", "customer_id"),
-                             core["customers"].select("customer_id", "region"), ["customer_id"], "inner")
+    region = core["orders"].select("order_id", "customer_id").join(
+        core["customers"].select("customer_id", "region"), "customer_id")
     per = (core["shipments"].select("order_id", "fulfillment_center").join(region, "order_id")
            .groupBy("region", "fulfillment_center").agg(F.count(F.lit(1)).alias("shipments")))
     # Few (region, center) pairs: the per-region total is a window over a tiny table.

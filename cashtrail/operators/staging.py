@@ -57,7 +57,7 @@ def _key_occurrence(raw: DataFrame, table: str) -> DataFrame:
 
 def _exact_occurrence(raw: DataFrame, table: str) -> DataFrame:
     """Number identical rows: the key is the whole row (NULLs equal)."""
-    return occurrence_number(raw, list(RAW_COLUMNS[table]), [], OCCURRENCE_COLUMN[table])
+    return occurrence_number(raw, list(RAW_COLUMNS[table]), [], OCCURRENCE_COLUMN[table], nullable=False)
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def stage_orders(raw: DataFrame) -> DataFrame:
 def stage_order_items(raw: DataFrame, raw_products: DataFrame) -> DataFrame:
     r = _key_occurrence(raw, "order_items")
     # The product catalogue has a bounded size: its keys are broadcast after a size check.
-    r = exists_flag(r, raw_products, "product_id", "product_id", "dq_orphan_product", parent_small=True)
+    r = exists_flag(r, raw_products, "product_id", "product_id", "dq_orphan_product")
     return r.select(
         "order_item_id",
         "order_id",

@@ -50,7 +50,7 @@ def raw_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     p = pipeline_for(spark, source_dir)
     counts = []
     for t in RAW_COLUMNS:
-        landed = p.store.write(p.raw(t), "raw", t)
+        landed = p.raw(t)
         counts.append(_count(landed, "rows_loaded").select(F.lit(t).alias("table_name"), "rows_loaded"))
     per_table = _union(counts)
     total = per_table.agg(F.sum("rows_loaded").cast("bigint").alias("rows_loaded")).select(
@@ -565,7 +565,7 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     p = pipeline_for(spark, source_dir)
     written: list[tuple[str, str, DataFrame]] = []
     for t in RAW_COLUMNS:
-        written.append(("raw", t, p.store.write(p.raw(t), "raw", t)))
+        written.append(("raw", t, p.raw(t)))
     p.build_core_layers()
     written += [("staging", t, p.staging(t)) for t in RAW_COLUMNS]  # includes the truth log
     written += [("core", t, p.core(t)) for t in ENTITIES]

@@ -10,7 +10,7 @@ parameters).
 
 from __future__ import annotations
 
-import os
+import hashlib
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -37,7 +37,6 @@ LAYOUT_VERSION = "1"
 
 def _code_digest() -> str:
     """Digest of the library's own source and SQL files (part of the store key)."""
-    import hashlib
     from pathlib import Path
 
     root = Path(__file__).resolve().parent.parent
@@ -62,11 +61,21 @@ STAGING_INPUTS = {
 }
 
 
-def default_store(spark: SparkSession, source_dir: str, params: RunParams) -> LayerStore:
+def inputs_digest(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever an extract or the update feed is replaced."""
     paths = [source_path(source_dir, t) for t in RAW_COLUMNS]
-    paths.append(f"{source_dir.rstrip('/')}/case_updates.parquet")
-    digest = input_fingerprint(spark, paths, f"v{LAYOUT_VERSION}|{CODE_DIGEST}|{params.token()}")
-    return LayerStore(spark, f"{shared_work_dir(spark)}/cashtrail/{digest}")
+    return input_fingerprint(spark, [*paths, f"{source_dir.rstrip('/')}/case_updates.parquet"])
+
+
+def default_store(spark: SparkSession, source_dir: str, params: RunParams) -> LayerStore:
+    key = f"v{LAYOUT_VERSION}|{CODE_DIGEST}|{params.token()}|{source_dir}|{inputs_digest(spark, source_dir)}"
+    return LayerStore(spark, f"{shared_work_dir(spark)}/cashtrail/{hashlib.sha256(key.encode()).hexdigest()[:20]}")
+
+
+def lasting_store(spark: SparkSession, source_dir: str) -> LayerStore:
+    """Where tickets, stream positions and alerts of a source are kept, whatever its files and the code are."""
+    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:20]
+    return LayerStore(spark, f"{shared_work_dir(spark)}/cashtrail/state/{name}")
 
 
 class OrderToCash:
@@ -83,6 +92,7 @@ class OrderToCash:
         if store is None and raw_tables is not None:
             # Frames given in memory have no files to fingerprint: use a fresh folder.
             store = LayerStore(spark, f"{shared_work_dir(spark)}/cashtrail/frames/{uuid.uuid4().hex}")
+        self.state = store or lasting_store(spark, source_dir)
         self.store = store or default_store(spark, source_dir, self.params)
         self._memo: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, threading.Lock] = {}
@@ -130,7 +140,7 @@ class OrderToCash:
     def raw(self, table: str) -> DataFrame:
         if self.raw_tables is not None:
             return self.raw_tables[table]
-        return self._once(("raw", table), lambda: read_raw(self.spark, self.source_dir, table))
+        return self._stored("raw", table, lambda: read_raw(self.spark, self.source_dir, table))
 
     def case_updates(self) -> DataFrame:
         if self.raw_tables is not None and "case_updates" in self.raw_tables:
@@ -283,11 +293,11 @@ class OrderToCash:
         """Hand-off tickets after appending those the update feed requests (idempotent)."""
         def build():
             layer, table = "analytics", "exception_tickets"
-            existing = self.store.read_all(layer, table)
+            existing = self.state.read_all(layer, table)
             fresh = ticket_ops.new_tickets(
                 ticket_ops.tickets_from_updates(self.cases(), self.case_updates()), existing)
-            self.store.append(fresh, layer, table, self.params.token())
-            return self.store.read_all(layer, table)
+            self.state.append(fresh, layer, table, self.params.token())
+            return self.state.read_all(layer, table)
         return self._once(("analytics", "exception_tickets"), build)
 
 
@@ -296,15 +306,17 @@ class OrderToCash:
         """Consume the payment extract as a stream (once per pipeline); return its state folder."""
         from cashtrail.streaming.payments import run_payment_stream
 
-        state = f"{self.store.root}/streams/payments"
-        self._once(("stream", "payments"), lambda: run_payment_stream(self.spark, self.source_dir, state))
+        state = f"{self.state.root}/streams/payments"
+        self._once(("stream", "payments"), lambda: run_payment_stream(
+            self.spark, source_path(self.source_dir, "payments"), state))
         return state
 
     def shipment_stream(self) -> str:
         from cashtrail.streaming.shipments import run_shipment_stream
 
-        state = f"{self.store.root}/streams/shipments"
-        self._once(("stream", "shipments"), lambda: run_shipment_stream(self.spark, self.source_dir, state))
+        state = f"{self.state.root}/streams/shipments"
+        self._once(("stream", "shipments"), lambda: run_shipment_stream(
+            self.spark, source_path(self.source_dir, "shipments"), state))
         return state
 
 
@@ -314,13 +326,13 @@ _PIPELINES_LOCK = threading.Lock()
 
 def pipeline_for(spark: SparkSession, source_dir: str, params: RunParams | None = None,
                  store: LayerStore | None = None) -> OrderToCash:
-    """The pipeline of this Spark application over ``source_dir`` (one per parameters).
+    """The pipeline of this Spark application over ``source_dir`` (one per parameters and state of the files).
 
     ``store`` chooses where the first pipeline for these inputs keeps its layers
     (default: a content-addressed folder in the shared work folder).
     """
     params = params or RunParams()
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), params)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), params, inputs_digest(spark, source_dir))
     with _PIPELINES_LOCK:
         if key not in _PIPELINES:
             _PIPELINES[key] = OrderToCash(spark, source_dir, params, store)

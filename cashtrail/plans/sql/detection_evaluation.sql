@@ -42,6 +42,6 @@ SELECT c.exception_type, COALESCE(tp, 0) AS true_positives, COALESCE(fp, 0) AS f
        COALESCE(fn, 0) AS false_negatives, COALESCE(gt, 0) AS ground_truth_cases, COALESCE(dc, 0) AS detected_cases,
        CASE WHEN COALESCE(tp, 0) + COALESCE(fp, 0) = 0 THEN NULL ELSE ROUND(COALESCE(tp, 0) / (COALESCE(tp, 0) + COALESCE(fp, 0)), 4) END AS precision,
        CASE WHEN COALESCE(tp, 0) + COALESCE(fn, 0) = 0 THEN NULL ELSE ROUND(COALESCE(tp, 0) / (COALESCE(tp, 0) + COALESCE(fn, 0)), 4) END AS recall,
-       CASE WHEN 2 * COALESCE(tp, 0) + COALESCE(fp, 0) + COALESCE(fn, 0) = 0 THEN NULL
+       CASE WHEN COALESCE(tp, 0) = 0 THEN NULL
             ELSE ROUND(2 * COALESCE(tp, 0) / (2 * COALESCE(tp, 0) + COALESCE(fp, 0) + COALESCE(fn, 0)), 4) END AS f1
 FROM catalogue c LEFT JOIN counts n ON n.exception_type = c.exception_type ORDER BY c.type_order

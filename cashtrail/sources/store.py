@@ -43,17 +43,16 @@ def shared_work_dir(spark: SparkSession) -> str:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
-    """Digest of the input files' names, sizes and modification times."""
+    """Digest of each input's size, number of files and modification time (three calls per path)."""
     parts = [extra]
     for path in sorted(paths):
         p, fs = _jvm_path(spark, path)
         if not fs.exists(p):
             parts.append(f"{path}:missing")
             continue
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        summary = fs.getContentSummary(p)
+        changed = fs.getFileStatus(p).getModificationTime()
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{changed}")
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 

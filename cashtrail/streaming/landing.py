@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cashtrail.sources.raw import _jvm_path, text_schema
+from cashtrail.sources.raw import _jvm_path, path_exists, text_schema
 
 
 def _committed(spark: SparkSession, epoch_dir: str) -> bool:
@@ -28,21 +28,25 @@ def _committed(spark: SparkSession, epoch_dir: str) -> bool:
     return bool(fs.globStatus(pattern))
 
 
-def land_stream(spark: SparkSession, source_dir: str, file_glob: str, table: str, state_dir: str,
-                reject: Callable[[], Column] | None = None, max_files_per_trigger: int = 1) -> None:
-    """Consume every available file of ``table`` rows under ``source_dir`` into ``state_dir``.
+def land_stream(spark: SparkSession, source: str, table: str, state_dir: str,
+                reject: Callable[[], Column] | None = None, file_glob: str | None = None,
+                files_per_batch: int | None = None) -> None:
+    """Consume every available file of ``table`` rows under ``source`` into ``state_dir``.
 
-    Files are found in ``source_dir`` and its subfolders (e.g. one folder per
-    delivery).  Rows matching ``reject`` go to ``state_dir/quarantine`` instead of
+    ``source`` is a file or a folder; files are also found in subfolders (e.g. one
+    folder per delivery).  ``file_glob`` narrows them down by name, and
+    ``files_per_batch`` bounds a micro-batch (default: all there is).  Rows matching ``reject`` go to ``state_dir/quarantine`` instead of
     ``state_dir/landed``.  Runs with an available-now trigger: it processes
     what is there in micro-batches and stops; running it again later picks up
     only new files.
     """
+    if not path_exists(spark, source):
+        raise FileNotFoundError(f"missing stream source: {source}")
+    options = {"pathGlobFilter": file_glob, "maxFilesPerTrigger": files_per_batch}
     stream = (spark.readStream.schema(text_schema(table))
-              .option("pathGlobFilter", file_glob)
               .option("recursiveFileLookup", True)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
+              .options(**{k: v for k, v in options.items() if v is not None})
+              .parquet(source))
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         targets = {"landed": batch, "quarantine": None}

@@ -25,9 +25,9 @@ def malformed_payment() -> Column:
     return ~ok
 
 
-def run_payment_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                       file_glob: str = "raw_payments.parquet") -> None:
-    land_stream(spark, source_dir, file_glob, "payments", state_dir, malformed_payment)
+def run_payment_stream(spark: SparkSession, source: str, state_dir: str,
+                       file_glob: str | None = None, files_per_batch: int | None = None) -> None:
+    land_stream(spark, source, "payments", state_dir, malformed_payment, file_glob, files_per_batch)
 
 
 def unique_payments(landed_rows: DataFrame) -> DataFrame:

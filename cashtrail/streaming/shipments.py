@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashtrail.functions.parsing import safe_date, safe_numeric
+from cashtrail.functions.parsing import blank_to_null, safe_date, safe_numeric
 from cashtrail.sources.raw import RAW_COLUMNS
 from cashtrail.streaming.landing import land_stream, landed
 
 
-def run_shipment_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                        file_glob: str = "raw_shipments.parquet") -> None:
+def run_shipment_stream(spark: SparkSession, source: str, state_dir: str,
+                       file_glob: str | None = None, files_per_batch: int | None = None) -> None:
     def reject():
         # Rows without a shipment id cannot be matched to anything.
         return F.col("shipment_id").isNull()
 
-    land_stream(spark, source_dir, file_glob, "shipments", state_dir, reject)
+    land_stream(spark, source, "shipments", state_dir, reject, file_glob, files_per_batch)
 
 
 def late_shipments(landed_rows: DataFrame, core_orders: DataFrame) -> DataFrame:
@@ -24,11 +24,11 @@ def late_shipments(landed_rows: DataFrame, core_orders: DataFrame) -> DataFrame:
     cols = RAW_COLUMNS["shipments"]
     first = (landed_rows.where(F.col("shipment_id").isNotNull())
              .groupBy("shipment_id")
-             .agg(F.min(F.struct(*[F.col(c) for c in cols[1:]])).alias("r"))
-             .select("shipment_id", "r.*"))
-    typed = first.select("shipment_id", "order_id", safe_date("ship_date").alias("ship_date"),
+             .agg(F.min(F.struct(*[F.struct(blank_to_null(c).isNull(), blank_to_null(c).alias("v")) for c in cols[1:]])).alias("r"))
+             .select("shipment_id", *[F.col(f"r.col{i}.v").alias(c) for i, c in enumerate(cols[1:], 1)]))
+    typed = first.select("shipment_id", "order_id", "fulfillment_center", "status", safe_date("ship_date").alias("ship_date"),
                          safe_numeric("quantity_shipped", 14, 2).alias("quantity_shipped"))
-    kept = typed.where(F.col("ship_date").isNotNull() & (F.col("quantity_shipped") > 0))
+    kept = typed.where(F.col("fulfillment_center").isNotNull() & F.col("status").isNotNull() & F.col("ship_date").isNotNull() & (F.col("quantity_shipped") > 0))
     orders = core_orders.select("order_id", "customer_id", "promised_ship_date")
     return (kept.join(orders, "order_id")
             .where(F.col("ship_date") > F.col("promised_ship_date"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cashtrail.operators.ordering import global_positions, occurrence_number, rank_by
+from cashtrail.operators.ordering import global_positions, occurrence_number, rank_by, split_group_number
 
 
 def _rows(spark):
@@ -28,7 +28,7 @@ def test_occurrence_number_bounded_groups(spark):
 
 def test_occurrence_number_hot_groups_split(spark):
     df = _rows(spark)
-    got = {r.id: r.n for r in occurrence_number(df, ["k"], ["v", "id"], "n", hot_group_rows=1).collect()}
+    got = {r.id: r.n for r in split_group_number(df, ["k"], ["v", "id"], "n").collect()}
     assert got == _expected(df)
 
 
@@ -70,7 +70,7 @@ def test_occurrence_number_property(spark):
     def check(rows):
         data = [(k, v, i) for i, (k, v) in enumerate(rows)]
         df = spark.createDataFrame(data, "k string, v string, id int")
-        got = {r.id: r.n for r in occurrence_number(df, ["k"], ["v", "id"], "n", hot_group_rows=2).collect()}
+        got = {r.id: r.n for r in occurrence_number(df, ["k"], ["v", "id"], "n").collect()}
         assert got == _expected(df)
 
     check()

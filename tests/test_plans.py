@@ -7,7 +7,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from cashtrail.operators.ordering import global_positions, occurrence_number
+from cashtrail.operators.ordering import global_positions, split_group_number
 from cashtrail.plans import jobs
 
 SKIP = {"raw_extract_ingest", "full_refresh_run", "stream_payment_ledger",
@@ -52,22 +52,6 @@ def test_hot_key_is_split_across_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert tasks > 1
-    numbered = occurrence_number(df, ["k"], ["v", "id"], "n", hot_group_rows=1000)
+    numbered = split_group_number(df, ["k"], ["v", "id"], "n")
     hot = numbered.where(F.col("k") == "hot").agg(F.min("n"), F.max("n"), F.count_distinct("n")).first()
     assert tuple(hot) == (1, n // 3, n // 3)
-
-
-def test_skew_split_join_equals_plain_join(spark):
-    from cashtrail.operators.joins import skew_split_join
-
-    # Made-up skew: customer C0 holds a third of the facts; C9 has no dimension row.
-    facts = (spark.range(3000)
-             .withColumn("customer_id", F.when(F.col("id") % 3 == 0, F.lit("C0"))
-                         .otherwise(F.concat(F.lit("C"), (F.col("id") % 10).cast("string"))))
-             .withColumn("customer_id", F.when(F.col("id") == 7, F.lit(None)).otherwise(F.col("customer_id"))))
-    dim = spark.createDataFrame([(f"C{i}", f"seg{i % 2}") for i in range(9)], "customer_id string, segment string")
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        got = sorted(map(tuple, skew_split_join(facts, dim, ["customer_id"], how, hot_rows=100).collect()),
-                     key=str)
-        want = sorted(map(tuple, facts.join(dim, ["customer_id"], how).collect()), key=str)
-        assert got == want, how
