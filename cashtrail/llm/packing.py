@@ -41,6 +41,11 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark_id, mark = min(self.tokenizer.get_added_tokens_decoder().items())
         self.mark = mark.content
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that close a run of letters or signs
+        if suffix:
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -51,11 +56,24 @@ class WordTokenizer:
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def _sizes(self, words: list[str], ids: np.ndarray) -> np.ndarray | None:
+        """Ids per word, told from closing tokens; none if these don't add up."""
+        runs = np.array([1 if w.isalpha() else 2 for w in words])
+        at = np.flatnonzero(self.ends[ids])
+        return np.diff(at[np.cumsum(runs) - 1], prepend=-1) if len(at) == runs.sum() else None
+
     def _add(self, codes: np.ndarray, words: list[str]) -> None:
-        found, sizes = [self.flat], []
-        for i in range(0, len(words), 2000):
-            part = words[i:i + 2000]
-            if any(self.mark in w for w in part):
+        """Put new words into the cache: plain ones (letters, with a comma or stop at most) joined by spaces."""
+        simple = np.array([w.isalpha() or w[-1] in ",." and w[:-1].isalpha() for w in words]) & self.ends.any()
+        order = np.argsort(~simple, kind="stable")
+        codes, words, found, sizes = codes[order], [words[i] for i in order], [self.flat], []
+        borders = [*range(0, simple.sum(), 2000), *range(simple.sum(), len(words), 2000), len(words)]
+        for a, b in zip(borders, borders[1:]):
+            part = words[a:b]
+            if a < simple.sum() and (size := self._sizes(part, ids := self._encode(" ".join(part)))) is not None:
+                sizes += size.tolist()
+                found.append(ids)
+            elif any(self.mark in w for w in part):
                 ids = [self._encode(w) for w in part]
                 sizes += map(len, ids)
                 found += ids
@@ -66,9 +84,10 @@ class WordTokenizer:
         size = np.array(sizes, np.int64)
         first = len(self.flat) + np.cumsum(size) - size
         self.flat = np.concatenate(found)
-        at = np.searchsorted(self.code, codes)
-        self.first, self.size = np.insert(self.first, at, first), np.insert(self.size, at, size)
-        self.code = np.insert(self.code, at, codes)
+        order = np.argsort(codes)
+        at = np.searchsorted(self.code, codes[order])
+        self.first, self.size = np.insert(self.first, at, first[order]), np.insert(self.size, at, size[order])
+        self.code = np.insert(self.code, at, codes[order])
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text begins."""
