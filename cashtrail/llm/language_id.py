@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
 from cashtrail.llm.tables import groups, slices, stored
-from cashtrail.llm.words import ALNUM, _LOWER, mixed, utf8
+from cashtrail.llm.words import ALNUM, LOWER, mixed, utf8
 
 FEATURES = 1 << 13
 SIZES = (2, 3, 4)
@@ -38,7 +38,7 @@ def counts(column: pa.Array) -> np.ndarray:
     """Hashed n-gram counts of each text; other characters than letters count as spaces."""
     data, offsets = utf8(column)
     n = len(column)
-    data = _LOWER[data]
+    data = LOWER[data]
     data = np.where(_LETTER[data], data, np.uint8(0x20)).astype(np.uint64)
     doc = np.repeat(np.arange(n), np.diff(offsets))
     total = np.zeros(n * FEATURES, np.int64)

@@ -21,8 +21,9 @@ UNSPACED[[0x20, *range(0x09, 0x0E)]] = False
 #: Bytes that belong to words made of digits, lower-case letters and everything beyond ASCII.
 ALNUM = np.zeros(256, bool)
 ALNUM[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 32
+#: Bytes after lower-casing A-Z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 32
 
 
 @dataclass
@@ -63,7 +64,7 @@ def split_words(column: pa.Array, word_bytes: np.ndarray, lower: bool) -> Words:
     """Words of every text: longest runs of ``word_bytes``; with ``lower``, after lower-casing A-Z."""
     data, offsets = utf8(column)
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_bytes[data]
     start = inside[1:] & ~inside[:-1]
