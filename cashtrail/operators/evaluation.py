@@ -29,12 +29,11 @@ def business_truth(staged_truth: DataFrame) -> DataFrame:
     t = staged_truth.where((F.col("category") == "business_exception")
                            & F.col("exception_type").isin(*known))
     return (t.groupBy("exception_type", "source_record_id")
-            .agg(F.min("planted_condition").alias("planted_condition"),
-                 F.min("expected_financial_impact").alias("expected_financial_impact"))
+            .agg(F.min(F.struct("planted_condition", "expected_financial_impact")).alias("t"))
             .select(F.col("exception_type").alias("label"),
                     display_type("exception_type").alias("exception_type"),
                     F.col("source_record_id").alias("ground_truth_record_id"),
-                    "planted_condition", "expected_financial_impact"))
+                    "t.planted_condition", "t.expected_financial_impact"))
 
 
 def truth_anchors(truth: DataFrame, raw_invoices: DataFrame, raw_payments: DataFrame) -> DataFrame:
@@ -100,25 +99,21 @@ def _ratio(num, den):
 
 
 def evaluation_summary(detail: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per type (all ten): TP, FP, FN, distinct truth/detected cases, precision, recall, F1."""
+    """Per type (all ten): TP, FP, FN, truth and detected cases, precision, recall, F1."""
     agg = detail.groupBy("exception_type").agg(
         F.count_if(F.col("result") == "TP").alias("tp"),
         F.count_if(F.col("result") == "FP").alias("fp"),
-        F.count_if(F.col("result") == "FN").alias("fn"),
-        F.count_distinct(F.when(F.col("result") != "FP", F.col("ground_truth_record_id")))
-        .alias("ground_truth_cases"),
-        F.count_distinct(F.when(F.col("result") != "FN", F.col("detected_record_id"))).alias("detected_cases"))
+        F.count_if(F.col("result") == "FN").alias("fn"))
     types = F.broadcast(catalogue.select("type_order", "exception_type"))
-    j = types.join(agg, "exception_type", "left").na.fill(0, ["tp", "fp", "fn", "ground_truth_cases",
-                                                             "detected_cases"])
+    j = types.join(agg, "exception_type", "left").na.fill(0, ["tp", "fp", "fn"])
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return (j.select(
         "type_order", "exception_type",
         tp.cast("bigint").alias("true_positives"), fp.cast("bigint").alias("false_positives"),
         fn.cast("bigint").alias("false_negatives"),
-        F.col("ground_truth_cases").cast("bigint"), F.col("detected_cases").cast("bigint"),
+        (tp + fn).alias("ground_truth_cases"), (tp + fp).alias("detected_cases"),
         _ratio(tp, tp + fp).alias("precision"), _ratio(tp, tp + fn).alias("recall"),
-        F.when(tp > 0, _ratio(2 * tp, 2 * tp + fp + fn)).alias("f1"))
+        _ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
         .orderBy("type_order").drop("type_order"))
 
 

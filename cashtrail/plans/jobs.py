@@ -7,12 +7,16 @@ same extracts (see :mod:`cashtrail.plans.pipeline`).
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashtrail.operators import accounts as account_ops
 from cashtrail.operators import approx as approx_ops
+from cashtrail.operators import case_history as history_ops
 from cashtrail.operators import cases as case_ops
 from cashtrail.operators import dedupe as dedupe_ops
 from cashtrail.operators import core as core_ops
@@ -21,15 +25,20 @@ from cashtrail.operators import evaluation as eval_ops
 from cashtrail.operators import factors as factor_ops
 from cashtrail.operators import forecast as forecast_ops
 from cashtrail.operators import outcomes as outcome_ops
+from cashtrail.operators import planted_issues as issue_ops
+from cashtrail.operators import planted_model as model_ops
 from cashtrail.operators import profiling as prof_ops
 from cashtrail.operators import quality as quality_ops
 from cashtrail.operators import sampling as sampling_ops
 from cashtrail.operators import serving
 from cashtrail.operators import tickets as ticket_ops
+from cashtrail.operators import traces as trace_ops
 from cashtrail.operators import trends as trend_ops
 from cashtrail.operators.staging import any_flag
-from cashtrail.plans.pipeline import pipeline_for
-from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS
+from cashtrail.plans.backfill import detection_backfill, month_ends
+from cashtrail.plans.pipeline import OrderToCash, pipeline_for
+from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS, read_raw, require_sources, write_extracts_csv
+from cashtrail.sources.store import shared_work_dir
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -44,8 +53,6 @@ def _count(df: DataFrame, alias: str) -> DataFrame:
 
 def raw_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the nine extracts as an all-text raw layer; rows loaded per table and in total."""
-    from cashtrail.sources.raw import require_sources
-
     require_sources(spark, source_dir)
     p = pipeline_for(spark, source_dir)
     counts = []
@@ -58,6 +65,22 @@ def raw_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_table.unionByName(total)
 
 
+def csv_extract_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the extracts as CSV, load the raw layer from there, and count rows, values and characters per column."""
+    folder = f"{shared_work_dir(spark)}/cashtrail/csv/{uuid.uuid4().hex}"
+    write_extracts_csv({t: read_raw(spark, source_dir, t) for t in RAW_COLUMNS}, folder)
+    require_sources(spark, folder)
+    p = pipeline_for(spark, folder)
+    counts = []
+    for t, columns in RAW_COLUMNS.items():
+        one = p.raw(t).agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"n_{c}") for c in columns],
+                           *[F.coalesce(F.sum(F.length(c)), F.lit(0)).alias(f"len_{c}") for c in columns])
+        counts.append(one.select(F.lit(t).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col("rows").alias("rows_loaded"), F.col(f"n_{c}").alias("filled_values"),
+                     F.col(f"len_{c}").alias("characters")) for c in columns]))))
+    return _union(counts)
+
+
 def _metrics(parts: list[tuple[str, str, DataFrame]], names: list[str]) -> DataFrame:
     """Side-by-side one-row metrics: (table, metric, one-row frame of ``value``) -> a row per table."""
     long = _union([df.select(F.lit(t).alias("table_name"), F.lit(m).alias("metric"),
@@ -207,6 +230,27 @@ def truth_to_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline_for(spark, source_dir).truth_orders()
 
 
+def quality_issue_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data-quality checks scored against the quality issues planted in the extracts."""
+    p = pipeline_for(spark, source_dir)
+    found = issue_ops.found_issues({t: p.raw(t) for t in ENTITIES}, dedupe_ops.duplicate_clusters(p.staging("customers")))
+    return issue_ops.issue_evaluation(p.raw("ground_truth"), found)
+
+
+def planted_exception_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance of a business exception for every order, learned from the planted ones."""
+    p = pipeline_for(spark, source_dir)
+    features = p.analytics("order_features", lambda: model_ops.order_features(
+        p.order_values(), p.order_dimensions(), p.shipment_values(), p.core("orders"), p.invoice_facts(), p.params.payment_as_of))
+    return model_ops.planted_scores(features, p.truth_orders())
+
+
+def month_end_detection_backfill(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """What the detector would have reported at every month end since ``first``."""
+    p = pipeline_for(spark, source_dir)
+    return detection_backfill(p, month_ends(first, p.params.as_of))
+
+
 # ---------------------------------------------------------------- cases and factors
 
 def exception_case_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,6 +332,18 @@ def latest_ticket_per_case(spark: SparkSession, source_dir: str) -> DataFrame:
     return ticket_ops.latest_ticket_per_case(pipeline_for(spark, source_dir).tickets())
 
 
+def case_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every status each case has had, with its start and end."""
+    p = pipeline_for(spark, source_dir)
+    return p.analytics("case_status_history", lambda: history_ops.status_history(p.cases(), p.case_updates()))
+
+
+def daily_case_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cases and recoverable value per status at the end of each day."""
+    p = pipeline_for(spark, source_dir)
+    return history_ops.daily_backlog(case_status_history(spark, source_dir), p.cases(), p.params.opened_at.date())
+
+
 # ---------------------------------------------------------------- serving
 
 def _current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -461,8 +517,33 @@ def next_key_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
                                             "update_id", "new_invoice_id")
 
 
+# ---------------------------------------------------------------- orders and accounts
+
+def _detected_orders(p: OrderToCash) -> DataFrame:
+    return trace_ops.detection_orders(p.detections(), p.core("shipments"), p.core("invoices"))
+
+
+def order_to_cash_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order's way through shipment, invoice and payment, with its exceptions."""
+    p = pipeline_for(spark, source_dir)
+    return trace_ops.order_trace(p.order_values(), p.core("shipments"), p.invoice_facts(), _detected_orders(p))
+
+
+def customer_statement_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's receivables account month by month."""
+    p = pipeline_for(spark, source_dir)
+    return account_ops.monthly_statements(p.invoice_facts(), p.core("payments"), p.params.payment_as_of)
+
+
 # ---------------------------------------------------------------- concentration and trends
 
+def exception_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exception rates per customer, contract and fulfilment dimension, and pairs of them."""
+    p = pipeline_for(spark, source_dir)
+    dimensions = trace_ops.hotspot_dimensions(p.core("orders"), p.core("customers"), p.core("contracts"), p.core("shipments"))
+    return trace_ops.exception_hotspots(dimensions, _detected_orders(p))
+
+
 def customer_exposure_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     p = pipeline_for(spark, source_dir)
     return trend_ops.customer_exposure_rollup(p.detections(), p.core("orders"), p.core("customers"))
@@ -559,8 +640,6 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     commit marker), so a run stopped midway and started again reuses the
     tables it finished and rebuilds from the first incomplete one.
     """
-    from cashtrail.sources.raw import require_sources
-
     require_sources(spark, source_dir)
     p = pipeline_for(spark, source_dir)
     written: list[tuple[str, str, DataFrame]] = []

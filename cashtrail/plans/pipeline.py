@@ -63,7 +63,7 @@ STAGING_INPUTS = {
 
 def inputs_digest(spark: SparkSession, source_dir: str) -> str:
     """Changes whenever an extract or the update feed is replaced."""
-    paths = [source_path(source_dir, t) for t in RAW_COLUMNS]
+    paths = [source_path(source_dir, t, kind) for t in RAW_COLUMNS for kind in ("parquet", "csv")]
     return input_fingerprint(spark, [*paths, f"{source_dir.rstrip('/')}/case_updates.parquet"])
 
 
@@ -106,7 +106,7 @@ class OrderToCash:
                 self._memo[key] = build()
         return self._memo[key]
 
-    def _concurrently(self, builds) -> None:
+    def concurrently(self, builds) -> None:
         """Run table builds from several driver threads and wait for all of them.
 
         Builds that read each other's tables wait through the per-table locks;
@@ -131,7 +131,7 @@ class OrderToCash:
         builds = [lambda t=t: self.staging(t) for t in ENTITIES]
         builds += [lambda t=t: self.core(t) for t in ENTITIES]
         builds += [self.order_values, self.shipment_values, self.invoice_facts]
-        self._concurrently(builds)
+        self.concurrently(builds)
 
     def _stored(self, layer: str, table: str, build) -> DataFrame:
         return self._once((layer, table), lambda: self.store.write(build(), layer, table))
@@ -186,6 +186,10 @@ class OrderToCash:
         return self._stored("analytics", "invoice_facts", lambda: det.invoice_facts(
             self.core("invoices"), self.core("payments"), self.core("orders")))
 
+    def analytics(self, table: str, build) -> DataFrame:
+        """A further table of this run, built once and stored with the others."""
+        return self._stored("analytics", table, build)
+
     # ------------------------------------------------------------ detection
     def rule(self, name: str) -> DataFrame:
         """One rule's detections with its own extra columns."""

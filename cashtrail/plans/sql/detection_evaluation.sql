@@ -33,15 +33,13 @@ detail AS (
 
 , counts AS (
     SELECT exception_type, COUNT(*) FILTER (WHERE result = 'TP') AS tp, COUNT(*) FILTER (WHERE result = 'FP') AS fp,
-           COUNT(*) FILTER (WHERE result = 'FN') AS fn,
-           COUNT(DISTINCT ground_truth_record_id) FILTER (WHERE result <> 'FP') AS gt,
-           COUNT(DISTINCT detected_record_id) FILTER (WHERE result <> 'FN') AS dc
+           COUNT(*) FILTER (WHERE result = 'FN') AS fn
     FROM detail GROUP BY 1
 )
 SELECT c.exception_type, COALESCE(tp, 0) AS true_positives, COALESCE(fp, 0) AS false_positives,
-       COALESCE(fn, 0) AS false_negatives, COALESCE(gt, 0) AS ground_truth_cases, COALESCE(dc, 0) AS detected_cases,
+       COALESCE(fn, 0) AS false_negatives, COALESCE(tp + fn, 0) AS ground_truth_cases, COALESCE(tp + fp, 0) AS detected_cases,
        CASE WHEN COALESCE(tp, 0) + COALESCE(fp, 0) = 0 THEN NULL ELSE ROUND(COALESCE(tp, 0) / (COALESCE(tp, 0) + COALESCE(fp, 0)), 4) END AS precision,
        CASE WHEN COALESCE(tp, 0) + COALESCE(fn, 0) = 0 THEN NULL ELSE ROUND(COALESCE(tp, 0) / (COALESCE(tp, 0) + COALESCE(fn, 0)), 4) END AS recall,
-       CASE WHEN COALESCE(tp, 0) = 0 THEN NULL
+       CASE WHEN COALESCE(tp + fp + fn, 0) = 0 THEN NULL
             ELSE ROUND(2 * COALESCE(tp, 0) / (2 * COALESCE(tp, 0) + COALESCE(fp, 0) + COALESCE(fn, 0)), 4) END AS f1
 FROM catalogue c LEFT JOIN counts n ON n.exception_type = c.exception_type ORDER BY c.type_order

@@ -33,6 +33,9 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
                      "generation_timestamp"),
 }
 
+# CSV with doubled quotes, line ends of one character, and outer spaces kept.
+CSV_FORMAT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # The eight business entities (the planted-truth log is not one of them).
 ENTITIES: tuple[str, ...] = ("customers", "contracts", "products", "orders", "order_items",
                              "shipments", "invoices", "payments")
@@ -68,13 +71,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def source_path(source_dir: str, table: str) -> str:
-    return f"{source_dir.rstrip('/')}/raw_{table}.parquet"
+def source_path(source_dir: str, table: str, kind: str = "parquet") -> str:
+    return f"{source_dir.rstrip('/')}/raw_{table}.{kind}"
+
+
+def found_source(spark: SparkSession, source_dir: str, table: str) -> str | None:
+    """Path of a table's extract, Parquet before CSV; None if there is neither."""
+    paths = (source_path(source_dir, table, kind) for kind in ("parquet", "csv"))
+    return next((p for p in paths if path_exists(spark, p)), None)
 
 
 def require_sources(spark: SparkSession, source_dir: str, tables=tuple(RAW_COLUMNS)) -> None:
     """Fail before anything is written if any source extract is missing."""
-    missing = [t for t in tables if not path_exists(spark, source_path(source_dir, t))]
+    missing = [t for t in tables if found_source(spark, source_dir, t) is None]
     if missing:
         raise FileNotFoundError(
             f"missing source extracts in {source_dir}: {', '.join('raw_' + t for t in missing)}")
@@ -86,27 +95,27 @@ def as_text(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one raw extract (Parquet) as all-text columns, values untouched."""
-    path = source_path(source_dir, table)
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"missing source extract: {path}")
-    return as_text(spark.read.parquet(path), table)
+    """Read one raw extract (Parquet or CSV) as all-text columns, values untouched."""
+    path = found_source(spark, source_dir, table)
+    if path is None:
+        raise FileNotFoundError(f"missing source extract: {source_path(source_dir, table)} or .csv")
+    return read_raw_csv(spark, path, table) if path.endswith(".csv") else as_text(spark.read.parquet(path), table)
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
     """Permissive CSV scan with a header and an all-string schema.
 
-    Unquoted empty fields become NULL as in a database CSV load; malformed
-    values are kept as text for staging to judge.
+    Empty fields become NULL as in a database CSV load; everything else is kept
+    character for character for staging to judge.  Quoted values may hold line
+    breaks, so every file is one task; deliver large tables as many files (as
+    :func:`write_csv` does), or pass ``line_breaks=False`` for files without
+    such values, which are then split.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"missing source extract: {path}")
-    return (spark.read.schema(text_schema(table))
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(path))
+    df = (spark.read.schema(text_schema(table)).options(header=True, mode="PERMISSIVE", multiLine=line_breaks, **CSV_FORMAT)
+          .csv(path))
+    return df.select(*[F.nullif(c, F.lit("")).alias(c) for c in df.columns])
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
@@ -122,9 +131,15 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
             .option("dateFormat", date_format).option("escape", '"').csv(path))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write a table as CSV with a header into a new folder (an existing path is an error)."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("errorifexists").options(header=True, quoteAll=True, maxRecordsPerFile=rows_per_file, **CSV_FORMAT).csv(path)
+
+
+def write_extracts_csv(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write raw tables as a source folder of CSV extracts that :func:`read_raw` takes."""
+    for table, df in tables.items():
+        write_csv(df, source_path(folder, table, "csv"))
 
 
 def read_case_updates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,9 +24,10 @@ def late_shipments(landed_rows: DataFrame, core_orders: DataFrame) -> DataFrame:
     cols = RAW_COLUMNS["shipments"]
     first = (landed_rows.where(F.col("shipment_id").isNotNull())
              .groupBy("shipment_id")
-             .agg(F.min(F.struct(*[F.struct(blank_to_null(c).isNull(), blank_to_null(c).alias("v")) for c in cols[1:]])).alias("r"))
+             .agg(F.min(F.struct(*[F.struct(F.col(c).isNull(), F.col(c).alias("v")) for c in cols[1:]])).alias("r"))
              .select("shipment_id", *[F.col(f"r.col{i}.v").alias(c) for i, c in enumerate(cols[1:], 1)]))
-    typed = first.select("shipment_id", "order_id", "fulfillment_center", "status", safe_date("ship_date").alias("ship_date"),
+    typed = first.select("shipment_id", "order_id", blank_to_null("fulfillment_center").alias("fulfillment_center"),
+                         blank_to_null("status").alias("status"), safe_date("ship_date").alias("ship_date"),
                          safe_numeric("quantity_shipped", 14, 2).alias("quantity_shipped"))
     kept = typed.where(F.col("fulfillment_center").isNotNull() & F.col("status").isNotNull() & F.col("ship_date").isNotNull() & (F.col("quantity_shipped") > 0))
     orders = core_orders.select("order_id", "customer_id", "promised_ship_date")
