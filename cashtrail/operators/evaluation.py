@@ -41,16 +41,15 @@ def truth_anchors(truth: DataFrame, raw_invoices: DataFrame, raw_payments: DataF
 
     Planted duplicate invoices are reported on their order and the three
     payment types on their invoice; one keyed lookup table (invoice -> order,
-    payment -> invoice, taken from the raw extracts, repeats removed) serves
-    both, so truth is joined once.
+    payment -> invoice, taken from the raw extracts) serves both, so truth is
+    joined once.  Repeated raw rows give repeated anchors; the match removes them.
     """
     lookup = (raw_invoices.select(F.lit("invoice").alias("kind"), F.col("invoice_id").alias("rid"),
                                   F.col("order_id").alias("anchor"))
               .unionByName(raw_payments.select(F.lit("payment").alias("kind"),
                                                F.col("payment_id").alias("rid"),
                                                F.col("invoice_id").alias("anchor")))
-              .where(F.col("rid").isNotNull() & F.col("anchor").isNotNull())
-              .distinct())
+              .where(F.col("rid").isNotNull() & F.col("anchor").isNotNull()))
     kind = (F.when(F.col("label") == "duplicate_invoice", F.lit("invoice"))
             .when(F.col("label").isin(*PAYMENT_LABELS), F.lit("payment")))
     t = truth.withColumn("kind", kind).withColumn("rid", F.col("ground_truth_record_id"))
@@ -132,17 +131,16 @@ def truth_to_orders(staged_truth: DataFrame, raw_invoices: DataFrame, raw_shipme
     """Distinct orders touched by planted business exceptions of any grain."""
     t = (staged_truth.where(F.col("category") == "business_exception")
          .select("source_table", F.col("source_record_id").alias("rid")))
-    inv = raw_invoices.select(F.col("invoice_id").alias("rid"), "order_id").distinct()
-    shp = raw_shipments.select(F.col("shipment_id").alias("rid"), "order_id").distinct()
-    pay = (raw_payments.select(F.col("payment_id").alias("rid"), F.col("invoice_id").alias("inv"))
-           .distinct()
-           .join(raw_invoices.select(F.col("invoice_id").alias("inv"), "order_id").distinct(), "inv")
-           .select("rid", "order_id"))
+    inv = raw_invoices.select(F.col("invoice_id").alias("rid"), "order_id")
+    shp = raw_shipments.select(F.col("shipment_id").alias("rid"), "order_id")
+    pay = raw_payments.select(F.col("payment_id").alias("rid"), F.col("invoice_id").alias("inv"))
     parts = [
         t.where(F.col("source_table") == "orders").select(F.col("rid").alias("order_id")),
         t.where(F.col("source_table") == "invoices").join(inv, "rid").select("order_id"),
         t.where(F.col("source_table") == "shipments").join(shp, "rid").select("order_id"),
-        t.where(F.col("source_table") == "payments").join(pay, "rid").select("order_id"),
+        # payments of planted records first, then their invoices: the large tables only meet the small truth table
+        t.where(F.col("source_table") == "payments").join(pay, "rid").select(F.col("inv").alias("rid")).distinct()
+        .join(inv, "rid").select("order_id"),
     ]
     out = parts[0]
     for p in parts[1:]:
