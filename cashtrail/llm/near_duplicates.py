@@ -100,6 +100,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)])
     values, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    flat = flat.astype(np.int32)
     root = np.arange(len(sets))
     weight = np.add.reduceat(np.bincount(flat)[flat], starts[:-1]) / sizes
     left = np.argsort(-weight, kind="stable")  # not reached yet
@@ -108,7 +109,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     def gathered(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n = sizes[members]
         at = np.concatenate([[0], np.cumsum(n)[:-1]])
-        return flat[np.repeat(starts[members] - at, n) + np.arange(n.sum())], at
+        return np.concatenate([flat[starts[m]:starts[m + 1]] for m in members]), at
 
     while len(left):
         member, left = left[0], left[1:]
@@ -143,7 +144,8 @@ def _links(size: int, percent: int):
         for _, group in groups(batches, "part", "tile"):
             group = group.sort_by("doc_id")
             ids = group.column("doc_id").to_numpy()
-            root = linked(shingle_sets(group.column("text").combine_chunks(), size), percent)
+            parts = (part for batch in group.to_batches() for part in slices(batch, "text"))
+            root = linked([s for part in parts for s in shingle_sets(part.column("text"), size)], percent)
             other = root != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[root[other]])], names=["a", "b"])
     return run
