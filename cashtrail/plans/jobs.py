@@ -27,6 +27,7 @@ from cashtrail.operators import forecast as forecast_ops
 from cashtrail.operators import outcomes as outcome_ops
 from cashtrail.operators import planted_issues as issue_ops
 from cashtrail.operators import planted_model as model_ops
+from cashtrail.operators import planting as planting_ops
 from cashtrail.operators import profiling as prof_ops
 from cashtrail.operators import quality as quality_ops
 from cashtrail.operators import sampling as sampling_ops
@@ -38,7 +39,7 @@ from cashtrail.operators.staging import any_flag
 from cashtrail.plans.backfill import detection_backfill, month_ends
 from cashtrail.plans.pipeline import OrderToCash, pipeline_for
 from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS, read_raw, require_sources, write_extracts_csv
-from cashtrail.sources.store import shared_work_dir
+from cashtrail.sources.store import LayerStore, shared_work_dir
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -595,6 +596,27 @@ def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_ops.heavy_hitter_products(pipeline_for(spark, source_dir).core("order_items"), 20)
 
 
+def exception_planting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write clean extracts and the same with exceptions planted; the log of what was planted.
+
+    Stops if the detector finds anything in the clean extracts.  The layers
+    ``clean_extracts``, ``planted_extracts`` and ``planted_log`` of the run hold the tables.
+    """
+    p = pipeline_for(spark, source_dir)
+    core = p.core_tables()
+    chosen = p.analytics("planting_plan", lambda: planting_ops.choose_exceptions(planting_ops.baseline_orders(core, p.params)))
+    none = F.lit(None).cast("string")
+    clean = planting_ops.extracts(core, planting_ops.planned_flow(chosen.withColumn("planted", none)))
+    clean = {t: p.store.write(df, "clean_extracts", t) for t, df in clean.items()}
+    found = OrderToCash(spark, source_dir, p.params, LayerStore(spark, f"{p.store.root}/clean_run"), clean).detections()
+    if not found.isEmpty():
+        raise ValueError("the detector finds exceptions in the clean extracts")
+    flow = planting_ops.planned_flow(chosen)
+    for t, df in planting_ops.extracts(core, flow).items():
+        p.store.write(df, "planted_extracts", t)
+    return p.store.write(planting_ops.planted_log(flow), "planted_log", "ground_truth")
+
+
 # ---------------------------------------------------------------- streams
 
 def stream_payment_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
