@@ -31,7 +31,8 @@ from cashtrail.llm.words import UNSPACED, covered, kept_text, mixed, split_words
 
 #: Period and its smallest difference cover.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
-#: Hashes that one range holds, about.
+#: Text bytes of a block, about, and hashes that one range holds.
+BLOCK = 2_000_000
 RANGE = 2_000_000
 _ROW = "block long, kind int, cut int, keys binary, ids binary"
 _NO_ID = np.iinfo(np.int64).max
@@ -111,7 +112,7 @@ def _unpacked(body: bytes) -> pa.RecordBatch:
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", BLOCK):
             yield _batch([(secrets.randbits(62), 0, 0, _packed(part), None)])
 
 

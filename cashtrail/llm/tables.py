@@ -23,7 +23,7 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 2_000_000, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 1_000_000, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of at most ``rows`` rows with about ``limit`` bytes of text, one row at least."""
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
     start, held = 0, 0
