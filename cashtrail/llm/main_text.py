@@ -4,8 +4,8 @@ A page becomes a tree.  Every node gets a density: characters per tag, lowered
 where much of the text is links.  A node's score is the sum of its children's
 densities, so the parent of many full paragraphs stands out.  From the best node
 up to the body, the least density on the way is the threshold: neighbours that
-reach it belong to the text too.  Parts that are never article text by their tag,
-role or class name are left out from the start.
+reach it belong to the text too.  Parts that are not article text by their tag,
+role or class name are left out, unless they turn out to hold the article.
 """
 
 from __future__ import annotations
@@ -22,13 +22,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s "
                     "samp small span strike strong sub sup time tt u var wbr".split())
 #: Tags whose whole content is never article text.
-_NEVER = frozenset("head title script style noscript template nav footer aside form button select textarea input iframe object svg "
-                   "canvas video audio dialog menu".split())
-#: Words in class or id, or a role, that mark such parts.
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|side-?bar|widget|menu|nav|"
-    r"navbar|navigation|breadcrumbs?|comments?|disqus|replies|respond|related|recommended|share|sharing|social|newsletter|subscribe|"
-    r"signup|login|search|footer|masthead|site-header|page-header|pagination|toolbar|hidden)(?=$|[\s_-])", re.IGNORECASE)
+_NEVER = frozenset("head title script style noscript template button select textarea input iframe object svg canvas video audio".split())
+#: Tags of parts beside the article.
+_BESIDE = frozenset("nav footer aside form dialog menu".split())
+_TALK = r"comments?|disqus|replies|respond"
+_WORD = (rf"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|side-?bar|widgets?|menu|nav|"
+         rf"navbar|navigation|breadcrumbs?|{_TALK}|related|recommended|share|sharing|social|newsletter|subscribe|signup|login|search|footer|"
+         r"masthead|site-header|page-header|pagination|toolbar|hidden)")
+#: Whole class names and ids that mark such parts: these words, also with one for the place before or for the kind of box behind.
+_NAMES = re.compile(rf"(?:(?:site|page|main|primary|secondary)[_-])?{_WORD}(?:[_-](?:{_WORD}|posts|articles|links?|list|items?|area|box|bar|block|"
+                    r"container|wrapper|section|slot|unit|buttons?|icons|form))*", re.IGNORECASE)
+_TALKS = re.compile(rf"(?:{_TALK})(?:[_-].*)?", re.IGNORECASE)
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
 #: An open tag of the first kind ends when one of the second begins.
 _CLOSES = {
@@ -39,10 +43,11 @@ _SCOPES = frozenset("ul ol dl table body article section div main td th".split()
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "drop", "chars", "tags", "link_chars", "link_tags", "density", "first", "last")
+    __slots__ = ("tag", "parent", "children", "drop", "beside", "talk", "chars", "tags", "link_chars", "link_tags", "density", "first", "last")
 
     def __init__(self, tag: str, parent: _Node | None, drop: bool, first: int):
         self.tag, self.parent, self.drop, self.first, self.last = tag, parent, drop, first, first
+        self.beside = self.talk = False  # a part beside the article by its looks; one with readers' comments
         self.children: list[_Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -70,13 +75,16 @@ class _Tree(HTMLParser):
             self._leave(_CLOSES[tag], _SCOPES - _CLOSES[tag])
         if tag in _VOID:
             return
-        drop = self.at.drop or tag in _NEVER or tag == "header" and not self._within("article", "main")
-        if not drop and attrs and tag not in ("article", "main"):
+        node = _Node(tag, self.at, self.at.drop or tag in _NEVER, len(self.pieces))
+        node.beside = tag in _BESIDE or tag == "header" and not self._within("article", "main")
+        if not node.drop and attrs and tag not in ("article", "main"):
             for name, value in attrs:
-                if value and (name in ("class", "id") and _NAMES.search(value) or name == "role" and value in _ROLES
-                              or name == "aria-hidden" and value == "true") or name == "hidden":
-                    drop = True
-        node = _Node(tag, self.at, drop, len(self.pieces))
+                if value and name in ("class", "id"):
+                    found = [x for x in value.split() if _NAMES.fullmatch(x)]
+                    if found and (name == "class" or tag != "section" and not self._within("article", "main")):  # ids there are headings
+                        node.beside, node.talk = True, node.talk or any(map(_TALKS.fullmatch, found))
+                elif value and (name == "role" and value in _ROLES or name == "aria-hidden" and value == "true") or name == "hidden":
+                    node.beside = True
         self.at.children.append(node)
         self.nodes.append(node)
         self.at = node
@@ -118,6 +126,44 @@ class _Tree(HTMLParser):
                 self.at = self.at.parent
 
 
+def _leave_out(tree: _Tree) -> None:
+    """Drop the parts beside the article, but none that holds the article itself.
+
+    Text counts for the innermost such part around it.  A part holds the article
+    if it has an ``article`` or ``main`` and most text, or far more text than the
+    page around all parts; readers' comments may be longer than the article.
+    """
+    body = tree.root
+    part, plain, links, marked = {body: body}, {body: body.chars}, {body: False}, set()
+    for node in tree.nodes[1:]:
+        if node.drop:
+            continue
+        part[node] = own = node if node.beside else part[node.parent]
+        if node.beside:
+            plain[node] = 0
+            node.talk |= part[node.parent].talk
+        links[node] = links[node.parent] or node.tag == "a"
+        plain[own] += 0 if links[node] else node.chars
+        if node.tag in ("article", "main"):
+            marked.add(own)
+    home = max((p for p in marked if not (p.talk and plain[body])), key=plain.__getitem__, default=body)
+    if plain[home] < (4 if body in marked else 1) * plain[body]:
+        home = body
+    if home is body and (body not in marked or plain[body] < 50):
+        most = max((p for p in plain if not p.talk), key=plain.__getitem__)
+        if plain[most] > 4 * max(plain[body], 50):
+            home = most
+    while home is not None:
+        home.beside = False
+        home = home.parent
+    for node in tree.nodes[1:]:
+        if node.parent.drop:
+            node.drop = True
+        elif node.beside and not node.drop:
+            tree.pieces[node.first:node.last] = [None if p is None else "" for p in tree.pieces[node.first:node.last]]
+            node.drop = True
+
+
 def _weigh(nodes: list[_Node]) -> None:
     """Fill in sums and densities, from the leaves up."""
     for node in reversed(nodes):
@@ -147,6 +193,7 @@ def main_text(html: str | None) -> str:
     while tree.at is not None:
         tree.at.last = len(tree.pieces)
         tree.at = tree.at.parent
+    _leave_out(tree)
     _weigh(tree.nodes)
     live = [n for n in tree.nodes if not n.drop and n.chars]
     if not live:
