@@ -3,8 +3,9 @@
 Texts become normalised vectors of hashed n-grams (log counts times inverse
 document frequency).  Every language has several centroids, found by clustering
 its texts, so that one language may look different from genre to genre.  A text
-takes the language of the centroid with the highest cosine; texts farther from
-all centroids than nearly any learned text are rejected.
+takes the language of the centroid with the highest cosine.  Cosines grow with
+length, so a text is rejected when it is much farther from its centroid than
+texts of that language with about as many different n-grams usually are.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ SIZES = (2, 3, 4)
 AT_ONCE = 256
 #: Labelled texts per language that the centroids are learned from, about, and centroids per language.
 ROWS_PER_LANGUAGE, CENTROIDS = 1000, 4
-#: Texts at less than this share of the similarity that all but one in a thousand learned texts reach are rejected.
-REJECT = 0.5
+#: Texts at less than this share of the usual cosine are rejected; it is taken from so many texts of similar length.
+REJECT, ALIKE = 0.4, 50
 UNKNOWN = "und"
 _LETTER = ALNUM.copy()
 _LETTER[0x30:0x3A] = False
@@ -73,19 +74,39 @@ def clustered(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centers
 
 
+def usual_cosines(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Median number of different n-grams and median cosine of groups of texts, from short to long.
+
+    Each half of the texts is compared with centroids of the other half, since
+    centroids lie closer to their own texts.  One text alone tells nothing.
+    """
+    if len(x) < 2:
+        return np.zeros(1), np.zeros(1)
+    cosine, half = np.empty(len(x)), np.arange(len(x)) % 2 == 0
+    for part in (half, ~half):
+        cosine[part] = (x[part] @ clustered(x[~part], CENTROIDS).T).max(axis=1)
+    size = (x > 0).sum(axis=1)
+    alike = np.array_split(np.argsort(size, kind="stable"), max(1, len(x) // ALIKE))
+    return np.array([np.median(size[g]) for g in alike]), np.array([np.median(cosine[g]) for g in alike])
+
+
 @dataclass
 class LanguageModel:
     weight: np.ndarray  # inverse document frequency of each feature
     languages: list[str]  # of each centroid
     centroids: np.ndarray
-    limit: float  # least cosine that is accepted
+    usual: dict[str, tuple[np.ndarray, np.ndarray]]  # numbers of n-grams and usual cosines of each language
 
-    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Nearest language and cosine of each text; unknown without letters."""
-        cosine = vectors(column, self.weight) @ self.centroids.T
-        best, known = cosine.argmax(axis=1), has_letter(column)
-        return ([self.languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)],
-                np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0).astype(float))
+    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Nearest language and cosine of each text, and whether it is rejected; unknown without letters."""
+        x = vectors(column, self.weight)
+        cosine = x @ self.centroids.T
+        best, known = np.array(self.languages, object)[cosine.argmax(axis=1)], has_letter(column)
+        score, size, rejected = np.clip(cosine.max(axis=1), 0, 1), np.sqrt((x > 0).sum(axis=1)), ~known | (best == UNKNOWN)
+        for lang, (sizes, cosines) in self.usual.items():  # below the shortest texts, cosines fall with the root of the size
+            usual = np.interp(size, np.append(0, np.sqrt(sizes)), np.append(0, cosines))
+            rejected |= (best == lang) & (score < REJECT * usual)
+        return np.where(known, best, UNKNOWN).tolist(), np.where(known, score, 0).astype(float), rejected
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,9 +123,10 @@ def _cluster(weight: np.ndarray):
         for (lang,), group in groups(batches, "lang"):
             x = vectors(group.column("text").combine_chunks(), weight)
             centers = clustered(x, CENTROIDS)
-            low = float(np.quantile((x @ centers.T).max(axis=1), 0.001))
-            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([centers.astype(np.float32).tobytes()]), pa.array([low])],
-                                             names=["lang", "centers", "low"])
+            sizes, cosines = usual_cosines(x)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang]), pa.array([centers.astype(np.float32).tobytes()]), pa.array([sizes.tolist()], pa.list_(pa.float64())),
+                 pa.array([cosines.tolist()], pa.list_(pa.float64()))], names=["lang", "centers", "sizes", "cosines"])
     return run
 
 
@@ -116,7 +138,7 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Lang
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text rlike '\\\\p{L}'")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel(np.ones(FEATURES, np.float32), [UNKNOWN], np.zeros((1, FEATURES), np.float32), 0.0)
+        return LanguageModel(np.ones(FEATURES, np.float32), [UNKNOWN], np.zeros((1, FEATURES), np.float32), {})
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, rows_per_language / n)])
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < F.element_at(share, F.col("lang"))
     sample = stored(labelled.where(picked | (F.element_at(share, F.col("lang")) > 0.5)).select("text", "lang"))
@@ -124,10 +146,10 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Lang
     n, df = sum(r.n for r in parts), sum(np.frombuffer(r.df, np.int64) for r in parts)
     weight = np.log((1 + n) / (1 + df)).astype(np.float32) + np.float32(0.1)
     found = sample.repartition("lang").sortWithinPartitions("lang").mapInArrow(
-        _cluster(weight), "lang string, centers binary, low double").orderBy("lang").collect()
+        _cluster(weight), "lang string, centers binary, sizes array<double>, cosines array<double>").orderBy("lang").collect()
     centers = [np.frombuffer(r.centers, np.float32).reshape(-1, FEATURES) for r in found]
     return LanguageModel(weight, [r.lang for r, c in zip(found, centers, strict=True) for _ in c], np.concatenate(centers),
-                         REJECT * min(r.low for r in found))
+                         {r.lang: (np.array(r.sizes), np.array(r.cosines)) for r in found})
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -142,10 +164,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1_000_000, AT_ONCE):
-                names, score = shared.value.predict(part.column("text"))
+                names, score, rejected = shared.value.predict(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in columns), pa.array(names, pa.string()), pa.array(score),
-                     pa.array([s < shared.value.limit or k == UNKNOWN for s, k in zip(score, names, strict=True)], pa.bool_())],
+                    [*(part.column(c) for c in columns), pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
                     names=[*columns, "lang_pred", "score", "rejected"])
 
     kinds = StructType([f for f in docs.schema.fields]).add("lang_pred", StringType()).add("score", DoubleType())
