@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from cashtrail.llm.tables import groups
 from cashtrail.llm.words import mixed
 
-BINS = 128
+#: Bins of a sketch, and the value of one without names; 32 bits keep the least names of very long texts apart.
+BINS, EMPTY = 128, 0xFFFFFFFF
 #: Names of this level and above count; phrases of level 2 have about nine characters.
 LEVEL = 2
 #: Bytes of text that meet in one task at a time, and characters parsed at once.
@@ -70,7 +71,7 @@ def _parsed(x: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketches(texts: list[str]) -> np.ndarray:
     """A row of bins for each text: the least value of the names that fall into each."""
-    out = np.full(len(texts) * BINS, 0xFFFF, np.uint16)
+    out = np.full(len(texts) * BINS, EMPTY, np.uint32)
     sizes = [len(t) for t in texts]
     x = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
     doc, level = np.repeat(np.arange(len(texts)), sizes), 0
@@ -81,8 +82,8 @@ def _sketches(texts: list[str]) -> np.ndarray:
         alone = np.bincount(doc, minlength=len(texts))[doc] == 1
         use = alone | (level >= LEVEL)
         names = x[use]
-        value = ((names >> np.uint64(32)) & np.uint64(0xFFFF)).astype(np.uint16)
-        np.minimum.at(out, doc[use] * BINS + (names >> np.uint64(57)).astype(np.int64), np.minimum(value, 0xFFFE))
+        value = (names & np.uint64(EMPTY)).astype(np.uint32)
+        np.minimum.at(out, doc[use] * BINS + (names >> np.uint64(57)).astype(np.int64), np.minimum(value, EMPTY - 1))
         x, doc = x[~alone], doc[~alone]
     return out.reshape(len(texts), BINS)
 
@@ -100,14 +101,14 @@ def sketches(texts: list[str]) -> np.ndarray:
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated share of common names of the sketches in each row; 1 for two empty texts."""
-    used = (a != 0xFFFF) | (b != 0xFFFF)
+    used = (a != EMPTY) | (b != EMPTY)
     n = used.sum(axis=1)
     return np.where(n == 0, 1.0, (used & (a == b)).sum(axis=1) / np.maximum(n, 1))
 
 
 def _hex(x: np.ndarray) -> pa.Array:
-    data = x.astype(">u2").tobytes().hex()
-    return pa.array([data[i:i + 4 * BINS] for i in range(0, len(data), 4 * BINS)], pa.string())
+    data = x.astype(">u4").tobytes().hex()
+    return pa.array([data[i:i + 8 * BINS] for i in range(0, len(data), 8 * BINS)], pa.string())
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
