@@ -102,7 +102,7 @@ class LanguageModel:
         x = vectors(column, self.weight)
         cosine = x @ self.centroids.T
         best, known = np.array(self.languages, object)[cosine.argmax(axis=1)], has_letter(column)
-        score, size, rejected = np.clip(cosine.max(axis=1), 0, 1), np.sqrt((x > 0).sum(axis=1)), ~known | (best == UNKNOWN)
+        score, size, rejected = np.clip(cosine.max(axis=1), 0, 1), np.sqrt((x > 0).sum(axis=1)), ~known
         for lang, (sizes, cosines) in self.usual.items():  # below the shortest texts, cosines fall with the root of the size
             usual = np.interp(size, np.append(0, np.sqrt(sizes)), np.append(0, cosines))
             rejected |= (best == lang) & (score < REJECT * usual)
@@ -134,6 +134,7 @@ def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Lang
     """Learn from (doc_id, text, lang); rows without a text with letters or without lang are passed over.
 
     A hash of the id picks about ``rows_per_language`` texts of each language.
+    With nothing to learn from, every text with letters is ``und`` and accepted.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text rlike '\\\\p{L}'")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
