@@ -32,7 +32,9 @@ def language_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
+    """Keep one document, the one with the smallest id, of each group of near copies, and one row of each that repeats."""
+    if not docs.groupBy("doc_id", F.xxhash64("text")).count().where("count > 1").isEmpty():
+        docs = stored(docs.dropDuplicates(["doc_id", "text"]))
     dropped = near_duplicates.near_duplicates(docs, shingle=5, percent=80).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
