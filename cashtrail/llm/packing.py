@@ -25,8 +25,8 @@ from cashtrail.llm.words import ALNUM, UNSPACED, Words, split_words
 
 #: Text bytes of one shard, and of one task.
 SHARD, TASK = 2_000_000, 16_000_000
-#: Rarest shared words of a seed that are looked up, and entries of the word cache.
-QUERY_WORDS, CACHE = 16, 3_000_000
+#: Entries of the word cache.
+CACHE = 3_000_000
 K1, B = 1.2, 0.75
 
 
@@ -126,19 +126,17 @@ class Index:
         norm = K1 * (1 - B + B * sizes / max(1, sizes.mean()))
         self.weight = idf[self.number] * often * (K1 + 1) / (often + norm[self.doc])
         shared = np.flatnonzero(df[self.number] > 1)
-        order = shared[np.lexsort((df[self.number[shared]], self.doc[shared]))]  # of each document, rarest first
-        first = np.searchsorted(self.doc[order], np.arange(n + 1))
-        self.query = [self.number[order[a:min(b, a + QUERY_WORDS)]] for a, b in zip(first, first[1:])]
+        shared = shared[np.argsort(self.doc[shared], kind="stable")]
+        self.query = np.split(self.number[shared], np.searchsorted(self.doc[shared], np.arange(1, n)))
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share rare words with the seed, best first."""
-        places = [np.arange(self.start[w], self.start[w + 1]) for w in self.query[seed]]
-        if not places:
-            return np.zeros(0, np.int64)
-        places = np.concatenate(places)
-        places = places[self.unused[self.doc[places]]]
-        found, at = np.unique(self.doc[places], return_inverse=True)
-        return found[np.argsort(-np.bincount(at, self.weight[places], len(found)), kind="stable")]
+        """Unused documents that share words with the seed, best first."""
+        first = self.start[self.query[seed]]
+        size = self.start[self.query[seed] + 1] - first
+        places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        score = np.bincount(self.doc[places], self.weight[places], len(self.unused))
+        found = np.flatnonzero(self.unused & (score > 0))
+        return found[np.argsort(-score[found], kind="stable")]
 
 
 def reading_order(index: Index) -> Iterator[tuple[int, bool]]:
