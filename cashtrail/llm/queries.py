@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtrail.llm import (
-    decontamination, fingerprints, language_id, licenses, main_text, near_duplicates, packing, repeated_passages, toxicity, warc,
+    decontamination, fingerprints, language_id, licenses, likelihood, main_text, near_duplicates, packing, repeated_passages,
+    resampling, toxicity, warc,
 )
 
 
@@ -95,3 +96,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.length(F.translate(F.decode("hits", "ISO-8859-1"), "\0", "")).cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("items") > 0).alias("contaminated"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from nine tenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", language_id.held_out("doc_id", 10, 0))
+    return likelihood.log_likelihood(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by how much they resemble the benchmark's texts, with the weight of each."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
