@@ -30,7 +30,7 @@ from cashtrail.llm.tables import groups, slices, stored
 from cashtrail.llm.words import UNSPACED, split_words
 
 #: Text bytes of a slice, and of those whose words make up one range.
-SLICE, RANGE = 4_000_000, 32_000_000
+SLICE, RANGE = 2_500_000, 32_000_000
 #: Words in one step of the lattice.
 WORDS = 20_000
 #: Passes that fit the weights of pieces, and how many pieces the vocabulary's own scores count for.
@@ -215,4 +215,4 @@ def log_likelihood(docs: DataFrame, vocabulary: str, memory: float = MEMORY) ->
     known = parts.where("cut < 0").drop("words", "seen").unionByName(answers, allowMissingColumns=True)
     out = f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     out_schema = docs.sparkSession.createDataFrame([], out).toArrow().schema
-    return known.repartition("slice").sortWithinPartitions("slice", "cut").mapInArrow(_score(totals, memory, out_schema), out)
+    return known.repartition(1 + size // (4 * SLICE), "slice").sortWithinPartitions("slice", "cut").mapInArrow(_score(totals, memory, out_schema), out)
