@@ -71,12 +71,12 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def order_value(orders: DataFrame, contracts: DataFrame, items: DataFrame) -> DataFrame:
-    """Per core order: contract terms and the value of its core lines (0 if none)."""
+def order_value(orders: DataFrame, contracts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per core order: contract terms and the value of its core lines (0 if none), from :func:`line_totals`."""
     terms = contracts.select("contract_id", "max_discount_pct", "sla_fulfillment_days",
                              "payment_terms_days")
-    return (orders.join(terms, "contract_id")
-            .join(line_totals(items), "order_id", "left")
+    return (orders.join(totals, "order_id", "left")
+            .join(terms, "contract_id")
             .select(
                 "order_id", "customer_id", "contract_id", "order_date", "discount_pct_applied",
                 "max_discount_pct", "sla_fulfillment_days", "promised_ship_date",
@@ -86,10 +86,10 @@ def order_value(orders: DataFrame, contracts: DataFrame, items: DataFrame) -> Da
             ))
 
 
-def shipment_value(shipments: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per core shipment of an order with lines: shipped vs the whole order's units/value."""
+def shipment_value(shipments: DataFrame, orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per core shipment of an order with lines: shipped vs the whole order's units/value, from :func:`line_totals`."""
     return (shipments.join(orders.select("order_id", "customer_id"), "order_id")
-            .join(line_totals(items), "order_id")
+            .join(totals, "order_id")
             .select(
                 "shipment_id", "order_id", "customer_id", "fulfillment_center", "ship_date",
                 "quantity_shipped",
@@ -334,11 +334,11 @@ def base_detections(core: dict[str, DataFrame], params: RunParams,
                     order_values: DataFrame | None = None, ship_values: DataFrame | None = None,
                     inv: DataFrame | None = None) -> DataFrame:
     """All ten rules in one layout (before recurrence and keys)."""
-    orders, items = core["orders"], core["order_items"]
+    orders, totals = core["orders"], line_totals(core["order_items"])
     if order_values is None:
-        order_values = order_value(orders, core["contracts"], items)
+        order_values = order_value(orders, core["contracts"], totals)
     if ship_values is None:
-        ship_values = shipment_value(core["shipments"], orders, items)
+        ship_values = shipment_value(core["shipments"], orders, totals)
     if inv is None:
         inv = invoice_facts(core["invoices"], core["payments"], orders)
     parts = [

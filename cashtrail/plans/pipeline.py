@@ -14,6 +14,7 @@ import hashlib
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +29,11 @@ from cashtrail.operators import tickets as ticket_ops
 from cashtrail.operators.staging import stage_table
 from cashtrail.params import RunParams
 from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS, read_case_updates, read_raw, source_path
-from cashtrail.sources.store import LayerStore, input_fingerprint, shared_work_dir
+from cashtrail.sources.store import LayerStore, input_bytes, input_fingerprint, shared_work_dir
 
 # Version of the stored table layouts; part of every store folder name, so a
 # release that changes a layout never reuses tables written by an older one.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 
 def _code_digest() -> str:
@@ -53,6 +54,11 @@ CODE_DIGEST = _code_digest()
 # these parents' core keys inside its own plan instead of waiting for them.
 MASTER_TABLES = ("customers", "contracts", "products")
 
+# Core tables kept in buckets, by the key that most joins on them use.
+BUCKETED = {"orders": "order_id", "order_items": "order_id", "shipments": "order_id", "invoices": "invoice_id", "payments": "invoice_id"}
+# Bytes of extracts for one bucket, and limits to the number of buckets.
+BUCKET_BYTES, FEWEST_BUCKETS, MOST_BUCKETS = 128 << 20, 8, 1 << 16
+
 # Raw tables each staging table reads.
 STAGING_INPUTS = {
     "order_items": ("order_items", "products"),
@@ -133,8 +139,15 @@ class OrderToCash:
         builds += [self.order_values, self.shipment_values, self.invoice_facts]
         self.concurrently(builds)
 
-    def _stored(self, layer: str, table: str, build) -> DataFrame:
-        return self._once((layer, table), lambda: self.store.write(build(), layer, table))
+    def _stored(self, layer: str, table: str, build, key: str | None = None) -> DataFrame:
+        return self._once((layer, table), lambda: self.store.write(build(), layer, table, key, self.buckets if key else 0))
+
+    @cached_property
+    def buckets(self) -> int:
+        """Buckets of this run's tables: all have the same number, which follows the size of the extracts."""
+        size = 0 if self.raw_tables is not None else input_bytes(
+            self.spark, [source_path(self.source_dir, t, kind) for t in RAW_COLUMNS for kind in ("parquet", "csv")])
+        return min(MOST_BUCKETS, FEWEST_BUCKETS + size // BUCKET_BYTES)
 
     # ------------------------------------------------------------ raw / staging / core
     def raw(self, table: str) -> DataFrame:
@@ -167,20 +180,23 @@ class OrderToCash:
         return core_ops.classify(table, self.staging(table), self._parents(table))
 
     def core(self, table: str) -> DataFrame:
-        return self._stored("core", table,
-                            lambda: core_ops.core_columns(table, self.classified(table)))
+        return self._stored("core", table, lambda: core_ops.core_columns(table, self.classified(table)), BUCKETED.get(table))
 
     def core_tables(self) -> dict[str, DataFrame]:
         return {t: self.core(t) for t in ENTITIES}
 
     # ------------------------------------------------------------ shared aggregates
+    def line_totals(self) -> DataFrame:
+        """Lines, units and value of every order; order lines are summed only here."""
+        return self._stored("analytics", "line_totals", lambda: det.line_totals(self.core("order_items")), "order_id")
+
     def order_values(self) -> DataFrame:
         return self._stored("analytics", "order_value", lambda: det.order_value(
-            self.core("orders"), self.core("contracts"), self.core("order_items")))
+            self.core("orders"), self.core("contracts"), self.line_totals()))
 
     def shipment_values(self) -> DataFrame:
         return self._stored("analytics", "shipment_value", lambda: det.shipment_value(
-            self.core("shipments"), self.core("orders"), self.core("order_items")))
+            self.core("shipments"), self.core("orders"), self.line_totals()))
 
     def invoice_facts(self) -> DataFrame:
         return self._stored("analytics", "invoice_facts", lambda: det.invoice_facts(

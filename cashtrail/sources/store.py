@@ -5,7 +5,9 @@ back, which cuts the lineage: a lost executor re-reads a finished table instead
 of recomputing the chain from the raw extracts.  Writes never overwrite or
 delete anything: every attempt goes to a fresh ``attempt=<id>`` folder and a
 table counts as written only once Spark's commit marker (``_SUCCESS``) is
-there, so a table is visible whole or not at all.  A store is rooted at a
+there, so a table is visible whole or not at all.  Tables that are joined on one
+key again and again can be written in buckets of it: rows with equal keys then lie in
+the same numbered file of every table, and such joins and groupings need no shuffle.  A store is rooted at a
 folder derived from the input files and the run parameters, so a restarted run
 over the same inputs finds and reuses the tables it already finished, while
 changed inputs get a fresh root.
@@ -56,6 +58,12 @@ def input_fingerprint(spark: SparkSession, paths: list[str], extra: str = "") ->
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
 
 
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files and folders among ``paths`` that exist."""
+    found = [_jvm_path(spark, path) for path in paths]
+    return sum(fs.getContentSummary(p).getLength() for p, fs in found if fs.exists(p))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a fresh folder in the shared work folder and read it back.
 
@@ -68,6 +76,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def _catalogue_name(path: str) -> str:
+    """Name in Spark's catalogue of a bucketed table, from the id of the attempt that wrote it."""
+    return f"cashtrail_{path.rpartition('=')[2].partition('.')[0]}"
+
+
 class LayerStore:
     """Write-once Parquet tables under ``root/<layer>/<table>/attempt=<id>``."""
 
@@ -93,13 +106,31 @@ class LayerStore:
         path = self.complete_path(layer, table)
         if path is None:
             raise FileNotFoundError(f"{layer}.{table} has not been written under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def write(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Write ``df`` unless a finished copy exists; return the stored table."""
+        _, *buckets = path.rpartition("/")[2].split(".")
+        return self._bucketed(path, *buckets) if buckets else self.spark.read.parquet(path)
+
+    def _bucketed(self, path: str, key: str, buckets: str) -> DataFrame:
+        """A bucketed table; Spark knows buckets through its catalogue only, so a new application enters the folder again."""
+        name = _catalogue_name(path)
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(path).schema)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                           f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'")
+        return self.spark.table(name)
+
+    def write(self, df: DataFrame, layer: str, table: str, key: str | None = None, buckets: int = 0) -> DataFrame:
+        """Write ``df`` unless a finished copy exists; return the stored table.
+
+        With ``key``, rows go to ``buckets`` files by the hash of that column, sorted by it.
+        """
         if not self.has(layer, table):
             target = f"{self.table_dir(layer, table)}/attempt={uuid.uuid4().hex}"
-            df.write.mode("errorifexists").parquet(target)
+            if key:
+                target += f".{key}.{buckets}"
+                (df.repartition(buckets, key).write.mode("errorifexists").format("parquet").bucketBy(buckets, key).sortBy(key)
+                 .option("path", target).saveAsTable(_catalogue_name(target)))
+            else:
+                df.write.mode("errorifexists").parquet(target)
         return self.read(layer, table)
 
     def read_all(self, layer: str, table: str) -> DataFrame | None:

@@ -50,7 +50,7 @@ def test_partial_shipment_two_shipments_and_rounding(spark):
     ships = _ships(spark, [("S1", "O1", "FC", dt.date(2026, 6, 2), D("2"), "partial"),
                            ("S2", "O1", "FC", dt.date(2026, 6, 3), D("1"), "partial"),
                            ("S3", "O2", "FC", dt.date(2026, 6, 3), D("1"), "shipped")])  # O2 has no lines
-    rows = det.detect_partial_shipment(det.shipment_value(ships, orders, items)).collect()
+    rows = det.detect_partial_shipment(det.shipment_value(ships, orders, det.line_totals(items))).collect()
     got = {r.source_record_id: r.gross_exposure for r in rows}
     # 100.01 * 1/3 = 33.336..., 100.01 * 2/3 = 66.673...
     assert got == {"S1": D("33.34"), "S2": D("66.67")}
@@ -70,7 +70,7 @@ def test_missing_invoice_one_row_per_ship_day(spark):
     contracts = spark.createDataFrame([("K1", "C1", D("5.00"), 3, 30)], "contract_id string, customer_id string, "
                                       "max_discount_pct decimal(8,2), sla_fulfillment_days int, "
                                       "payment_terms_days int")
-    values = det.order_value(orders, contracts, items)
+    values = det.order_value(orders, contracts, det.line_totals(items))
     rows = det.detect_missing_invoice(values, ships, invoices, P).collect()
     got = sorted((r.source_record_id, r.detected_date, r.gross_exposure) for r in rows)
     assert got == [("O1", dt.date(2026, 6, 9), D("15.00")), ("O1", dt.date(2026, 8, 31), D("15.00")),
