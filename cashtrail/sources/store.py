@@ -133,6 +133,21 @@ class LayerStore:
                 df.write.mode("errorifexists").parquet(target)
         return self.read(layer, table)
 
+    def write_parts(self, df: DataFrame, layer: str, table: str, by: str) -> None:
+        """Write ``df`` in folders by the values of column ``by``, unless a finished copy exists."""
+        if not self.has(layer, table):
+            df.repartition(by).write.mode("errorifexists").partitionBy(by).parquet(f"{self.table_dir(layer, table)}/attempt={uuid.uuid4().hex}")
+
+    def has_parts(self, layer: str, table: str) -> bool:
+        """Whether a table written in folders has any row."""
+        pattern, fs = _jvm_path(self.spark, f"{self.complete_path(layer, table)}/*=*")
+        return bool(fs.globStatus(pattern))
+
+    def tables(self, layer: str) -> list[str]:
+        """Names of the layer's finished tables, sorted."""
+        pattern, fs = _jvm_path(self.spark, f"{self.root}/{layer}/*/attempt=*/_SUCCESS")
+        return sorted({st.getPath().getParent().getParent().getName() for st in fs.globStatus(pattern) or ()})
+
     def read_all(self, layer: str, table: str) -> DataFrame | None:
         """Union of every finished part of an append-only table, or None."""
         pattern, fs = _jvm_path(self.spark, f"{self.table_dir(layer, table)}/part=*/_SUCCESS")
