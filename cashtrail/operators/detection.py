@@ -16,6 +16,7 @@ most one row per calendar day to the window and is never one giant task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -145,7 +146,7 @@ def _stamp(df: DataFrame, name: str, record: str, date: Column, gross: Column,
     )
 
 
-def detect_unauthorized_discount(order_values: DataFrame) -> DataFrame:
+def detect_unauthorized_discount(order_values: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     over = order_values.where(F.col("discount_pct_applied") > F.col("max_discount_pct"))
     excess = F.col("discount_pct_applied") - F.col("max_discount_pct")
     value = F.round(F.col("order_value") * excess * F.lit(0.01).cast("decimal(3,2)"), 2)
@@ -153,7 +154,7 @@ def detect_unauthorized_discount(order_values: DataFrame) -> DataFrame:
         "Applied discount %s%% is above the contract ceiling of %s%% on an order worth %s.",
         F.col("discount_pct_applied").cast("string"), F.col("max_discount_pct").cast("string"),
         money_text("order_value"))
-    return _stamp(over, "Unauthorized discount", "order_id", F.col("order_date"), value, value, evidence)
+    return _stamp(over, "Unauthorized discount", "order_id", F.col("order_date"), value, value, evidence, *keep)
 
 
 def _price_mismatch_spec(params: RunParams) -> dict:
@@ -166,11 +167,11 @@ def _price_mismatch_spec(params: RunParams) -> dict:
                                          money_text(diff)))
 
 
-def detect_price_mismatch(inv: DataFrame, params: RunParams | None = None) -> DataFrame:
-    return _from_spec(inv, _price_mismatch_spec(params or RunParams()))
+def detect_price_mismatch(inv: DataFrame, params: RunParams | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    return _from_spec(inv, _price_mismatch_spec(params or RunParams()), keep)
 
 
-def detect_late_fulfillment(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+def detect_late_fulfillment(shipments: DataFrame, orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     s = shipments.join(orders.select("order_id", "customer_id", "promised_ship_date"), "order_id")
     late = s.where(F.col("ship_date") > F.col("promised_ship_date"))
     days = F.datediff("ship_date", "promised_ship_date")
@@ -179,10 +180,10 @@ def detect_late_fulfillment(shipments: DataFrame, orders: DataFrame) -> DataFram
                                F.col("ship_date").cast("string"), days,
                                F.col("promised_ship_date").cast("string"))
     return _stamp(late, "Late fulfillment", "shipment_id", F.col("ship_date"), zero, zero, evidence,
-                  days.cast("int").alias("days_late"))
+                  days.cast("int").alias("days_late"), *keep)
 
 
-def detect_partial_shipment(ship_values: DataFrame) -> DataFrame:
+def detect_partial_shipment(ship_values: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     short = ship_values.where(F.col("quantity_shipped") < F.col("ordered_quantity"))
     value = F.when(F.col("ordered_quantity") == 0, F.lit(0)).otherwise(half_up_ratio(
         "CAST(order_value AS DECIMAL(18,2)) * CAST(ordered_quantity - quantity_shipped AS DECIMAL(18,2))",
@@ -190,7 +191,7 @@ def detect_partial_shipment(ship_values: DataFrame) -> DataFrame:
     evidence = F.format_string("Shipped %s of %s ordered units; the missing share is worth %s.",
                                F.col("quantity_shipped").cast("string"),
                                F.col("ordered_quantity").cast("string"), money_text(value))
-    return _stamp(short, "Partial shipment", "shipment_id", F.col("ship_date"), value, value, evidence)
+    return _stamp(short, "Partial shipment", "shipment_id", F.col("ship_date"), value, value, evidence, *keep)
 
 
 def _underbilling_spec(params: RunParams) -> dict:
@@ -203,8 +204,8 @@ def _underbilling_spec(params: RunParams) -> dict:
                                          money_text(diff)))
 
 
-def detect_underbilling(inv: DataFrame, params: RunParams | None = None) -> DataFrame:
-    return _from_spec(inv, _underbilling_spec(params or RunParams()))
+def detect_underbilling(inv: DataFrame, params: RunParams | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    return _from_spec(inv, _underbilling_spec(params or RunParams()), keep)
 
 
 def detect_missing_invoice(order_values: DataFrame, shipments: DataFrame, invoices: DataFrame,
@@ -256,8 +257,8 @@ def _partial_payment_spec(params: RunParams) -> dict:
                 extra=[F.col("total_paid").cast("decimal(18,2)").alias("total_paid")])
 
 
-def detect_partial_payment(inv: DataFrame, params: RunParams | None = None) -> DataFrame:
-    return _from_spec(inv, _partial_payment_spec(params or RunParams()))
+def detect_partial_payment(inv: DataFrame, params: RunParams | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    return _from_spec(inv, _partial_payment_spec(params or RunParams()), keep)
 
 
 def _overdue_payment_spec(params: RunParams) -> dict:
@@ -279,8 +280,8 @@ def _overdue_payment_spec(params: RunParams) -> dict:
                 recoverable=F.when(short, balance).otherwise(F.lit(0)), evidence=evidence)
 
 
-def detect_overdue_payment(inv: DataFrame, params: RunParams | None = None) -> DataFrame:
-    return _from_spec(inv, _overdue_payment_spec(params or RunParams()))
+def detect_overdue_payment(inv: DataFrame, params: RunParams | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    return _from_spec(inv, _overdue_payment_spec(params or RunParams()), keep)
 
 
 def _duplicate_payment_spec(params: RunParams) -> dict:
@@ -293,17 +294,17 @@ def _duplicate_payment_spec(params: RunParams) -> dict:
                 extra=[F.col("payment_count").cast("bigint").alias("payment_count")])
 
 
-def detect_duplicate_payment(inv: DataFrame, params: RunParams | None = None) -> DataFrame:
-    return _from_spec(inv, _duplicate_payment_spec(params or RunParams()))
+def detect_duplicate_payment(inv: DataFrame, params: RunParams | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    return _from_spec(inv, _duplicate_payment_spec(params or RunParams()), keep)
 
 
 INVOICE_RULE_SPECS = (_price_mismatch_spec, _underbilling_spec, _partial_payment_spec,
                       _overdue_payment_spec, _duplicate_payment_spec)
 
 
-def _from_spec(df: DataFrame, spec: dict) -> DataFrame:
+def _from_spec(df: DataFrame, spec: dict, keep: Sequence[str] = ()) -> DataFrame:
     return _stamp(df.where(spec["cond"]), spec["name"], spec["record"], spec["date"], spec["gross"],
-                  spec["recoverable"], spec["evidence"], *spec.get("extra", []))
+                  spec["recoverable"], spec["evidence"], *spec.get("extra", []), *keep)
 
 
 def invoice_detections(inv: DataFrame, params: RunParams) -> DataFrame:
