@@ -20,7 +20,7 @@ LEGAL_FORMS = ("inc", "incorporated", "llc", "ltd", "co", "corp", "gmbh", "sa")
 
 def normalised_name(name) -> Column:
     c = F.col(name) if isinstance(name, str) else name
-    cleaned = F.regexp_replace(F.replace(F.lower(c), F.lit("ß"), F.lit("ss")), r"[^\p{L}\p{M}\p{N} ]", "")
+    cleaned = F.regexp_replace(F.replace(F.lower(c), F.lit("ß"), F.lit("ss")), r"[^\p{L}\p{M}\p{Nd} ]", "")
     words = F.filter(F.split(cleaned, " "), lambda w: (w != F.lit("")) & ~w.isin(*LEGAL_FORMS))
     return F.array_join(words, " ")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cashtrail.catalog import ACTIVE_STATUSES, CLOSED_STATUSES, STATUSES
 from cashtrail.functions.hashing import TWO_POW_32, hash_bucket, hash_days, hash_int, hash_unit
 from cashtrail.functions.parsing import blank_to_null
+from cashtrail.operators.detection import half_up_ratio
 
 # Cumulative thresholds of the simulated status draw.
 OUTCOME_THRESHOLDS = ((0.68, "Resolved"), (0.78, "Dismissed"), (0.90, "Investigating"))
@@ -44,9 +45,8 @@ def simulate_outcomes(cases: DataFrame, catalogue: DataFrame) -> DataFrame:
     h2 = hash_int("detection_key", "-time").cast("decimal(12,0)")
     two32 = F.lit(TWO_POW_32).cast("decimal(12,0)")
     # recoverable * (base + h2 / 2^32 * spread), kept exact until the final rounding.
-    share_num = F.col("recovery_base") * two32 + h2 * F.col("recovery_spread")
-    recovered = F.round(F.col("estimated_recoverable") * share_num / two32, 2)
-    c = c.withColumn("status", status)
+    c = c.withColumns({"status": status, "share": F.col("recovery_base") * two32 + h2 * F.col("recovery_spread")})
+    recovered = half_up_ratio("estimated_recoverable * share", str(TWO_POW_32))
     reason = F.lit(None).cast("string")
     action = F.lit(None).cast("string")
     for st, (r, a) in OUTCOME_TEXT.items():

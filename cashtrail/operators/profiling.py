@@ -1,8 +1,7 @@
 """Profiles of the master data and order flow (shares, distributions, ranges).
 
-Exact medians are computed without collecting a group's values: rows are
-ranked within their group by distributed sorting, and only the one or two
-middle ranks of each group are kept and averaged.
+Exact medians are selected, not sorted for: approximate quantiles narrow each
+group down to the few values near its middle.
 """
 
 from __future__ import annotations
@@ -12,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashtrail.operators.ordering import split_group_number
+#: Approximate quantiles are off by one part in so many at most.
+QUANTILE_ACCURACY = 5000
 
 
 def _union(frames):
@@ -38,16 +38,26 @@ def prof_value_share(core: dict[str, DataFrame]) -> DataFrame:
 
 
 def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
-    """(group, median) with the mean of the two middle values for even counts."""
-    v = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull())
-    ranked = split_group_number(v, ["_g"], ["_v"], "_r")
-    counts = v.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    middle = ranked.join(counts, ranked["_g"].eqNullSafe(counts["_g"])).where(
-        (F.col("_r") == lo) | (F.col("_r") == hi)).select(ranked["_g"], "_v")
-    return middle.groupBy("_g").agg(F.avg("_v").alias("median")).withColumnRenamed("_g", group)
+    """(group, median) with the mean of the two middle values for even counts.
+
+    Nothing is sorted as a whole: approximate quantiles close to the middle bound the
+    median from both sides.  Values below them are only counted, values above left out, and
+    the few between, counted by value, are gone through in order.
+    """
+    v = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    near = 2 / QUANTILE_ACCURACY  # twice the largest error of the quantiles
+    bounds = v.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", [0.5 - near, 0.5 + near], QUANTILE_ACCURACY).alias("_b"))
+    bounds = bounds.select(F.col("_g").alias("_h"), "_n", F.col("_b")[0].alias("_low"), F.col("_b")[1].alias("_high"))
+    middle = v.join(bounds, v["_g"].eqNullSafe(bounds["_h"])).where("_v <= _high").groupBy(
+        "_g", "_n", F.when(F.col("_v") >= F.col("_low"), F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    so_far = Window.partitionBy("_g").orderBy(F.asc_nulls_first("_v"))  # one row for each value near the middle
+    middle = middle.withColumn("_until", F.sum("_c").over(so_far))
+
+    def has(rank):
+        return ((F.col("_until") >= rank) & (F.col("_until") - F.col("_c") < rank)).cast("int")
+
+    hits = has(F.floor((F.col("_n") + 1) / 2)) + has(F.ceil((F.col("_n") + 1) / 2))
+    return middle.groupBy(F.col("_g").alias(group)).agg((F.sum(F.col("_v") * hits) / 2).alias("median"))
 
 
 def describe(df: DataFrame, measure: str, group: str, value: str) -> DataFrame:

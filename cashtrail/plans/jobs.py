@@ -365,8 +365,7 @@ def exception_type_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def action_queue(spark: SparkSession, source_dir: str, status: str = "All", band: str = "All",
                  type_: str = "All") -> DataFrame:
-    p = pipeline_for(spark, source_dir)
-    return serving.action_queue(p.current_cases(), p.core("customers"), status, band, type_)
+    return pipeline_for(spark, source_dir).queue(status, band, type_)
 
 
 def action_queue_page(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -380,7 +379,7 @@ def case_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def open_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
-    return serving.open_worklist(_current(spark, source_dir))
+    return pipeline_for(spark, source_dir).worklist()
 
 
 def status_exposure(spark: SparkSession, source_dir: str) -> DataFrame:

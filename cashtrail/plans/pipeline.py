@@ -25,10 +25,11 @@ from cashtrail.operators import detection as det
 from cashtrail.operators import evaluation as eval_ops
 from cashtrail.operators import factors as factor_ops
 from cashtrail.operators import outcomes as outcome_ops
+from cashtrail.operators import serving as serving_ops
 from cashtrail.operators import tickets as ticket_ops
 from cashtrail.operators.staging import stage_table
 from cashtrail.params import RunParams
-from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS, read_case_updates, read_raw, source_path
+from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS, found_source, read_case_updates, read_raw, source_path
 from cashtrail.sources.store import LayerStore, input_bytes, input_fingerprint, shared_work_dir
 
 # Version of the stored table layouts; part of every store folder name, so a
@@ -275,7 +276,7 @@ class OrderToCash:
 
     def evidence(self) -> DataFrame:
         return self._stored("analytics", "exception_evidence", lambda: case_ops.build_evidence(
-            self.cases(), self.catalogue()))
+            self.cases(), self.catalogue()), "detection_key")
 
     def order_dimensions(self) -> DataFrame:
         return self._stored("analytics", "order_dimensions", lambda: factor_ops.order_dimensions(
@@ -283,7 +284,7 @@ class OrderToCash:
 
     def case_factors(self) -> DataFrame:
         return self._stored("analytics", "case_contributing_factors", lambda: factor_ops.case_factors(
-            self.cases(), self.order_dimensions(), self.core("invoices"), self.core("shipments")))
+            self.cases(), self.order_dimensions(), self.core("invoices"), self.core("shipments")), "detection_key")
 
     def factor_summary(self) -> DataFrame:
         return self._stored("analytics", "contributing_factor_summary", lambda: factor_ops.factor_summary(
@@ -307,7 +308,7 @@ class OrderToCash:
     def current_cases(self) -> DataFrame:
         """Simulated outcomes with the analysts' updates merged on top."""
         return self._stored("analytics", "exception_cases_current", lambda: outcome_ops.apply_updates(
-            self.simulated_cases(), self.case_updates()))
+            self.simulated_cases(), self.case_updates()), "detection_key")
 
     def tickets(self) -> DataFrame:
         """Hand-off tickets after appending those the update feed requests (idempotent)."""
@@ -320,15 +321,28 @@ class OrderToCash:
             return self.state.read_all(layer, table)
         return self._once(("analytics", "exception_tickets"), build)
 
+    # ------------------------------------------------------------ queues
+    def queue(self, status: str = "All", band: str = "All", type_: str = "All") -> DataFrame:
+        """The ranked action queue for these filters; sorted and stored by the first call only."""
+        name = "action_queue_" + hashlib.sha256(f"{status}~{band}~{type_}".encode()).hexdigest()[:12]
+        return self._stored("analytics", name, lambda: serving_ops.action_queue(
+            self.current_cases(), self.core("customers"), status, band, type_))
+
+    def worklist(self) -> DataFrame:
+        """Active cases in priority order, stored like the queue."""
+        return self._stored("analytics", "open_worklist", lambda: serving_ops.open_worklist(self.current_cases()))
 
     # ------------------------------------------------------------ streams
+    def _stream_source(self, table: str) -> str:
+        return found_source(self.spark, self.source_dir, table) or source_path(self.source_dir, table)
+
     def payment_stream(self) -> str:
         """Consume the payment extract as a stream (once per pipeline); return its state folder."""
         from cashtrail.streaming.payments import run_payment_stream
 
         state = f"{self.state.root}/streams/payments"
         self._once(("stream", "payments"), lambda: run_payment_stream(
-            self.spark, source_path(self.source_dir, "payments"), state))
+            self.spark, self._stream_source("payments"), state))
         return state
 
     def shipment_stream(self) -> str:
@@ -336,7 +350,7 @@ class OrderToCash:
 
         state = f"{self.state.root}/streams/shipments"
         self._once(("stream", "shipments"), lambda: run_shipment_stream(
-            self.spark, source_path(self.source_dir, "shipments"), state))
+            self.spark, self._stream_source("shipments"), state))
         return state
 
 

@@ -1,6 +1,6 @@
 , m AS (
     SELECT customer_id, region, segment,
-           array_to_string(list_filter(string_split(regexp_replace(replace(lower(customer_name), 'ß', 'ss'), '[^\p{L}\p{M}\p{N} ]', '', 'g'), ' '),
+           array_to_string(list_filter(string_split(regexp_replace(replace(lower(customer_name), 'ß', 'ss'), '[^\p{L}\p{M}\p{Nd} ]', '', 'g'), ' '),
                                        lambda w: w <> '' AND w NOT IN ('inc', 'incorporated', 'llc', 'ltd', 'co', 'corp', 'gmbh', 'sa')), ' ') AS norm_name
     FROM stg_customers WHERE source_row_number = 1 AND customer_name IS NOT NULL
       AND region IS NOT NULL AND segment IS NOT NULL

@@ -19,8 +19,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cashtrail.sources.raw import _jvm_path, path_exists, text_schema
+from cashtrail.sources.raw import CSV_FORMAT, RAW_COLUMNS, _jvm_path, path_exists, text_schema
 
 
 def _committed(spark: SparkSession, epoch_dir: str) -> bool:
@@ -33,8 +34,8 @@ def land_stream(spark: SparkSession, source: str, table: str, state_dir: str,
                 files_per_batch: int | None = None) -> None:
     """Consume every available file of ``table`` rows under ``source`` into ``state_dir``.
 
-    ``source`` is a file or a folder; files are also found in subfolders (e.g. one
-    folder per delivery).  ``file_glob`` narrows them down by name, and
+    ``source`` is a file or a folder, of CSV if its name ends so and else of Parquet; files are
+    also found in subfolders (e.g. one folder per delivery).  ``file_glob`` narrows them down by name, and
     ``files_per_batch`` bounds a micro-batch (default: all there is).  Rows matching ``reject`` go to ``state_dir/quarantine`` instead of
     ``state_dir/landed``.  Runs with an available-now trigger: it processes
     what is there in micro-batches and stops; running it again later picks up
@@ -45,8 +46,12 @@ def land_stream(spark: SparkSession, source: str, table: str, state_dir: str,
     options = {"pathGlobFilter": file_glob, "maxFilesPerTrigger": files_per_batch}
     stream = (spark.readStream.schema(text_schema(table))
               .option("recursiveFileLookup", True)
-              .options(**{k: v for k, v in options.items() if v is not None})
-              .parquet(source))
+              .options(**{k: v for k, v in options.items() if v is not None}))
+    if source.endswith(".csv"):
+        stream = stream.options(header=True, multiLine=True, **CSV_FORMAT).csv(source)
+        stream = stream.select(*[F.nullif(c, F.lit("")).alias(c) for c in stream.columns])
+    else:
+        stream = stream.parquet(source)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         targets = {"landed": batch, "quarantine": None}
@@ -67,6 +72,13 @@ def land_stream(spark: SparkSession, source: str, table: str, state_dir: str,
     query.awaitTermination()
 
 
+def first_copies(rows: DataFrame, table: str) -> DataFrame:
+    """One row per key of a table: the copy first in order of all columns, NULL last as in staging."""
+    key, *others = RAW_COLUMNS[table]
+    least = F.min(F.struct(*[F.struct(F.col(c).isNull(), F.col(c).alias("v")) for c in others])).alias("r")
+    return rows.groupBy(key).agg(least).select(key, *[F.col(f"r.col{i}.v").alias(c) for i, c in enumerate(others, 1)])
+
+
 def landed(spark: SparkSession, state_dir: str, table: str, kind: str = "landed") -> DataFrame:
     """All committed epochs of a landed stream (empty frame if none yet)."""
     pattern, fs = _jvm_path(spark, f"{state_dir}/{kind}/epoch=*/attempt=*/_SUCCESS")

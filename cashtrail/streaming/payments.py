@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtrail.functions.parsing import DATE_PATTERN, NUMBER_PATTERN, safe_date, safe_numeric
-from cashtrail.sources.raw import RAW_COLUMNS
-from cashtrail.streaming.landing import land_stream, landed
+from cashtrail.streaming.landing import first_copies, land_stream, landed
 
 
 def malformed_payment() -> Column:
@@ -32,11 +31,7 @@ def run_payment_stream(spark: SparkSession, source: str, state_dir: str,
 
 def unique_payments(landed_rows: DataFrame) -> DataFrame:
     """One typed row per payment id: the copy first in order of all columns."""
-    cols = RAW_COLUMNS["payments"]
-    first = (landed_rows.groupBy("payment_id")
-             .agg(F.min(F.struct(*[F.col(c) for c in cols[1:]])).alias("r"))
-             .select("payment_id", "r.*"))
-    return first.select("payment_id", "invoice_id", safe_date("payment_date").alias("payment_date"),
+    return first_copies(landed_rows, "payments").select("payment_id", "invoice_id", safe_date("payment_date").alias("payment_date"),
                         safe_numeric("payment_amount", 16, 2).alias("payment_amount"))
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashtrail.functions.parsing import blank_to_null, safe_date, safe_numeric
-from cashtrail.sources.raw import RAW_COLUMNS
-from cashtrail.streaming.landing import land_stream, landed
+from cashtrail.streaming.landing import first_copies, land_stream, landed
 
 
 def run_shipment_stream(spark: SparkSession, source: str, state_dir: str,
@@ -21,11 +20,7 @@ def run_shipment_stream(spark: SparkSession, source: str, state_dir: str,
 
 def late_shipments(landed_rows: DataFrame, core_orders: DataFrame) -> DataFrame:
     """Shipments after their order's promised date (one row per shipment id)."""
-    cols = RAW_COLUMNS["shipments"]
-    first = (landed_rows.where(F.col("shipment_id").isNotNull())
-             .groupBy("shipment_id")
-             .agg(F.min(F.struct(*[F.struct(F.col(c).isNull(), F.col(c).alias("v")) for c in cols[1:]])).alias("r"))
-             .select("shipment_id", *[F.col(f"r.col{i}.v").alias(c) for i, c in enumerate(cols[1:], 1)]))
+    first = first_copies(landed_rows.where(F.col("shipment_id").isNotNull()), "shipments")
     typed = first.select("shipment_id", "order_id", blank_to_null("fulfillment_center").alias("fulfillment_center"),
                          blank_to_null("status").alias("status"), safe_date("ship_date").alias("ship_date"),
                          safe_numeric("quantity_shipped", 14, 2).alias("quantity_shipped"))

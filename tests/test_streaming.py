@@ -36,6 +36,24 @@ def test_payment_ledger_any_order_and_restart(spark, sf_small):
     assert quarantined == raw.where(pay_stream.malformed_payment()).count()
 
 
+def test_streams_read_csv_extracts_like_parquet(spark, sf_small):
+    from cashtrail.plans import jobs
+    from cashtrail.sources.raw import RAW_COLUMNS, write_extracts_csv
+
+    folder = tempfile.mkdtemp(prefix="csv-extracts-")
+    write_extracts_csv({t: read_raw(spark, sf_small, t) for t in RAW_COLUMNS}, folder)
+    for query in (jobs.stream_payment_ledger, jobs.stream_duplicate_payment_alerts, jobs.stream_late_shipment_alerts):
+        got, want = (sorted(map(repr, query(spark, f).drop("alerted_at").collect())) for f in (folder, sf_small))
+        assert got == want and got
+
+
+def test_differing_copies_of_a_payment(spark):
+    # Made-up copies of one payment: values come before NULL, as in staging.
+    rows = [("P1", None, "2026-01-02", "5.00", "posted"), ("P1", "I1", "2026-01-03", "7.00", "posted")]
+    landed = spark.createDataFrame(rows, "payment_id string, invoice_id string, payment_date string, payment_amount string, status string")
+    assert pay_stream.unique_payments(landed).first().invoice_id == "I1"
+
+
 def test_duplicate_payment_alerts_once(spark, sf_small):
     raw = read_raw(spark, sf_small, "payments")
     payments = pay_stream.unique_payments(raw.where(~pay_stream.malformed_payment()))
