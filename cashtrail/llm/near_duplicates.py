@@ -145,7 +145,9 @@ def _links(size: int, percent: int):
             group = group.sort_by("doc_id")
             ids = group.column("doc_id").to_numpy()
             parts = (part for batch in group.to_batches() for part in slices(batch, "text"))
-            root = linked([s for part in parts for s in shingle_sets(part.column("text"), size)], percent)
+            sets = [s for part in parts for s in shingle_sets(part.column("text"), size)]
+            some = np.array([len(s) > 0 for s in sets])  # rows that share an id with others may have no words
+            ids, root = ids[some], linked([s for s in sets if len(s)], percent)
             other = root != np.arange(len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[root[other]])], names=["a", "b"])
     return run

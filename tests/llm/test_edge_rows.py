@@ -138,3 +138,18 @@ def test_main_text():
     assert main_text.main_text(page.replace("article", "div")) == main_text.main_text(page)
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<script>x</script>") == ""
     assert main_text.main_text("plain words") == "plain words"
+
+
+def test_near_duplicates_with_an_id_that_has_words_once(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text), (2, f"{text} more"), (2, None), (3, ""), (3, text)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got if r.n_shingles} == {1}
+
+
+def test_many_small_archives_are_read_by_several_tasks(spark):
+    folder = warc.archive_folder(spark)
+    pages = spark.range(64).selectExpr("id AS page_id", "'u' AS url", "cast(id AS string) AS html").repartition(32)
+    records = warc.read_archives(warc.write_archives(pages, folder), folder)
+    assert records.count() == 64
+    assert records.rdd.getNumPartitions() >= 4
