@@ -25,6 +25,8 @@ from cashtrail.llm.tables import stored
 from cashtrail.sources.store import shared_work_dir
 
 ARCHIVE_BYTES = 64_000_000  # compressed, about
+#: Archives that a task reads at most, about, however small they are.
+READ_FILES = 8
 READ_BYTES = 1 << 20
 _DATE = "2026-01-01T00:00:00Z"  # pages carry no time of their own
 
@@ -158,7 +160,8 @@ def read_archives(archives: DataFrame, folder: str, payload: bool = False) -> Da
                         ("record_type", pa.string()), ("refers_to", pa.int64()), *([("payload", pa.binary())] if payload else [])])
     kinds = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
              + ", payload binary" * payload)
-    return archives.repartition("file").mapInArrow(run, kinds)
+    files, size = archives.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    return archives.repartition(1 + files // READ_FILES + size // ARCHIVE_BYTES).mapInArrow(run, kinds)
 
 
 def _number(urn: str) -> int | None:
