@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ class WordTokenizer:
         self.mark_id, mark = min(self.tokenizer.get_added_tokens_decoder().items())
         self.mark = mark.content
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        #: Special tokens stand for themselves only as they are written; in other letters they are text.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that close a run of letters or signs
         if suffix:
@@ -89,6 +92,16 @@ class WordTokenizer:
         self.first, self.size = np.insert(self.first, at, first[order]), np.insert(self.size, at, size[order])
         self.code = np.insert(self.code, at, codes[order])
 
+    def written_otherwise(self, texts: pa.Array) -> dict[int, np.ndarray]:
+        """Ids of those texts that have a special token in other letters, such as capitals."""
+        found = {}
+        for token in self.special:
+            for i in np.flatnonzero(pc.match_substring(texts.fill_null(""), token, ignore_case=True)).tolist():
+                text = texts[i].as_py()
+                if i not in found and text.lower().count(token) > text.count(token):
+                    found[i] = self._encode(text)
+        return found
+
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text begins."""
         code, example, back = np.unique(words.code, return_index=True, return_inverse=True)
@@ -167,6 +180,7 @@ def _pack(path: str, window: int, end: int):
         for batch in _shards(batches):
             words = split_words(batch.column("text"), UNSPACED, lower=True)
             (ids, first), names, rows = tokens.ids(words), batch.column("doc_id").to_pylist(), []
+            apart = tokens.written_otherwise(batch.column("text"))
             order = reading_order(Index(words.code, words.text_of(), np.diff(words.first)))
             full = None
             while True:
@@ -174,7 +188,7 @@ def _pack(path: str, window: int, end: int):
                     i = order.send(full)
                 except StopIteration:
                     break
-                own, at, full = np.append(ids[first[i]:first[i + 1]], np.uint32(end)).astype("<u4"), 0, False
+                own, at, full = np.append(apart.get(i, ids[first[i]:first[i + 1]]), np.uint32(end)).astype("<u4"), 0, False
                 while at < len(own):
                     piece = own[at:at + window - offset]
                     rows.append((names[i], at, len(piece), zlib.crc32(piece.tobytes()), len(own), sequence, offset))

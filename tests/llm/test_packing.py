@@ -1,11 +1,14 @@
 """Neighbours from the index against BM25 written out in plain Python."""
 
+import os
+import zlib
 from math import log
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from cashtrail.llm.packing import K1, B, Index
+from cashtrail.llm.packing import K1, B, Index, pack
 from cashtrail.llm.words import UNSPACED, split_words
 
 
@@ -27,3 +30,13 @@ def test_neighbours_count_every_word_of_the_seed():
         found = index.neighbours(seed)
         assert len(found) == sum(score > 0) - 1
         assert np.allclose(score[found], np.sort(np.delete(score, seed))[::-1][:len(found)])
+
+
+@pytest.mark.parametrize("token", ["<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>", "<|startoftext|>", "<|STARTOFTEXT|>"])
+def test_special_tokens_count_only_as_written(spark, tokenizer, token):
+    texts = {1: f"One {token} two", 2: f"x{token.upper()}y {token}", 3: "Plain words"}
+    packed = pack(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    got = {r.doc_id: (r.doc_tokens, r.ids_crc32) for r in packed.collect()}
+    for i, text in texts.items():
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        assert got[i] == (len(ids), zlib.crc32(ids.tobytes()))
