@@ -4,7 +4,8 @@ A page becomes a tree.  Every node gets a density: characters per tag, lowered
 where much of the text is links.  A node's score is the sum of its children's
 densities, so the parent of many full paragraphs stands out.  From the best node
 up to the body, the least density on the way is the threshold: neighbours that
-reach it belong to the text too.  Parts that are not article text by their tag,
+reach it belong to the text too.  So do headings, leads and short sections beside it, if
+the page doesn't mark its article and they aren't mostly links.  Parts that are not article text by their tag,
 role or class name are left out, unless they turn out to hold the article.
 """
 
@@ -18,6 +19,8 @@ from math import e, log
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cashtrail.llm.tables import slices
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s "
                     "samp small span strike strong sub sup time tt u var wbr".split())
@@ -34,6 +37,8 @@ _NAMES = re.compile(rf"(?:(?:site|page|main|primary|secondary)[_-])?{_WORD}(?:[_
                     r"container|wrapper|section|slot|unit|buttons?|icons|form))*", re.IGNORECASE)
 _TALKS = re.compile(rf"(?:{_TALK})(?:[_-].*)?", re.IGNORECASE)
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
+#: Tags of written text: parts with one of these belong to an article that has no tag of its own.
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 #: An open tag of the first kind ends when one of the second begins.
 _CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -43,10 +48,11 @@ _SCOPES = frozenset("ul ol dl table body article section div main td th".split()
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "drop", "beside", "talk", "chars", "tags", "link_chars", "link_tags", "density", "first", "last")
+    __slots__ = ("tag", "parent", "children", "drop", "beside", "talk", "chars", "tags", "link_chars", "link_tags", "density", "first", "last", "prose")
 
     def __init__(self, tag: str, parent: _Node | None, drop: bool, first: int):
         self.tag, self.parent, self.drop, self.first, self.last = tag, parent, drop, first, first
+        self.prose = tag in _PROSE
         self.beside = self.talk = False  # a part beside the article by its looks; one with readers' comments
         self.children: list[_Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -61,6 +67,12 @@ class _Tree(HTMLParser):
         self.root = self.at = _Node("body", None, False, 0)
         self.pieces: list[str | None] = []
         self.nodes = [self.root]
+        self.ending = False
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment that is never closed goes on to the end of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 and self.ending else end
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -172,6 +184,7 @@ def _weigh(nodes: list[_Node]) -> None:
         if node.parent is not None and not node.drop:
             above = node.parent
             above.chars += node.chars
+            above.prose |= node.prose and node.chars > 0
             above.tags += node.tags + 1
             above.link_chars += node.link_chars
             above.link_tags += node.link_tags
@@ -189,6 +202,7 @@ def main_text(html: str | None) -> str:
     """Text of the article in a page; blocks joined by an empty line, white space in a block by one space."""
     tree = _Tree()
     tree.feed(html or "")
+    tree.ending = True
     tree.close()
     while tree.at is not None:
         tree.at.last = len(tree.pieces)
@@ -208,7 +222,8 @@ def main_text(html: str | None) -> str:
     threshold = min(n.density for n in path)
     spans = [(path[0].first, path[0].last)]
     for inner, outer in zip(path, path[1:]):
-        spans += [(c.first, c.last) for c in outer.children if c is not inner and not c.drop and c.chars and c.density >= threshold]
+        spans += [(c.first, c.last) for c in outer.children if c is not inner and not c.drop and c.chars and (
+            c.density >= threshold or not marked and c.prose and 3 * c.link_chars <= c.chars)]
     blocks, current = [], []
     for first, last in sorted(spans):
         for piece in [*tree.pieces[first:last], None]:
@@ -223,8 +238,7 @@ def main_text(html: str | None) -> str:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
+        for part in slices(batch, "html", rows=500):
             texts = [main_text(h) for h in part.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
