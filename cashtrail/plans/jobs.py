@@ -19,7 +19,9 @@ from cashtrail.operators import approx as approx_ops
 from cashtrail.operators import case_history as history_ops
 from cashtrail.operators import cases as case_ops
 from cashtrail.operators import dedupe as dedupe_ops
+from cashtrail.operators import companies as company_ops
 from cashtrail.operators import core as core_ops
+from cashtrail.operators import credits as credit_ops
 from cashtrail.operators import detection as det
 from cashtrail.operators import evaluation as eval_ops
 from cashtrail.operators import factors as factor_ops
@@ -28,6 +30,7 @@ from cashtrail.operators import outcomes as outcome_ops
 from cashtrail.operators import planted_issues as issue_ops
 from cashtrail.operators import planted_model as model_ops
 from cashtrail.operators import planting as planting_ops
+from cashtrail.operators import process_paths as path_ops
 from cashtrail.operators import profiling as prof_ops
 from cashtrail.operators import quality as quality_ops
 from cashtrail.operators import sampling as sampling_ops
@@ -37,6 +40,7 @@ from cashtrail.operators import traces as trace_ops
 from cashtrail.operators import trends as trend_ops
 from cashtrail.operators.staging import any_flag
 from cashtrail.plans.backfill import detection_backfill, month_ends
+from cashtrail.plans.carry_over import carry_over
 from cashtrail.plans.pipeline import OrderToCash, pipeline_for
 from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS, read_raw, require_sources, write_extracts_csv
 from cashtrail.sources.store import LayerStore, shared_work_dir
@@ -535,6 +539,40 @@ def customer_statement_monthly(spark: SparkSession, source_dir: str) -> DataFram
     return account_ops.monthly_statements(p.invoice_facts(), p.core("payments"), p.params.payment_as_of)
 
 
+def order_process_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sequences of events that orders go through, how long they take, and their exceptions."""
+    p = pipeline_for(spark, source_dir)
+    events = p.analytics("order_events", lambda: path_ops.event_log(
+        p.core("orders"), p.core("shipments"), p.core("invoices"), p.core("payments")))
+    return path_ops.process_paths(events, _detected_orders(p))
+
+
+def credit_application(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open invoices after the customer's own overpayments are set against them; refunds are stored beside."""
+    p = pipeline_for(spark, source_dir)
+    paid = p.core("payments").where(F.col("payment_date") <= F.lit(p.params.payment_as_of))
+    facts = p.analytics("invoice_facts_at_cut", lambda: det.invoice_facts(p.core("invoices"), paid, p.core("orders")))
+    p.analytics("customer_refunds", lambda: credit_ops.refunds(facts))
+    return credit_ops.apply_credit(facts)
+
+
+def customer_master_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per company, with contracts, orders and exceptions of all its customer records seen together."""
+    p = pipeline_for(spark, source_dir)
+    companies = p.analytics("company_map", lambda: company_ops.company_map(
+        p.core("customers"), dedupe_ops.duplicate_clusters(p.staging("customers"))))
+    master = p.analytics("company_master", lambda: company_ops.merged_master(p.core("customers"), companies))
+    contracts, orders = (p.analytics(f"company_{t}", lambda t=t: company_ops.moved(p.core(t), companies)) for t in ("contracts", "orders"))
+    detections = p.analytics("company_detections", lambda: det.keyed_detections(company_ops.moved(p.base_detections(), companies), p.params))
+    return company_ops.company_summary(master, contracts, orders, detections)
+
+
+def case_carry_over(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2026, 7, 31),
+                    second: dt.date = dt.date(2026, 8, 31)) -> DataFrame:
+    """Cases of a detector run a month later, with the analysts' work on those of the first run."""
+    return carry_over(pipeline_for(spark, source_dir), first, second)
+
+
 # ---------------------------------------------------------------- concentration and trends
 
 def exception_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
