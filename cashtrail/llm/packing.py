@@ -9,6 +9,8 @@ window, so only the end of a task's last window stays unfilled.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -95,11 +97,11 @@ class WordTokenizer:
     def written_otherwise(self, texts: pa.Array) -> dict[int, np.ndarray]:
         """Ids of those texts that have a special token in other letters, such as capitals."""
         found = {}
-        for token in self.special:
-            for i in np.flatnonzero(pc.match_substring(texts.fill_null(""), token, ignore_case=True)).tolist():
-                text = texts[i].as_py()
-                if i not in found and text.lower().count(token) > text.count(token):
-                    found[i] = self._encode(text)
+        signs = os.path.commonprefix([re.match(r"[^a-zA-Z]*", t)[0] for t in self.special])  # the same in small letters and capitals
+        for i in np.flatnonzero(pc.match_substring(texts.fill_null(""), signs)).tolist():
+            text = texts[i].as_py()
+            if any(text.lower().count(t) > text.count(t) for t in self.special):
+                found[i] = self._encode(text)
         return found
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
