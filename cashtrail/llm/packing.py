@@ -1,10 +1,11 @@
 """Packing of documents into training windows with related texts side by side.
 
-Documents are dealt into shards by their lexical make-up, and every shard builds
-a BM25 inverted index in memory.  A window begins with a seed document; the
-index returns unused neighbours, best first, which fill the window one after
-another.  The last one is cut where the window ends, and its rest opens the next
-window, so only the end of a task's last window stays unfilled.
+One document in fifty is a seed.  It is looked up in a BM25 index of the whole
+corpus, and its unused neighbours, best first, follow it and fill its window.
+Documents that are no seed's neighbours are dealt into shards by their lexical
+make-up, and the index of each shard finds which of them go together.  The last
+document of a window is cut where the window ends, and its rest opens the next,
+so only the end of a task's last window stays unfilled.
 """
 
 from __future__ import annotations
@@ -23,14 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cashtrail.llm.tables import slices
-from cashtrail.llm.words import ALNUM, UNSPACED, Words, split_words
+from cashtrail.llm.neighbours import K1, B, nearest
+from cashtrail.llm.tables import slices, stored
+from cashtrail.llm.words import ALNUM, UNSPACED, Words, mixed, split_words
 
 #: Text bytes of one shard, and of one task.
 SHARD, TASK = 2_000_000, 16_000_000
 #: Entries of the word cache.
 CACHE = 3_000_000
-K1, B = 1.2, 0.75
+#: One document in this many is a seed, which asks for so many neighbours.
+SEED_EVERY, NEIGHBOURS = 50, 16
 
 
 class WordTokenizer:
@@ -179,11 +182,12 @@ def reading_order(index: Index) -> Iterator[tuple[int, bool]]:
 def _pack(path: str, window: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, sequence, offset = tokenizer_from(path), TaskContext.get().partitionId() << 33, 0
-        for batch in _shards(batches):
+        for batch, placed in _shards(batches):
             words = split_words(batch.column("text"), UNSPACED, lower=True)
             (ids, first), names, rows = tokens.ids(words), batch.column("doc_id").to_pylist(), []
             apart = tokens.written_otherwise(batch.column("text"))
-            order = reading_order(Index(words.code, words.text_of(), np.diff(words.first)))
+            order = (i for i in range(batch.num_rows)) if placed else reading_order(
+                Index(words.code, words.text_of(), np.diff(words.first)))
             full = None
             while True:
                 try:
@@ -202,9 +206,13 @@ def _pack(path: str, window: int, end: int):
     return run
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Documents a shard at a time, and whether their order is settled; those with a seed come first."""
     for batch in batches:
-        yield from slices(batch, "text", SHARD)
+        settled = batch.num_rows - batch.column("seed").null_count
+        for part, placed in ((batch.slice(0, settled), True), (batch.slice(settled), False)):
+            for shard in slices(part, "text", SHARD):
+                yield shard, placed
 
 
 def _lexical_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +225,22 @@ def _lexical_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = np.diff(words.first) > 0
             if some.any():
                 key[some] = np.minimum.reduceat(code, words.first[:-1][some])
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text"), pa.array(key.astype(np.int64))],
-                                             names=["doc_id", "text", "key"])
+            # documents with a seed stand before all others, those of one seed together
+            seed = part.column("seed").fill_null(0).to_numpy()
+            placed = part.column("seed").is_valid().to_numpy(zero_copy_only=False)
+            key = np.where(placed, -1 - (mixed(seed.view(np.uint64)) >> np.uint64(1)).astype(np.int64), key.astype(np.int64))
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc_id", "text", "seed", "rank")), pa.array(key)],
+                                             names=["doc_id", "text", "seed", "rank", "key"])
+
+
+def places(docs: DataFrame) -> DataFrame:
+    """(doc_id, seed, rank) of all seeds and their neighbours; a neighbour of several seeds goes where it ranks best."""
+    is_seed = F.pmod("doc_id", F.lit(SEED_EVERY)) == 0
+    seeds = docs.where(is_seed)
+    best = nearest(docs, seeds, NEIGHBOURS).where(~is_seed).groupBy("doc_id").agg(
+        F.min(F.struct("rank", (-F.col("score")).alias("least"), "seed")).alias("best"))
+    return best.select("doc_id", "best.seed", "best.rank").unionByName(
+        seeds.select("doc_id", F.col("doc_id").alias("seed"), F.lit(0).alias("rank")).distinct())
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end: int = 1) -> DataFrame:
@@ -232,8 +254,9 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 2048, end: int = 1) -> D
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    keyed = docs.mapInArrow(_lexical_key, "doc_id long, text string, key long")
-    dealt = keyed.repartitionByRange(1 + size // TASK, "key", "doc_id").sortWithinPartitions("key", "doc_id")
-    return dealt.select("doc_id", "text").mapInArrow(
+    keyed = docs.join(stored(places(docs)), "doc_id", "left").mapInArrow(
+        _lexical_key, "doc_id long, text string, seed long, rank int, key long")
+    dealt = keyed.repartitionByRange(1 + size // TASK, "key", "doc_id").sortWithinPartitions("key", "seed", "rank", "doc_id")
+    return dealt.select("doc_id", "text", "seed").mapInArrow(
         _pack(tokenizer, window, end), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
         "sequence_id long, offset long")
