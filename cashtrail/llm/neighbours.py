@@ -22,18 +22,26 @@ from cashtrail.llm.tables import slices, stored
 from cashtrail.llm.words import UNSPACED, split_words
 
 #: Text bytes and documents of one shard; seeds that are looked up at once.
-SHARD_BYTES, SHARD_DOCS, SEEDS = 32_000_000, 20_000, 256
+SHARD_BYTES, SHARD_DOCS, SEEDS = 16_000_000, 10_000, 128
 K1, B = 1.2, 0.75
 #: Words that more than this share of a shard's documents have are multiplied as a dense matrix.
-FREQUENT = 0.05
+FREQUENT = 0.03
 
 
 def postings(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct words (word, text, occurrences), sorted by word, and the number of words of every text."""
     words = split_words(column, UNSPACED, lower=True)
-    word, number = np.unique(words.code.view(np.int64), return_inverse=True)
-    pair, often = np.unique(number * len(column) + words.text_of(), return_counts=True)
-    return word[pair // len(column)], pair % len(column), often, np.diff(words.first)
+    order = np.argsort(words.code.view(np.int64), kind="stable")  # texts of a word stay in order
+    word, text = words.code.view(np.int64)[order], words.text_of().astype(np.int32)[order]
+    first = np.flatnonzero(_changes(word) | _changes(text))
+    return word[first], text[first], np.diff(first, append=len(word)).astype(np.int32), np.diff(words.first)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """True where a value differs from the one before, and for the first."""
+    out = np.ones(len(values), bool)
+    out[1:] = values[1:] != values[:-1]
+    return out
 
 
 class Shard:
@@ -41,18 +49,20 @@ class Shard:
 
     def __init__(self, ids: list[pa.Array], parts: list[tuple[np.ndarray, ...]]):
         self.ids = pa.concat_arrays(ids)
-        before = np.cumsum([0, *(len(p[3]) for p in parts)])
+        before = np.cumsum([0, *(len(p[3]) for p in parts)], dtype=np.int32)
         code = np.concatenate([p[0] for p in parts])
         order = np.argsort(code, kind="stable")
         self.doc = np.concatenate([p[1] + n for p, n in zip(parts, before)])[order]
         self.often = np.concatenate([p[2] for p in parts])[order]
         self.length = np.concatenate([p[3] for p in parts])
-        self.word, start = np.unique(code[order], return_index=True)
-        self.start = np.append(start, len(code))
+        code = code[order]
+        start = np.flatnonzero(_changes(code))
+        self.word, self.start = code[start], np.append(start, len(code))
 
     def prepare(self, mean: float) -> None:
         """Weigh the postings by BM25 and spread those of frequent words into a matrix."""
-        self.weight = self.often * (K1 + 1) / (self.often + K1 * (1 - B + B * self.length[self.doc] / mean))
+        norm = (K1 * (1 - B + B * self.length / mean)).astype(np.float32)
+        self.weight = self.often.astype(np.float32) * np.float32(K1 + 1) / (self.often.astype(np.float32) + norm[self.doc])
         self.size = np.diff(self.start)
         self.frequent = self.size > FREQUENT * len(self.ids)
         self.slot = np.cumsum(self.frequent) - 1
@@ -83,8 +93,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
             parts.append(postings(part.column("text")))
             held, rows = held + part.column("text").nbytes, rows + part.num_rows
             if held >= SHARD_BYTES or rows >= SHARD_DOCS:
-                yield Shard(ids, parts)
+                shard = Shard(ids, parts)
                 ids, parts, held, rows = [], [], 0, 0
+                yield shard
+                del shard
     if rows:
         yield Shard(ids, parts)
 
