@@ -24,7 +24,10 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = 1_000_000, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of at most ``rows`` rows with about ``limit`` bytes of text, one row at least."""
+    """Cut a batch into runs of at most ``rows`` rows with about ``limit`` bytes of text, one row at least.
+
+    After a batch, freed memory goes back to the system: workers live on between tasks, beside the JVM.
+    """
     sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
     start, held = 0, 0
     for i, n in enumerate(sizes):
@@ -34,6 +37,8 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 1_000_000, rows: int
         held += n
     if start < len(sizes):
         yield batch.slice(start)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, pa.Table]]:

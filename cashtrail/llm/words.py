@@ -73,18 +73,34 @@ def split_words(column: pa.Array, word_bytes: np.ndarray, lower: bool) -> Words:
     border = border[inside[border] & inside[border + 1]]  # a text ends in a word and the next begins with one
     start[border] = end[border] = True
     start, end = np.flatnonzero(start), np.flatnonzero(end)
-    code = np.zeros(0, np.uint64)
-    if len(start):
-        body = data[start[0]:]
-        place = np.arange(len(body), dtype=np.uint64)
-        place -= np.repeat(start - start[0], np.diff(np.append(start, len(data)))).astype(np.uint64)
-        place *= _MIX[0]
-        place ^= _BYTE[body]
-        place = (place ^ (place >> np.uint64(32))) * _MIX[1]
-        place ^= place >> np.uint64(29)
-        place[~word_bytes[body]] = 0
-        code = mixed(np.add.reduceat(place, start - start[0]))
-    return Words(data, start, end, code, np.searchsorted(start, offsets))
+    return Words(data, start, end, _word_codes(data, start, end), np.searchsorted(start, offsets))
+
+
+def _byte_codes(byte: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Hash of each byte together with its place in its word."""
+    x = place.astype(np.uint64) * _MIX[0] ^ _BYTE[byte]
+    x = (x ^ (x >> np.uint64(32))) * _MIX[1]
+    return x ^ (x >> np.uint64(29))
+
+
+#: Hashes of all bytes at the first places of a word, by place and byte.
+_NEAR = 32
+_NEAR_CODES = _byte_codes(np.arange(_NEAR * 256) % 256, np.arange(_NEAR * 256) // 256)
+
+
+def _word_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray, block: int = 8192) -> np.ndarray:
+    """Hash of each word, the sum of its bytes' hashes; a block of words at a time stays in the processor's cache."""
+    code = np.empty(len(start), np.uint64)
+    for i in range(0, len(start), block):
+        size = end[i:i + block] - start[i:i + block]
+        first = np.cumsum(size) - size
+        place = np.arange(size.sum()) - np.repeat(first, size)
+        byte = data[np.repeat(start[i:i + block], size) + place]
+        codes = _NEAR_CODES[np.minimum(place, _NEAR - 1) * 256 + byte]
+        far = np.flatnonzero(place >= _NEAR)
+        codes[far] = _byte_codes(byte[far], place[far])
+        code[i:i + block] = np.add.reduceat(codes, first)
+    return mixed(code)
 
 
 def window_codes(code: np.ndarray, size: int) -> np.ndarray:
