@@ -2,9 +2,9 @@
 
 Each customer's typical days from invoice to final payment is the median over
 its fully paid invoices (payments up to the payment cut only).  An open
-invoice is expected to be paid that many days after its invoice date; a
-customer with too little history falls back to its segment's median, then to
-the median over all customers.  Medians come from mergeable quantile sketches
+invoice is expected to be paid that many days after its invoice date.  The
+customer's median is blended with its segment's, or else that of all customers,
+and counts the more the longer the customer's history is.  Medians come from mergeable quantile sketches
 (``percentile_approx``), so a customer with a third of all invoices is still
 one partial aggregate per task.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from cashtrail.operators.approx import QUANTILE_ACCURACY
 
-MIN_HISTORY = 3
+#: The median of a customer's group counts as much as this many paid invoices of the customer.
+GROUP_WEIGHT = 3
 
 
 def _paid_totals(payments: DataFrame, cut: dt.date) -> DataFrame:
@@ -50,19 +51,23 @@ def delay_profiles(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     return per_customer, per_segment, overall
 
 
-def predict_days(targets: DataFrame, history: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
-    """``targets`` (customer_id, segment, ...) with predicted days to pay and the basis used."""
+def predict_days(targets: DataFrame, history: DataFrame, group_weight: int = GROUP_WEIGHT) -> DataFrame:
+    """``targets`` (customer_id, segment, ...) with predicted days to pay and the basis used.
+
+    The customer's median is blended with that of the segment (of all customers, if the segment
+    has none); the longer the customer's history, the more it counts.
+    """
     per_customer, per_segment, overall = delay_profiles(history)
     # One row: its single value is read once and used as a literal fallback.
     overall_days = overall.first()["overall_days"]
     j = (targets.join(per_customer, "customer_id", "left")
          .join(per_segment, targets["segment"].eqNullSafe(per_segment["segment"]), "left")
          .drop(per_segment["segment"]))
-    use_customer = F.col("customer_history") >= min_history
-    return (j.withColumn("predicted_days", F.when(use_customer, F.col("customer_days"))
-                         .when(F.col("segment_days").isNotNull(), F.col("segment_days"))
-                         .otherwise(F.lit(overall_days)).cast("int"))
-            .withColumn("basis", F.when(use_customer, F.lit("customer"))
+    group = F.coalesce("segment_days", F.lit(overall_days))
+    known = F.coalesce("customer_history", F.lit(0))
+    blended = (known * F.coalesce("customer_days", F.lit(0)) + group_weight * group) / (known + group_weight)
+    return (j.withColumn("predicted_days", F.round(blended).cast("int"))
+            .withColumn("basis", F.when(known > 0, F.lit("customer"))
                         .when(F.col("segment_days").isNotNull(), F.lit("segment"))
                         .otherwise(F.lit("all")))
             .drop("customer_days", "customer_history", "segment_days"))
@@ -70,7 +75,7 @@ def predict_days(targets: DataFrame, history: DataFrame, min_history: int = MIN_
 
 def payment_delay_forecast(invoices: DataFrame, payments: DataFrame, order_dims: DataFrame,
                            customers_of_orders: DataFrame, cut: dt.date,
-                           min_history: int = MIN_HISTORY) -> DataFrame:
+                           group_weight: int = GROUP_WEIGHT) -> DataFrame:
     """Per invoice still open at the cut: expected payment date and days from the cut."""
     cut_lit = F.lit(cut).cast("date")
     paid = _paid_totals(payments, cut)
@@ -82,7 +87,7 @@ def payment_delay_forecast(invoices: DataFrame, payments: DataFrame, order_dims:
                 .join(customers_of_orders, "order_id")
                 .join(order_dims.select("order_id", "segment"), "order_id", "left"))
     history = payment_history(invoices, payments, order_dims, customers_of_orders, cut)
-    predicted = predict_days(open_inv, history, min_history)
+    predicted = predict_days(open_inv, history, group_weight)
     expected = F.date_add(F.col("invoice_date"), F.col("predicted_days"))
     return predicted.select(
         "invoice_id", "customer_id", "segment", "invoice_date", "due_date", "balance",

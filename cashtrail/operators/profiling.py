@@ -63,7 +63,8 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
 def describe(df: DataFrame, measure: str, group: str, value: str) -> DataFrame:
     stats = df.groupBy(group).agg(
         F.count(F.col(value)).alias("n"), F.min(value).cast("double").alias("min"),
-        F.avg(value).cast("double").alias("mean"), F.max(value).cast("double").alias("max"))
+        F.try_divide(F.sum(value).cast("double"), F.count(value)).alias("mean"),  # a decimal average would be rounded
+        F.max(value).cast("double").alias("max"))
     med = exact_median(df, group, value)
     return (stats.join(med, stats[group].eqNullSafe(med[group]), "left")
             .select(F.lit(measure).alias("measure"), stats[group].cast("string").alias("group_value"),

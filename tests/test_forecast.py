@@ -31,3 +31,14 @@ def test_forecast_covers_every_open_invoice(spark, sf_medium):
     aging = jobs.overdue_balance_aging(spark, sf_medium).agg(F.sum("invoices")).first()[0]
     assert out.count() == aging
     assert out.where("predicted_days IS NULL OR days_until_payment < 0").count() == 0
+
+
+def test_longer_histories_count_more(spark):
+    """Made-up histories: the segment usually pays after 30 days, A and B after 60."""
+    paid = [("A", 60)] + [("B", 60)] * 9 + [("C", 30)] * 20
+    history = spark.createDataFrame([(c, "Standard", days) for c, days in paid], "customer_id string, segment string, days_to_pay int")
+    targets = spark.createDataFrame([("A", "Standard"), ("B", "Standard"), ("new", "Standard"), ("new", None)],
+                                    "customer_id string, segment string")
+    got = {(r.customer_id, r.segment): (r.predicted_days, r.basis) for r in predict_days(targets, history).collect()}
+    assert got == {("A", "Standard"): (38, "customer"), ("B", "Standard"): (53, "customer"),
+                   ("new", "Standard"): (30, "segment"), ("new", None): (30, "all")}
