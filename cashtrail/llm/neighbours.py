@@ -9,6 +9,7 @@ kept as a table in the shared folder, from which tasks read a block at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ from cashtrail.llm.words import UNSPACED, split_words
 SHARD_BYTES, SHARD_DOCS, SEEDS = 16_000_000, 10_000, 128
 K1, B = 1.2, 0.75
 #: Words that more than this share of a shard's documents have are multiplied as a dense matrix.
-FREQUENT = 0.03
+FREQUENT = 0.06
+#: Scores of one document may differ by less than this from shard to shard.
+ROUNDED = 0.01
 
 
 def postings(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -122,10 +125,11 @@ def _blocks(files: list[str]) -> Iterator[pa.RecordBatch]:
             yield from pq.ParquetFile(stream).iter_batches(SEEDS)
 
 
-def _best(score: np.ndarray, ids: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the best positive scores of each row; of equal ones, those with smaller ids."""
+def _best(score: np.ndarray, ids: np.ndarray, most: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's best positive scores that reach ``least``; of equal ones, those with smaller ids."""
     n = score.shape[1]
-    least = np.partition(score, n - most, axis=1)[:, n - most] if n > most else np.zeros(len(score))
+    if n > most:
+        least = np.maximum(least, np.partition(score, n - most, axis=1)[:, n - most])
     row, column = np.nonzero((score >= least[:, None]) & (score > 0))
     order = np.lexsort((ids[column], -score[row, column], row))
     row, column = row[order], column[order]
@@ -146,7 +150,7 @@ def _look_up(files: list[str], mean: float, most: int):
                 row = np.repeat(np.arange(len(seeds)), pc.list_value_length(words).to_numpy())
                 score = shard.scores(row, entries.field("word").to_numpy(), entries.field("idf").to_numpy(), len(seeds))
                 score[seeds[:, None] == ids] = 0  # a seed is no neighbour of its own
-                row, column = _best(score, ids, most)
+                row, column = _best(score, ids, most, block.column("least").to_numpy())
                 yield pa.RecordBatch.from_arrays([pa.array(seeds[row]), pa.array(ids[column]), pa.array(score[row, column])],
                                                  names=["seed", "doc_id", "score"])
     return run
@@ -159,6 +163,9 @@ def nearest(docs: DataFrame, seeds: DataFrame, most: int) -> DataFrame:
     of a seed counts.  Of equal scores, smaller ids come first.  Rows without an
     id are left out, texts without words have no neighbours, and seeds that
     share an id are looked up as one.
+
+    Seeds are first looked up in a part of the documents.  The last of the neighbours found there sets
+    the score that others must reach, so few of each shard's best need to be compared with each other.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     seeds = seeds.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
@@ -166,7 +173,15 @@ def nearest(docs: DataFrame, seeds: DataFrame, most: int) -> DataFrame:
     total, count = known.where("word is null").agg(F.sum("n")).first()[0] or 0, docs.count()
     idf = F.log1p((count - F.col("n") + 0.5) / (F.col("n") + 0.5))
     asked = seeds.mapInArrow(_words, "seed long, word long").join(known.select("word", idf.alias("idf")), "word")
-    asked = stored(asked.groupBy("seed").agg(F.collect_set(F.struct("word", "idf")).alias("words")))
-    found = docs.mapInArrow(_look_up(asked.inputFiles(), total / max(1, count), most), "seed long, doc_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= most)
+    asked = stored(asked.groupBy("seed").agg(F.collect_set(F.struct("word", "idf")).alias("words"), F.lit(0.0).alias("least")))
+
+    def found(part: DataFrame, asked: DataFrame) -> DataFrame:
+        best = part.mapInArrow(_look_up(asked.inputFiles(), total / max(1, count), most), "seed long, doc_id long, score double")
+        rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "doc_id"))
+        return best.withColumn("rank", rank).where(F.col("rank") <= most)
+
+    parts = ceil((1 + count / SHARD_DOCS) ** 0.5)
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) % parts == 0).coalesce(parts)
+    reached = found(some, asked).where(F.col("rank") == most).select("seed", (F.col("score") - ROUNDED).alias("reached"))
+    asked = asked.join(reached, "seed", "left").select("seed", "words", F.coalesce("reached", "least").alias("least"))
+    return found(docs, stored(asked))
