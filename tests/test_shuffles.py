@@ -37,3 +37,11 @@ def test_orders_are_looked_up_among_contracts_only(no_broadcasts, run):
     """A contract in core has its customer there, so the order's customer needs no join of its own."""
     run.core("contracts")
     assert plan_of(run.classified("orders")).count("Join") == 1 + plan_of(run.classified("contracts")).count("Join")
+
+
+def test_shipments_are_dealt_out_once_for_look_up_and_storing(no_broadcasts, run, monkeypatch):
+    written = []
+    monkeypatch.setattr(run.store, "write", lambda df, layer, table, key=None, buckets=0, write=run.store.write: (
+        written.append((table, plan_of(df.repartition(buckets, key)) if key else "")), write(df, layer, table, key, buckets))[1])
+    run.core("shipments")
+    assert dict(written)["shipments"].count("Exchange hashpartitioning") == 1
