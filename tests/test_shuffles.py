@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cashtrail.operators.staging import stage_table
@@ -45,3 +47,11 @@ def test_shipments_are_dealt_out_once_for_look_up_and_storing(no_broadcasts, run
         written.append((table, plan_of(df.repartition(buckets, key)) if key else "")), write(df, layer, table, key, buckets))[1])
     run.core("shipments")
     assert dict(written)["shipments"].count("Exchange hashpartitioning") == 1
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    store.write(spark.range(3), "core", "plain")
+    store.write(spark.range(3), "core", "dealt", "id", 2)
+    files = [f for _, _, names in os.walk(tmp_path) for f in names if f.startswith("part-")]
+    assert files and all(".zstd" in f for f in files)
