@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
+from cashtrail.operators.ordering import occurrence_number
 from cashtrail.operators.staging import stage_table
 from cashtrail.plans.pipeline import OrderToCash
 from cashtrail.sources.raw import RAW_COLUMNS
@@ -55,3 +57,10 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
     store.write(spark.range(3), "core", "dealt", "id", 2)
     files = [f for _, _, names in os.walk(tmp_path) for f in names if f.startswith("part-")]
     assert files and all(".zstd" in f for f in files)
+
+
+def test_rows_with_a_key_of_their_own_are_not_moved(spark):
+    df = spark.createDataFrame([("a", "2"), ("a", "1"), ("b", "1"), (None, "1"), (None, "0")], "k string, v string")
+    numbered = occurrence_number(df, ["k"], ["v"], "n")
+    assert sorted((r.k or "", r.v, r.n) for r in numbered.collect()) == [("", "0", 1), ("", "1", 2), ("a", "1", 1), ("a", "2", 2), ("b", "1", 1)]
+    assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(numbered))
