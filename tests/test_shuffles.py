@@ -8,8 +8,9 @@ import re
 import pytest
 
 from cashtrail.operators.ordering import occurrence_number
+from cashtrail.operators.outcomes import apply_outcomes
 from cashtrail.operators.staging import stage_table
-from cashtrail.plans.pipeline import OrderToCash
+from cashtrail.plans.pipeline import OrderToCash, pipeline_for
 from cashtrail.sources.raw import RAW_COLUMNS
 from cashtrail.sources.store import LayerStore
 
@@ -64,3 +65,8 @@ def test_rows_with_a_key_of_their_own_are_not_moved(spark):
     numbered = occurrence_number(df, ["k"], ["v"], "n")
     assert sorted((r.k or "", r.v, r.n) for r in numbered.collect()) == [("", "0", 1), ("", "1", 2), ("a", "1", 1), ("a", "2", 2), ("b", "1", 1)]
     assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(numbered))
+
+
+def test_cases_meet_their_outcomes_where_they_are_stored(spark, sf_small, no_broadcasts):
+    run = pipeline_for(spark, sf_small)
+    assert "Exchange" not in plan_of(apply_outcomes(run.cases(), run.outcomes()))
