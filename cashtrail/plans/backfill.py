@@ -41,10 +41,18 @@ def invoice_states(invoices: DataFrame, payments: DataFrame, dates: list[dt.date
     ``invoices`` has the date number ``since`` from which an invoice is known; a payment
     counts from its own date on, and not before its invoice.
     """
-    paid = payments.select("invoice_id", "payment_amount", "payment_date", _from_date(F.col("payment_date"), dates).alias("paid_since"))
-    events = invoices.withColumns({"payment_amount": F.lit(0).cast("decimal(16,2)"), "payment_date": F.lit(None).cast("date"), "payments": F.lit(0)})
-    events = events.unionByName(invoices.join(paid, "invoice_id").withColumn("since", F.greatest("since", "paid_since")).drop("paid_since")
-                                .withColumn("payments", F.lit(1)))
+    paid = payments.select("invoice_id", "payment_amount", "payment_date", _from_date(F.col("payment_date"), dates).alias("paid_since"),
+                           F.lit(1).alias("payments"))
+
+    def event(since: Column, amount: Column, day: Column, n: Column) -> Column:
+        return F.struct(since.alias("since"), amount.cast("decimal(16,2)").alias("payment_amount"), day.cast("date").alias("payment_date"), n.alias("payments"))
+
+    # The invoice's own event comes once for each payment; it adds nothing to the sums.
+    known = event(F.col("since"), F.lit(0), F.lit(None), F.lit(0))
+    payment = F.when(F.col("payments").isNotNull(), event(
+        F.greatest("since", "paid_since"), F.col("payment_amount"), F.col("payment_date"), F.col("payments")))
+    events = invoices.join(paid, "invoice_id", "left").select(
+        *[c for c in invoices.columns if c != "since"], F.inline(F.array_compact(F.array(known, payment))))
     so_far = Window.partitionBy("invoice_id").orderBy("since")  # events of the same date are peers and count together
     return events.select(
         *[c for c in invoices.columns if c != "since"], "since", F.lead("since", 1, len(dates)).over(so_far).alias("until"),
@@ -72,6 +80,10 @@ def _missing_invoices(orders: DataFrame, shipments: DataFrame, invoices: DataFra
         F.col("order_value").alias("estimated_recoverable"))
 
 
+def _named(table: str, dates: list[dt.date]) -> str:
+    return f"{table}_{dates[0]:%Y%m%d}_{dates[-1]:%Y%m%d}_{len(dates)}"
+
+
 def detection_spans(run: OrderToCash, dates: list[dt.date]) -> DataFrame:
     """For all ten rules: the spans of dates (ascending, by number) on which each record is reported, with its exposure."""
     core, end, params = run.core, F.lit(len(dates)), replace(run.params, payment_as_of=dates[-1])
@@ -83,8 +95,10 @@ def detection_spans(run: OrderToCash, dates: list[dt.date]) -> DataFrame:
         return df.join(known, "order_id").withColumn("since", F.greatest("ordered", _from_date(F.col(day), dates))).drop("ordered")
 
     shipments = following(core("shipments"), "ship_date")
-    invoices = following(core("invoices"), "invoice_date").join(core("orders").select("order_id", "customer_id"), "order_id")
-    states = invoice_states(invoices, core("payments"), dates)
+    # Several rules read these two, which are joined and summed once.
+    invoices = run.analytics(_named("known_invoices", dates), lambda: following(core("invoices"), "invoice_date").join(
+        core("orders").select("order_id", "customer_id"), "order_id"), "invoice_id")
+    states = run.analytics(_named("invoice_states", dates), lambda: invoice_states(invoices, core("payments"), dates), "invoice_id")
     lasting = [
         det.detect_unauthorized_discount(orders, ["since"]),
         det.detect_late_fulfillment(shipments, core("orders"), ["since"]),
@@ -104,8 +118,7 @@ def detection_spans(run: OrderToCash, dates: list[dt.date]) -> DataFrame:
 
 def detection_backfill(run: OrderToCash, dates: list[dt.date]) -> DataFrame:
     """Per date (ascending) and exception type: records detected, new and gone since the date before, and exposures."""
-    name = f"detection_spans_{dates[0]:%Y%m%d}_{dates[-1]:%Y%m%d}_{len(dates)}"
-    spans = run.analytics(name, lambda: detection_spans(run, dates))
+    spans = run.analytics(_named("detection_spans", dates), lambda: detection_spans(run, dates))
     # Spans of a record that touch or overlap are one stay among the detections.
     record = Window.partitionBy("exception_type", "source_record_id").orderBy("since", "until")
     before = F.max("until").over(record.rowsBetween(Window.unboundedPreceding, -1))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cashtrail.operators.ordering import occurrence_number
 from cashtrail.operators.outcomes import apply_outcomes
 from cashtrail.operators.staging import stage_table
+from cashtrail.plans.backfill import invoice_states
 from cashtrail.plans.pipeline import OrderToCash, pipeline_for
 from cashtrail.sources.raw import RAW_COLUMNS
 from cashtrail.sources.store import LayerStore
@@ -70,3 +73,9 @@ def test_rows_with_a_key_of_their_own_are_not_moved(spark):
 def test_cases_meet_their_outcomes_where_they_are_stored(spark, sf_small, no_broadcasts):
     run = pipeline_for(spark, sf_small)
     assert "Exchange" not in plan_of(apply_outcomes(run.cases(), run.outcomes()))
+
+
+def test_payments_are_summed_where_their_invoice_is_stored(spark, sf_small, no_broadcasts):
+    run = pipeline_for(spark, sf_small)
+    states = invoice_states(run.core("invoices").withColumn("since", F.lit(0)), run.core("payments"), [dt.date(2026, 7, 31), dt.date(2026, 8, 31)])
+    assert "Exchange" not in plan_of(states)
