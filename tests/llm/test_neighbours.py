@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from cashtrail.llm.neighbours import K1, B, nearest
+from cashtrail.llm.neighbours import K1, B, Shard, nearest, postings
 from cashtrail.llm.packing import NEIGHBOURS, SEED_EVERY, pack
 from tests.conftest import data_root
 
@@ -57,6 +59,20 @@ def test_equal_texts_repeated_ids_and_odd_rows(spark):
     assert not nearest(docs.limit(0), docs.limit(0), 3).count()
 
 
+def test_scoring_many_seeds_needs_little_more_room_than_the_scores():
+    texts = pa.array([" ".join(f"w{(i + 20 * k) % 1000}" for k in range(50)) for i in range(1000)])  # each word in one text of twenty
+    word, text, often, length = postings(texts)
+    shard = Shard([pa.array(range(1000))], [(word, text, often, length)])
+    shard.prepare(length.mean())
+    order = np.argsort(text, kind="stable")[:128 * 50]
+    tracemalloc.start()
+    score = shard.scores(text[order].astype(np.int64), word[order], np.ones(len(order)), 128)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * score.nbytes
+    assert all((np.flatnonzero(row) % 20 == i % 20).all() and (row > 0).sum() == 50 for i, row in enumerate(score))
+
+
 def test_neighbours_follow_their_seed(spark):
     """Two made-up subjects whose texts share no words: each seed's sequence goes on with its own subject."""
     rng = np.random.default_rng(5)
