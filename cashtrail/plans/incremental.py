@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cashtrail.params import RunParams
 from cashtrail.plans.pipeline import OrderToCash
 from cashtrail.sources.raw import ENTITIES, RAW_COLUMNS, as_text, text_schema
-from cashtrail.sources.store import LayerStore
+from cashtrail.sources.store import LayerStore, materialize
 
 UNOWNED = -1
 #: Tables whose rows belong to the customer of another table's row, and that row's key.
@@ -61,23 +61,24 @@ class DetectionHistory:
         return self.spark.read.schema(text_schema(table).add("bucket", "integer")).parquet(self.store.complete_path(f"rows/{table}", batch))
 
     def _known(self, table: str, batches: list[str]) -> DataFrame:
-        none = self.spark.createDataFrame([], text_schema(table).add("bucket", "integer"))
+        none = self.spark.createDataFrame([], text_schema(table).add("bucket", "integer")).limit(0)  # plans leave out what is sure to be empty
         return reduce(DataFrame.unionByName, [self._rows(table, b) for b in batches], none)
 
-    def _placed(self, table: str, rows: DataFrame, batches: list[str]) -> DataFrame:
+    def _placed(self, table: str, rows: DataFrame, batch: str, earlier: list[str]) -> DataFrame:
         """Rows of a batch with the bucket of their customer; parents of the same batch are stored already."""
         if table == "products":
             return rows.withColumn("bucket", F.lit(UNOWNED))
         if table not in PARENTS:
             return rows.withColumn("bucket", customer_bucket("customer_id", self.buckets))
         parent, key = PARENTS[table]
-        owners = self._known(parent, batches).select(key, "bucket").join(rows.select(key).distinct(), key, "left_semi")
+        owners = self._known(parent, earlier).select(key, "bucket").join(rows.select(key).distinct(), key, "left_semi")
+        owners = owners.unionByName(self._rows(parent, batch).select(key, "bucket"))
         rows = rows.join(owners.groupBy(key).agg(F.max("bucket").alias("bucket")), key, "left")
         return rows.withColumn("bucket", F.coalesce("bucket", F.lit(UNOWNED)))
 
     def _touched(self, batch: str, earlier: list[str]) -> set[tuple[int, int]]:
         """Pairs of buckets that hold rows with a key of the batch; a bucket that has such a key for itself is paired with itself."""
-        found = []
+        found, held = [], []
         for table in ENTITIES:
             key = RAW_COLUMNS[table][0]
             new = self._rows(table, batch).select(F.col(key).alias("key"), "bucket")
@@ -86,9 +87,13 @@ class DetectionHistory:
                 found.append(lines.select(F.col("bucket").alias("a"), F.col("bucket").alias("b")))
                 continue
             old = self._known(table, earlier).select(F.col(key).alias("key"), "bucket").join(new.select("key").distinct(), "key", "left_semi")
-            held = new.unionByName(old).where(F.col("bucket") != UNOWNED)
-            repeated = held.where("key is not null").groupBy("key").agg(F.min("bucket").alias("a"), F.collect_set("bucket").alias("all"))
-            found += [held.select(F.col("bucket").alias("a"), F.col("bucket").alias("b")), repeated.select("a", F.explode("all").alias("b"))]
+            held.append(new.unionByName(old).where(F.col("bucket") != UNOWNED).select(F.xxhash64(F.lit(table), "key").alias("code"), "key", "bucket"))
+        held = reduce(DataFrame.unionByName, held)
+        # few keys are in several buckets; equal hashes tell which may be, so only numbers move between tasks
+        several = materialize(held.where("key is not null").groupBy("code").agg(F.min("bucket").alias("a"), F.max("bucket").alias("b"))
+                              .where("a < b").select("code", "a"))
+        found += [held.select(F.col("bucket").alias("a"), F.col("bucket").alias("b")),
+                  held.where("key is not null").join(several, "code").select("a", F.col("bucket").alias("b"))]
         pairs = reduce(DataFrame.unionByName, found).where(F.col("a") != UNOWNED).distinct()  # at most the square of the number of buckets
         return {(r.a, r.b) for r in pairs.collect()}
 
@@ -108,7 +113,7 @@ class DetectionHistory:
             raise ValueError(f"batch {batch} comes before {self.batches()[-1]}, which is finished")
         for table in ("customers", "contracts", "products", "orders", "order_items", "shipments", "invoices", "payments"):
             rows = as_text(tables[table], table) if table in tables else self.spark.createDataFrame([], text_schema(table))
-            self.store.write_parts(self._placed(table, rows, [*earlier, batch] if table in PARENTS else earlier), f"rows/{table}", batch, "bucket")
+            self.store.write_parts(self._placed(table, rows, batch, earlier), f"rows/{table}", batch, "bucket")
         pairs = self._touched(batch, earlier)
         links = reduce(set.union, map(self._links, earlier), pairs)
         touched = linked({b for pair in pairs for b in pair}, {(a, b) for a, b in links if a != b})

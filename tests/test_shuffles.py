@@ -13,6 +13,7 @@ from cashtrail.operators.ordering import occurrence_number
 from cashtrail.operators.outcomes import apply_outcomes
 from cashtrail.operators.staging import stage_table
 from cashtrail.plans.backfill import invoice_states
+from cashtrail.plans.incremental import UNOWNED, DetectionHistory
 from cashtrail.plans.pipeline import OrderToCash, pipeline_for
 from cashtrail.sources.raw import RAW_COLUMNS
 from cashtrail.sources.store import LayerStore
@@ -70,6 +71,20 @@ def test_rows_with_a_key_of_their_own_are_not_moved(spark):
     assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(numbered))
 
 
+def test_batch_rows_are_stored_where_their_customer_was_looked_up(spark, no_broadcasts, tmp_path):
+    history = DetectionHistory(spark, str(tmp_path))
+    orders = spark.createDataFrame([("O1", "C1"), ("O2", "C2")], "order_id string, customer_id string")
+    for c in RAW_COLUMNS["orders"][2:]:
+        orders = orders.withColumn(c, F.lit("1"))
+    history.store.write_parts(history._placed("orders", orders, "1", []), "rows/orders", "1", "bucket")
+    lines = spark.createDataFrame([("L1", "O1"), ("L2", "O3")], "order_item_id string, order_id string")
+    placed = history._placed("order_items", lines, "1", [])
+    assert plan_of(placed).count("Exchange hashpartitioning") == 2  # lines and orders, once each
+    assert {r.order_item_id: r.bucket == UNOWNED for r in placed.collect()} == {"L1": False, "L2": True}
+    history.store.write_parts(spark.range(0, 8, 1, 4).withColumn("bucket", F.lit(UNOWNED)), "rows/any", "1", "bucket")
+    assert len([f for _, _, names in os.walk(tmp_path / "rows" / "any") for f in names if f.startswith("part-")]) == 4
+
+
 def test_cases_meet_their_outcomes_where_they_are_stored(spark, sf_small, no_broadcasts):
     run = pipeline_for(spark, sf_small)
     assert "Exchange" not in plan_of(apply_outcomes(run.cases(), run.outcomes()))
