@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cashtrail.operators.ordering import occurrence_number
+from cashtrail.operators.ordering import equal_row_number, occurrence_number
 from cashtrail.operators.outcomes import apply_outcomes
 from cashtrail.operators.staging import stage_table
 from cashtrail.plans.backfill import invoice_states
@@ -71,6 +71,15 @@ def test_rows_with_a_key_of_their_own_are_not_moved(spark):
     assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(numbered))
 
 
+def test_orders_that_occur_once_are_not_moved(spark):
+    rows = [("a", "1"), ("a", "1"), ("a", None), ("a", None), (None, "a"), ("b", "1")]
+    numbered = equal_row_number(spark.createDataFrame(rows, "order_id string, customer_id string"), "n")
+    assert sorted((r.order_id or "", r.customer_id or "", r.n) for r in numbered.collect()) == [
+        ("", "a", 1), ("a", "", 1), ("a", "", 2), ("a", "1", 1), ("a", "1", 2), ("b", "1", 1)]
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS["orders"]))
+    assert re.search("BroadcastHashJoin .*LeftAnti", plan_of(stage_table("orders", {"orders": raw})))
+
+
 def test_batch_rows_are_stored_where_their_customer_was_looked_up(spark, no_broadcasts, tmp_path):
     history = DetectionHistory(spark, str(tmp_path))
     orders = spark.createDataFrame([("O1", "C1"), ("O2", "C2")], "order_id string, customer_id string")
