@@ -19,6 +19,8 @@ from cashtrail.operators.quality import PLANTED_TARGET_PCT
 from cashtrail.params import RunParams
 from cashtrail.sources.raw import as_text
 
+#: Core tables that the baseline is made of; its invoices and payments are new.
+SOURCES = ("customers", "contracts", "products", "orders", "order_items", "shipments")
 #: Types that mostly fall on some orders, the column that marks these, and their share of the type.
 BIASED = {"unauthorized_discount": "strategic", "price_mismatch": "strategic", "late_fulfillment": "slow_center",
           "overdue_payment": "net60"}
@@ -96,14 +98,15 @@ def choose_exceptions(baseline: DataFrame) -> DataFrame:
     """``baseline`` with the ``planted`` type of each chosen order, null for the others.
 
     Orders of each kind are numbered in the order of a hash by a distributed
-    sort; the driver only sees how many there are of each kind.
+    sort of their ids; the driver only sees how many there are of each kind.
     """
     kind = sum((F.col(m).cast("int") * (1 << i) for i, m in enumerate(MARKS)), F.lit(0))
-    numbered = split_group_number(baseline.withColumn("kind", kind), ["kind"], [F.xxhash64("order_id"), "order_id"], "number")
+    numbered = split_group_number(baseline.select("order_id", kind.alias("kind")), ["kind"], [F.xxhash64("order_id"), "order_id"], "number")
     sizes = {tuple(r[m] for m in MARKS): r["count"] for r in baseline.groupBy(*MARKS).count().collect()}
     ranges = baseline.sparkSession.createDataFrame(quotas(sizes), "kind int, planted string, first int, last int")
-    return numbered.join(F.broadcast(ranges), (numbered["kind"] == ranges["kind"]) & F.col("number").between(
-        F.col("first"), F.col("last")), "left").select(*baseline.columns, "planted")
+    planted = numbered.join(F.broadcast(ranges), (numbered["kind"] == ranges["kind"]) & F.col("number").between(
+        F.col("first"), F.col("last"))).select("order_id", "planted")
+    return baseline.join(planted, "order_id", "left").select(*baseline.columns, "planted")
 
 
 def planned_flow(chosen: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cashtrail.operators.ordering import equal_row_number, occurrence_number
 from cashtrail.operators.outcomes import apply_outcomes
+from cashtrail.operators.planting import SOURCES, extracts, planned_flow
 from cashtrail.operators.staging import stage_table
+from cashtrail.plans import jobs
 from cashtrail.plans.backfill import invoice_states
 from cashtrail.plans.incremental import UNOWNED, DetectionHistory
 from cashtrail.plans.pipeline import OrderToCash, pipeline_for
@@ -103,3 +105,14 @@ def test_payments_are_summed_where_their_invoice_is_stored(spark, sf_small, no_b
     run = pipeline_for(spark, sf_small)
     states = invoice_states(run.core("invoices").withColumn("since", F.lit(0)), run.core("payments"), [dt.date(2026, 7, 31), dt.date(2026, 8, 31)])
     assert "Exchange" not in plan_of(states)
+
+
+def test_exceptions_are_planted_where_orders_are_stored(spark, sf_small, no_broadcasts, run, monkeypatch):
+    run.buckets = 3
+    monkeypatch.setattr(jobs, "pipeline_for", lambda *_: run)
+    jobs.exception_planting(spark, sf_small)
+    assert run.store.tables("core") == sorted(SOURCES)  # the planted invoices and payments are new
+    planted = extracts({t: run.core(t) for t in SOURCES}, planned_flow(run.store.read("analytics", "planting_plan")))
+    assert all("Exchange" not in plan_of(df) for df in planted.values())
+    clean_run = LayerStore(spark, f"{run.store.root}/clean_run")
+    assert clean_run.complete_path("core", "orders").endswith(".order_id.3")
